@@ -1,0 +1,90 @@
+"""Fitting with coefficients that are small enough to broadcast: one stage per pass and no shuffle of rows."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tonemill.learning.blocks import INTERCEPT, Block, sum_arrays
+from tonemill.learning.descent import Evaluation, Request
+from tonemill.learning.objectives import Objective
+from tonemill.operators.vocabulary import BroadcastVocabulary
+
+
+def _shares(total: np.ndarray, objectives: Sequence[Objective], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Views of a pass's total: for each objective, ``[loss, slack]`` and the gradient."""
+    ends = np.cumsum([2 + objective.outputs * width for objective in objectives])
+    for share in np.split(total, ends[:-1]):
+        yield share[:2], share[2:].reshape(-1, width)
+
+
+class BroadcastSpace:
+    """Vectors are arrays by output and term index, with the intercept last."""
+
+    def __init__(self, blocks: DataFrame, vocabulary: BroadcastVocabulary, objectives: Sequence[Objective]):
+        self._blocks = blocks
+        self._vocabulary = vocabulary
+        self._objectives = objectives
+        self._width = width = vocabulary.size + 1
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for block in map(Block.unpack, batch["block"]):
+                for moments, objective in zip(total.reshape(-1, 2, width), objectives):
+                    moments[:, block.terms] += block.moments(objective)
+
+        self._means, self._scales = [], []
+        totals = sum_arrays(blocks, len(objectives) * 2 * width, add).reshape(-1, 2, width)
+        for (sums, squares), objective in zip(totals, objectives):
+            means = sums / max(sums[INTERCEPT], 1)
+            means[INTERCEPT] = 0
+            self._means.append(means)
+            self._scales.append((1 + objective.c * objective.curvature * (squares - sums * means)) ** -0.5)
+
+    def origin(self, number: int) -> np.ndarray:
+        return np.zeros((self._objectives[number].outputs, self._width))
+
+    def dot_products(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        stacked = np.reshape(vectors, (len(vectors), -1))
+        return np.einsum("ik,jk->ij", stacked, stacked)
+
+    def combine(self, factors: np.ndarray, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        return sum(factor * vector for factor, vector in zip(factors, vectors))
+
+    def _coefficients(self, number: int, point: np.ndarray) -> np.ndarray:
+        coefficients = point * self._scales[number]
+        coefficients[:, INTERCEPT] -= (coefficients * self._means[number]).sum(axis=1)
+        return coefficients
+
+    def evaluate(self, requests: dict[int, Request]) -> dict[int, Evaluation]:
+        width = self._width
+        objectives = [objective for objective, _ in requests.values()]
+        trials = [self._coefficients(number, point) for number, (_, point) in requests.items()]
+        shared = self._blocks.sparkSession.sparkContext.broadcast(trials)
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for block in map(Block.unpack, batch["block"]):
+                for objective, trial, (sums, gradient) in zip(objectives, shared.value, _shares(total, objectives, width)):
+                    block_sums, block_gradient = block.evaluate(objective, trial[:, block.terms])
+                    sums += block_sums
+                    gradient[:, block.terms] += block_gradient
+
+        total = sum_arrays(self._blocks, sum(2 + trial.size for trial in trials), add)
+        shared.destroy()
+        evaluations = {}
+        for number, trial, ((loss, slack), gradient) in zip(requests, trials, _shares(total, objectives, width)):
+            penalised = trial[:, :INTERCEPT]
+            gradient[:, :INTERCEPT] += penalised
+            gradient = (gradient - gradient[:, INTERCEPT:] * self._means[number]) * self._scales[number]
+            evaluations[number] = Evaluation(loss + (penalised**2).sum() / 2, slack, gradient)
+        return evaluations
+
+    def result(self, solutions: Sequence[np.ndarray]) -> tuple[BroadcastVocabulary, list[float]]:
+        """The vocabulary with the ``coefficients`` of all outputs, and their intercepts."""
+        outputs = [self._coefficients(number, point) for number, point in enumerate(solutions)]
+        matrix = np.concatenate([np.empty((0, self._width)), *outputs])
+        offsets = np.arange(self._width, dtype=np.int32) * len(matrix)
+        coefficients = pa.ListArray.from_arrays(offsets, matrix[:, :INTERCEPT].T.ravel())
+        terms = self._vocabulary.terms.append_column("coefficients", coefficients)
+        vocabulary = BroadcastVocabulary(self._vocabulary.spark, terms, self._vocabulary.analyzer)
+        return vocabulary, matrix[:, INTERCEPT].tolist()

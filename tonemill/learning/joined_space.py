@@ -1,0 +1,148 @@
+"""Fitting with coefficients of any number: they stay tables, and each block is sent only those it uses."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonemill.functions.columns import constant
+from tonemill.learning.blocks import INTERCEPT, Block, sum_arrays
+from tonemill.learning.descent import Evaluation, Request
+from tonemill.learning.objectives import Objective
+from tonemill.operators.vocabulary import JoinedVocabulary, Vocabulary
+from tonemill.session import materialize
+
+_CELL = ["output", "term_index"]
+_MOMENT_SCHEMA = "number bigint, term_index bigint, sum double, squares double"
+_SLOPE_SCHEMA = "output bigint, term_index bigint, slope double"
+
+# A pass returns an objective's loss and slack as two more cells of its first output.
+_LOSS, _SLACK = -2, -3
+
+
+def _is_term() -> Column:
+    return F.col("term_index") >= 0
+
+
+class JoinedSpace:
+    """Vectors are tables of ``output``, ``term_index`` and ``value``.
+
+    Outputs are numbered through all objectives. A term occurs once per block at most, so even the
+    most frequent one makes no hot key.
+    """
+
+    def __init__(self, blocks: DataFrame, vocabulary: Vocabulary, objectives: Sequence[Objective]):
+        """``blocks`` must be partitioned by a unique ``block_id``."""
+        self._blocks = blocks
+        self._vocabulary = vocabulary
+        ends = np.cumsum([0] + [objective.outputs for objective in objectives]).tolist()
+        self._outputs = [list(range(start, end)) for start, end in zip(ends, ends[1:])]
+        self._output_count = ends[-1]
+
+        def terms_in_use(batches):
+            for batch in batches:
+                for block_id, block in zip(batch["block_id"], map(Block.unpack, batch["block"])):
+                    yield pa.record_batch({"block_id": pa.repeat(block_id, len(block.terms)), "term_index": block.terms})
+
+        self._block_terms = materialize(blocks.mapInArrow(terms_in_use, "block_id bigint, term_index bigint"))
+        self._scaling = materialize(self._measure(objectives))
+
+    def _measure(self, objectives: Sequence[Objective]) -> DataFrame:
+        """The ``mean`` and ``scale`` of every cell."""
+
+        def block_moments(batches):
+            for block in (Block.unpack(packed) for batch in batches for packed in batch["block"]):
+                for number, objective in enumerate(objectives):
+                    columns = [np.full(len(block.terms), number), block.terms, *block.moments(objective)]
+                    yield pa.record_batch(columns, ["number", "term_index", "sum", "squares"])
+
+        moments = self._blocks.mapInArrow(block_moments, _MOMENT_SCHEMA).groupBy("number", "term_index")
+        moments = materialize(moments.agg(F.sum("sum").alias("sum"), F.sum("squares").alias("squares")))
+        counted = moments.where(~_is_term()).orderBy("number").collect()
+        rows = constant([max(row["sum"], 1) for row in counted], "array<double>")[F.col("number")]
+        stiffness = constant([goal.c * goal.curvature for goal in objectives], "array<double>")[F.col("number")]
+        mean = F.when(_is_term(), F.col("sum") / rows).otherwise(0.0)
+        return moments.select(
+            F.explode(constant(self._outputs, "array<array<bigint>>")[F.col("number")]).alias("output"),
+            "term_index",
+            mean.alias("mean"),
+            ((1 + stiffness * (F.col("squares") - F.col("sum") * mean)) ** -0.5).alias("scale"),
+        )
+
+    def _of(self, number: int, cells: DataFrame) -> DataFrame:
+        return cells.where(F.col("output").isin(self._outputs[number]))
+
+    def origin(self, number: int) -> DataFrame:
+        return self._of(number, self._scaling).select(*_CELL, F.lit(0.0).alias("value"))
+
+    def _side_by_side(self, vectors: Sequence[DataFrame]) -> DataFrame:
+        tagged = [vector.withColumn("vector", F.lit(at)) for at, vector in enumerate(vectors)]
+        return reduce(DataFrame.unionByName, tagged).groupBy(*_CELL)
+
+    def dot_products(self, vectors: Sequence[DataFrame]) -> np.ndarray:
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            matrix = np.array([column.to_numpy() for column in batch.columns])
+            total += (matrix @ matrix.T).ravel()
+
+        count = len(vectors)
+        columns = self._side_by_side(vectors).pivot("vector", list(range(count))).sum("value").drop(*_CELL)
+        return sum_arrays(materialize(columns), count * count, add).reshape(count, count)
+
+    def combine(self, factors: np.ndarray, vectors: Sequence[DataFrame]) -> DataFrame:
+        factor = constant(factors.tolist(), "array<double>")[F.col("vector")]
+        return materialize(self._side_by_side(vectors).agg(F.sum(factor * F.col("value")).alias("value")))
+
+    def _coefficients(self, points: Sequence[DataFrame]) -> tuple[DataFrame, list[float]]:
+        """The cells with their ``coefficient``, and the penalty of each output."""
+        cells = reduce(DataFrame.unionByName, points).join(self._scaling, _CELL)
+        cells = materialize(cells.select(*_CELL, "mean", "scale", (F.col("value") * F.col("scale")).alias("coefficient")))
+        coefficient = F.col("coefficient")
+        sums = cells.where(_is_term()).groupBy("output").agg(F.sum(coefficient * F.col("mean")), F.sum(coefficient**2))
+        shifts, penalties = [0.0] * self._output_count, [0.0] * self._output_count
+        for output, shift, squares in sums.collect():
+            shifts[output], penalties[output] = shift, squares / 2
+        shift = F.when(_is_term(), 0.0).otherwise(constant(shifts, "array<double>")[F.col("output")])
+        return cells.withColumn("coefficient", coefficient - shift), penalties
+
+    def evaluate(self, requests: dict[int, Request]) -> dict[int, Evaluation]:
+        cells, penalties = self._coefficients([point for _, point in requests.values()])
+        goals = [(objective, self._outputs[number]) for number, (objective, _) in requests.items()]
+        output_count = self._output_count
+
+        def block_slopes(packed: pa.Table, sent: pa.Table) -> pa.Table:
+            block = Block.unpack(packed["block"][0])
+            coefficients = np.zeros((output_count, len(block.terms)))
+            places = np.searchsorted(block.terms, sent["term_index"].to_numpy())
+            coefficients[sent["output"].to_numpy(), places] = sent["coefficient"].to_numpy()
+            parts = []
+            for objective, outputs in goals:
+                sums, gradient = block.evaluate(objective, coefficients[outputs])
+                parts.append(([outputs[0]] * 2, [_LOSS, _SLACK], sums))
+                parts.append((np.repeat(outputs, len(block.terms)), np.tile(block.terms, len(outputs)), gradient.ravel()))
+            return pa.table([np.concatenate(column) for column in zip(*parts)], [*_CELL, "slope"])
+
+        sent = self._block_terms.join(cells.select(*_CELL, "coefficient"), "term_index").groupBy("block_id")
+        slopes = self._blocks.groupBy("block_id").cogroup(sent).applyInArrow(block_slopes, _SLOPE_SCHEMA)
+        slopes = materialize(slopes.groupBy(*_CELL).agg(F.sum("slope").alias("slope")))
+        totals = {(output, index): value for output, index, value in slopes.where(~_is_term()).collect()}
+
+        of_intercepts = [totals.get((output, INTERCEPT), 0.0) for output in range(output_count)]
+        centring = F.col("mean") * constant(of_intercepts, "array<double>")[F.col("output")]
+        slope = F.col("slope") + F.when(_is_term(), F.col("coefficient") - centring).otherwise(0.0)
+        gradients = materialize(cells.join(slopes, _CELL).select(*_CELL, (slope * F.col("scale")).alias("value")))
+        evaluations = {}
+        for number, (_, outputs) in zip(requests, goals):
+            value = totals[outputs[0], _LOSS] + sum(penalties[output] for output in outputs)
+            evaluations[number] = Evaluation(value, totals[outputs[0], _SLACK], self._of(number, gradients))
+        return evaluations
+
+    def result(self, solutions: Sequence[DataFrame]) -> tuple[JoinedVocabulary, list[float]]:
+        """The vocabulary with the ``coefficients`` of all outputs, and their intercepts."""
+        cells, _ = self._coefficients(solutions)
+        in_order = F.sort_array(F.collect_list(F.struct("output", "coefficient")))["coefficient"]
+        terms = materialize(cells.groupBy("term_index").agg(in_order.alias("coefficients")))
+        table = materialize(self._vocabulary.table.join(terms, "term_index"))
+        return JoinedVocabulary(table, self._vocabulary.analyzer), terms.where(~_is_term()).first()["coefficients"]
