@@ -25,6 +25,10 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def or_empty(array: ColumnOrName) -> Column:
+    return F.coalesce(array, F.array())
+
+
 def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -1,8 +1,8 @@
 """Strict reading of JSON text with ``from_json``.
 
-Left to itself, ``from_json`` ignores whatever follows the first value and reads the number ``5``
-like the string ``"5"``. Deciding whether a line or a message is usable takes both distinctions.
-The variant type would give the second, but it refuses objects that repeat a name.
+Left to itself, ``from_json`` ignores whatever follows the first value, salvages parts of broken
+text, and reads the number ``5`` like the string ``"5"``. Deciding whether a line or a message is
+usable takes all these distinctions. The variant type keeps kinds, but refuses a repeated name.
 """
 
 from collections.abc import Sequence
@@ -14,25 +14,28 @@ from tonemill.functions.columns import ColumnOrName, bind
 
 KINDS = ("array", "boolean", "number", "object", "string")
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
 
 def _parse_whole(text: ColumnOrName, data_type: str, slot: str | int) -> Column:
     """Parse text that is exactly one value of ``data_type``, or give null.
 
-    The text is parsed as the first of two array elements. The second holds the text's hash in
-    ``slot``, and comes out intact only if the text ended where its value did.
+    The text is parsed as the middle one of three array elements. The outer two hold the text's hash
+    in ``slot``, and come out intact only if the text ended where its value did.
     """
     seal = F.xxhash64(text).cast("string")
-    before, after = (",[", "]]") if isinstance(slot, int) else (f',{{"{slot}":', "}]")
-    sealed = F.concat(F.lit("["), text, F.lit(before), seal, F.lit(after))
+    opening, closing = ("[", "]") if isinstance(slot, int) else (f'{{"{slot}":', "}")
+    guard = F.concat(F.lit(opening), seal, F.lit(closing))
+    sealed = F.concat(F.lit('{"items":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
 
-    def unseal(pair: Column) -> Column:
-        found = F.get(pair[1], slot) if isinstance(slot, int) else pair[1][slot]
-        return F.when(F.size(pair) == 2, F.when(found == seal, pair[0]))
+    def unseal(parsed: Column) -> Column:
+        items = parsed["items"]
+        first, last = (F.get(item, slot) if isinstance(slot, int) else item[slot] for item in (items[0], items[2]))
+        whole = parsed["damage"].isNull() & (F.size(items) == 3)
+        return F.when(whole, F.when((first == seal) & (last == first), items[1]))
 
-    return bind(F.from_json(sealed, f"array<{data_type}>", _STRICT), unseal)
+    return bind(F.from_json(sealed, f"items array<{data_type}>, damage string", _STRICT), unseal)
 
 
 def _mark_strings(text: ColumnOrName) -> Column:

@@ -34,3 +34,9 @@ def load_reviews(lines: DataFrame, rejections: Store | None = None, tag: str | N
     faulty = materialize(faulty_files(lines))
     report_rejected(faulty, rejections, tag)
     return accepted_reviews(lines, faulty)
+
+
+def load_training_reviews(lines: DataFrame, rejections: Store | None = None) -> DataFrame:
+    """The loaded reviews under their ``line_id``, parsed once for all the passes of a training job."""
+    reviews = load_reviews(lines, rejections).withColumnRenamed("line_id", "review_id")
+    return materialize(reviews.select("review_id", "review_text", "overall"))

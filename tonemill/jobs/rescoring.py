@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from tonemill.functions.text import has_text
 from tonemill.learning.model import SentimentModel
 from tonemill.session import materialize
-from tonemill.sources.stores import KeyedTable
+from tonemill.sources.stores import RESULT_COLUMNS, ReadableStore
 
 logger = logging.getLogger(__name__)
 
 
-def _rescore(rows: DataFrame, table: KeyedTable, model: SentimentModel) -> DataFrame:
+def _rescore(rows: DataFrame, table: ReadableStore, model: SentimentModel) -> DataFrame:
     scored = model.predict(rows.withColumnRenamed("prediction", "old_prediction"))
     differs = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
-    changes = materialize(scored.where(differs).select(*table.columns, "old_prediction"))
+    changes = materialize(scored.where(differs).select(*RESULT_COLUMNS, "old_prediction"))
     if changes.isEmpty():
         logger.info("No prediction changes under model %s", model.name)
     else:
-        table.write(changes)
+        table.write(changes.select(*RESULT_COLUMNS))
     return changes.select("id", "old_prediction")
 
 
-def repair_blanks(table: KeyedTable, model: SentimentModel) -> DataFrame:
+def repair_blanks(table: ReadableStore, model: SentimentModel) -> DataFrame:
     """Score the rows that have a text but no prediction. Returns their ``id`` and ``old_prediction``."""
     return _rescore(table.read().where(~has_text("prediction") & has_text("review_text")), table, model)
 
 
-def backfill(table: KeyedTable, model: SentimentModel) -> DataFrame:
+def backfill(table: ReadableStore, model: SentimentModel) -> DataFrame:
     """Score all rows with another model. Returns ``id`` and ``old_prediction`` of those that changed."""
     return _rescore(table.read(), table, model)

@@ -44,9 +44,8 @@ class BroadcastSpace:
     def origin(self, number: int) -> np.ndarray:
         return np.zeros((self._objectives[number].outputs, self._width))
 
-    def dot_products(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
-        stacked = np.reshape(vectors, (len(vectors), -1))
-        return np.einsum("ik,jk->ij", stacked, stacked)
+    def dot_products(self, vectors: Sequence[np.ndarray], last: int) -> np.ndarray:
+        return np.array([[np.einsum("ij,ij", left, right) for right in vectors] for left in vectors[-last:]])
 
     def combine(self, factors: np.ndarray, vectors: Sequence[np.ndarray]) -> np.ndarray:
         return sum(factor * vector for factor, vector in zip(factors, vectors))
@@ -63,8 +62,9 @@ class BroadcastSpace:
         shared = self._blocks.sparkSession.sparkContext.broadcast(trials)
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            shares = list(_shares(total, objectives, width))
             for block in map(Block.unpack, batch["block"]):
-                for objective, trial, (sums, gradient) in zip(objectives, shared.value, _shares(total, objectives, width)):
+                for objective, trial, (sums, gradient) in zip(objectives, shared.value, shares):
                     block_sums, block_gradient = block.evaluate(objective, trial[:, block.terms])
                     sums += block_sums
                     gradient[:, block.terms] += block_gradient

@@ -82,14 +82,14 @@ class JoinedSpace:
         tagged = [vector.withColumn("vector", F.lit(at)) for at, vector in enumerate(vectors)]
         return reduce(DataFrame.unionByName, tagged).groupBy(*_CELL)
 
-    def dot_products(self, vectors: Sequence[DataFrame]) -> np.ndarray:
+    def dot_products(self, vectors: Sequence[DataFrame], last: int) -> np.ndarray:
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
             matrix = np.array([column.to_numpy() for column in batch.columns])
-            total += (matrix @ matrix.T).ravel()
+            total += (matrix[-last:] @ matrix.T).ravel()
 
         count = len(vectors)
         columns = self._side_by_side(vectors).pivot("vector", list(range(count))).sum("value").drop(*_CELL)
-        return sum_arrays(materialize(columns), count * count, add).reshape(count, count)
+        return sum_arrays(materialize(columns), last * count, add).reshape(last, count)
 
     def combine(self, factors: np.ndarray, vectors: Sequence[DataFrame]) -> DataFrame:
         factor = constant(factors.tolist(), "array<double>")[F.col("vector")]

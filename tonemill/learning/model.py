@@ -37,7 +37,8 @@ class LinearScorer:
             F.lit("").alias("term"), F.array(*map(F.lit, self.intercepts)).alias("coefficients")
         )
         terms = self.vocabulary.table.select("term", "coefficients").unionByName(intercepts)
-        return terms.select("term", F.posexplode("coefficients").alias("output", "weight"))
+        cells = terms.select("term", F.posexplode("coefficients").alias("output", "weight"))
+        return cells.select("output", "term", "weight")
 
 
 @dataclass(frozen=True)

@@ -6,27 +6,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.columns import ColumnOrName, as_column, constant
+from tonemill.functions.columns import ColumnOrName, constant
 from tonemill.session import materialize
 
+# monotonically_increasing_id puts a row's place in its partition into this many low bits.
+_PLACE_BITS = 33
 
-def running_total(rows: DataFrame, order: Sequence[str], amount: ColumnOrName, name: str) -> DataFrame:
-    """Add ``name``: the sum of the integer ``amount`` over all earlier rows, in an order without ties.
 
-    Each range partition sums its own rows and adds the totals of the partitions before it. Only
-    those totals are collected.
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[str], amount: Column) -> DataFrame:
+    """Sort rows into range partitions, and add ``_range``, the ``_place`` in it and the ``_amount_before`` it.
+
+    Only one total per partition is collected.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % 2**_PLACE_BITS
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_place": place}))
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     starts = itertools.accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.sum(amount).over(so_far) - as_column(amount)
-    return ranged.withColumn(name, constant(list(starts), "array<bigint>")[F.col("_range")] + earlier).drop("_range")
+    return ranged.withColumn("_amount_before", constant(list(starts), "array<bigint>")[F.col("_range")])
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's place from 0, without gaps, in an order without ties."""
-    return running_total(rows, order, F.lit(1), name)
+    ranged = _in_sorted_ranges(rows, order, F.lit(1))
+    return ranged.select(*rows.columns, (F.col("_amount_before") + F.col("_place")).alias(name))
+
+
+def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the integer ``amount`` over all earlier rows, in an order without ties."""
+    so_far = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place"))
+    ranged = _in_sorted_ranges(rows, order, F.col(amount))
+    return ranged.select(*rows.columns, (F.col("_amount_before") + so_far - F.col(amount)).alias(name))
 
 
 def top_per_group(

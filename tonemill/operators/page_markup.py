@@ -1,9 +1,10 @@
 """The per-page step of review extraction: find the product id and the review blocks in one page."""
 
-from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
-from html.parser import HTMLParser
+import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from html import unescape
 
 # How a product page marks its product id, its review blocks and the fields of a review.
 PRODUCT_INPUT = "ASIN"
@@ -16,127 +17,120 @@ TITLE_HOOK = "review-title"
 # HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ID_SEARCH_STEP = 512
-
-
-@dataclass(slots=True)
-class _Element:
-    """An element, with its content as slices of the page's lists of elements and text nodes."""
-
-    tag: str
-    attributes: dict[str, str | None]
-    first_element: int
-    first_text: int
-    end_element: int | None = None
-    end_text: int | None = None
-
-    def classes(self) -> list[str]:
-        return (self.attributes.get("class") or "").split()
-
-
-class _Outline(HTMLParser):
-    """A page as flat lists in document order. An unclosed element ends with its parent or the page."""
-
-    def __init__(self):
-        super().__init__()
-        self.product_id: str | None = None
-        self.elements: list[_Element] = []
-        self.texts: list[str] = []
-        self._open: list[_Element] = []
-        self._open_tags: Counter[str] = Counter()
-        self._in_text = False
-
-    def read(self, html: str) -> bool:
-        """Take in more of the page; false if the parser gave up, which keeps what came before."""
-        try:
-            self.feed(html)
-        except (AssertionError, ValueError):
-            return False
-        return True
-
-    def handle_starttag(self, tag, attrs):
-        self._in_text = False
-        attributes = dict(attrs)
-        if tag not in VOID_TAGS:
-            element = _Element(tag, attributes, len(self.elements) + 1, len(self.texts))
-            self.elements.append(element)
-            self._open.append(element)
-            self._open_tags[tag] += 1
-        elif tag == "input" and self.product_id is None:
-            if attributes.get("id") == attributes.get("name") == PRODUCT_INPUT:
-                self.product_id = attributes.get("value") or ""
-
-    def handle_endtag(self, tag):
-        self._in_text = False
-        while self._open_tags[tag]:
-            element = self._open.pop()
-            element.end_element, element.end_text = len(self.elements), len(self.texts)
-            self._open_tags[element.tag] -= 1
-            if element.tag == tag:
-                break
-
-    def handle_data(self, data):
-        if self._in_text:
-            self.texts[-1] += data
-        elif not self._open or self._open[-1].tag not in ("script", "style"):
-            self.texts.append(data)
-            self._in_text = True
-
-    def handle_comment(self, data):
-        self._in_text = False
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
-    handle_decl = handle_pi = handle_comment
+# Everything that is not text: a script or style with its content, a tag, a comment, a declaration.
+# Each may be cut off by the end of the page, so a match never fails after it has begun.
+_MARKUP = re.compile(
+    rf"""<(?: (?P<raw>script|style)(?=[\s/>]) {_ATTRIBUTES} >.*?(?:</(?P=raw)\s*>|\Z)
+            | (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?P<end>/?>|\Z)
+            | !--.*?(?:-->|\Z)
+            | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` like a comment, as browsers do."""
-        return self.parse_bogus_comment(i, report)
 
-    def find(self, parent: _Element, tag: str, accept: Callable[[_Element], bool] = bool) -> list[_Element]:
-        inside = self.elements[parent.first_element : parent.end_element]
-        return [element for element in inside if element.tag == tag and accept(element)]
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character code with more digits than Python converts. Any code that long is invalid.
+        return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text))
 
-    def text_nodes(self, element: _Element) -> list[str]:
-        return self.texts[element.first_text : element.end_text]
 
-    def first_text(self, found: list[_Element]) -> str | None:
-        return "".join(map(str.strip, self.text_nodes(found[0]))) if found else None
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): _decoded("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
 
 
 def find_product_id(html: str | None) -> str:
     """The page's product id, or the empty string. Reading ends as soon as the id is known."""
-    outline = _Outline()
-    start, step = 0, _ID_SEARCH_STEP
-    while html and start < len(html) and outline.product_id is None and outline.read(html[start : start + step]):
-        start += step
-        step = max(step, start // 2)
-    return outline.product_id or ""
+    for markup in _MARKUP.finditer(html or ""):
+        if markup["end"] and markup["tag"].lower() == "input":
+            attributes = _attributes(markup["attributes"])
+            if attributes.get("id") == attributes.get("name") == PRODUCT_INPUT:
+                return attributes.get("value", "")
+    return ""
+
+
+class _Page:
+    """A page's markup in order. An element is the range of places from its start tag up to its end."""
+
+    def __init__(self, html: str):
+        pieces, step = _MARKUP.split(html), _MARKUP.groups + 1
+        tags, self._attributes, endings, self._text_after = (pieces[at::step] for at in range(2, step + 1))
+        self.whole = range(-1, len(tags))
+        self._ends = [len(tags)] * len(tags)
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._parsed: dict[str, dict[str, str]] = {}
+
+        open_elements, open_counts = [], defaultdict(int)
+        for place, (tag, ending) in enumerate(zip(tags, endings)):
+            if not ending:
+                continue
+            tag = tag.lower()
+            if tag[0] == "/":
+                # An end tag closes the innermost element of its name and all that are open inside it.
+                name, closed = tag[1:], None
+                while closed != name and open_counts[name]:
+                    closed, start = open_elements.pop()
+                    self._ends[start] = place
+                    open_counts[closed] -= 1
+                continue
+            self._places[tag].append(place)
+            if ending == "/>" or tag in VOID_TAGS:
+                self._ends[place] = place
+            else:
+                open_elements.append((tag, place))
+                open_counts[tag] += 1
+
+    def find(self, parent: range, tag: str, attribute: str = "", value: str = "") -> Iterator[range]:
+        """The matching elements inside another. One class matches any of an element's; several must be all."""
+        places = self._places[tag]
+        for place in places[bisect_left(places, parent.start + 1) : bisect_left(places, parent.stop)]:
+            if not attribute or self._has(self._attributes[place], attribute, value):
+                yield range(place, self._ends[place])
+
+    def _has(self, source: str, attribute: str, value: str) -> bool:
+        if source not in self._parsed:
+            self._parsed[source] = _attributes(source)
+        actual = self._parsed[source].get(attribute, "")
+        if attribute != "class":
+            return actual == value
+        classes = actual.split()
+        return value in classes or value == " ".join(classes)
+
+    def text_nodes(self, element: range) -> list[str]:
+        return [_decoded(text) for text in self._text_after[element.start : element.stop]]
+
+
+def _review(page: _Page, block: range) -> dict[str, str | None] | None:
+    """The fields of a review block; None if its body or its title holds no ``span``."""
 
+    def first_text(elements: Iterator[range]) -> str | None:
+        return next(("".join(map(str.strip, page.text_nodes(element))) for element in elements), None)
 
-def _review(outline: _Outline, block: _Element) -> dict[str, str | None] | None:
-    """The fields of a review block; None if its body or its title holds no ``span``."""
-    bodies = outline.find(block, "div", lambda div: div.classes() == BODY_CLASSES.split())
-    titles = outline.find(block, "a", lambda link: link.attributes.get("data-hook") == TITLE_HOOK)
-    body_spans = outline.find(bodies[0], "span") if bodies else []
-    title_spans = outline.find(titles[0], "span") if titles else []
-    if (bodies and not body_spans) or (titles and not title_spans):
+    body = next(page.find(block, "div", "class", BODY_CLASSES), None)
+    title = next(page.find(block, "a", "data-hook", TITLE_HOOK), None)
+    text = None if body is None else first_text(page.find(body, "span"))
+    title_spans = None if title is None else list(page.find(title, "span"))
+    if (body is not None and text is None) or title_spans == []:
         return None
     return {
-        "customer_name": outline.first_text(outline.find(block, "span", lambda span: NAME_CLASS in span.classes())),
-        "review_date": outline.first_text(outline.find(block, "span", lambda span: DATE_CLASS in span.classes())),
-        "review_title": "".join(outline.text_nodes(title_spans[-1])).strip() if titles else None,
-        "review_text": outline.first_text(body_spans),
+        "customer_name": first_text(page.find(block, "span", "class", NAME_CLASS)),
+        "review_date": first_text(page.find(block, "span", "class", DATE_CLASS)),
+        "review_title": "".join(page.text_nodes(title_spans[-1])).strip() if title_spans else None,
+        "review_text": text,
     }
 
 
 def find_reviews(html: str | None) -> dict:
     """The page's ``asin``, its ``block_count`` and the ``reviews`` before its first broken block."""
-    outline = _Outline()
-    # The extra "<" ends any pending text. A tag or comment that the page cuts off stays unread.
-    outline.read(f"{html or ''}<")
-    blocks = [item for item in outline.elements if item.tag == "li" and item.classes() == BLOCK_CLASSES.split()]
+    page = _Page(html or "")
+    blocks = list(page.find(page.whole, "li", "class", BLOCK_CLASSES))
     reviews = []
     for block in blocks:
-        if (review := _review(outline, block)) is None:
+        if (review := _review(page, block)) is None:
             break
         reviews.append(review)
-    return {"asin": outline.product_id or "", "block_count": len(blocks), "reviews": reviews}
+    return {"asin": find_product_id(html), "block_count": len(blocks), "reviews": reviews}

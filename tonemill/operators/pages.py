@@ -1,6 +1,6 @@
 """Products and reviews from a table of stored pages (``page_id``, ``fetched_at``, ``html``).
 
-Pages are parsed where they are read, in Arrow batches, so their HTML is never shuffled to do so.
+Pages are parsed where they are read, in Arrow batches, so their HTML is never shuffled.
 """
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tonemill.functions.columns import utc_date
-from tonemill.operators.joins import lookup
+from tonemill.operators.ordering import top_per_group
 from tonemill.operators.page_markup import find_product_id, find_reviews
 from tonemill.operators.projection import with_computed
 
@@ -44,11 +44,14 @@ def page_reviews(pages: DataFrame) -> DataFrame:
     return reviews.select("*", "_review.*").drop("block_count", "reviews", "_review")
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each product's most recent fetch; of fetches at the same time, the one stored last."""
-    products = with_product_id(pages).where(F.col("asin") != "")
-    latest = products.groupBy("asin").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
-    return lookup(pages, latest.select("page_id"), ["page_id"], spread_by="page_id", how="left_semi")
+def latest_review_texts(pages: DataFrame) -> DataFrame:
+    """``asin``, ``page_id``, ``fetched_at`` and the review ``texts`` of each product's most recent fetch.
+
+    Of fetches at the same time, the one stored last counts.
+    """
+    parsed = parse_pages(pages).where(F.col("asin") != "")
+    texts = parsed.select("asin", "page_id", "fetched_at", F.col("reviews.review_text").alias("texts"))
+    return top_per_group(texts, ["asin"], [F.desc("fetched_at"), F.desc("page_id")], 1, "_age").drop("_age")
 
 
 def extraction_health(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.columns import array_sum
+from tonemill.functions.columns import array_sum, or_empty
 from tonemill.functions.text import Analyzer
 from tonemill.operators.joins import fits_broadcast, salted_lookup
 from tonemill.operators.ordering import number_rows
@@ -104,14 +104,10 @@ class Vocabulary(ABC):
         """Vectors whose ``indices`` are the terms themselves, in code point order."""
         cells = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("_cells")
         spelled = self.entries(vectors, [key]).groupBy(key).agg(cells)
-        arrays = {"indices": _or_empty("_cells.term"), "weights": _or_empty("_cells.weight")}
+        arrays = {"indices": or_empty("_cells.term"), "weights": or_empty("_cells.weight")}
         return vectors.join(spelled, key, "left").withColumns(arrays).drop("_cells", "counts")
 
 
-def _or_empty(array: str) -> Column:
-    return F.coalesce(array, F.array())
-
-
 class BroadcastVocabulary(Vocabulary):
     """A vocabulary within the broadcast limit. Its operations need no shuffle and work on streams."""
 
@@ -222,9 +218,9 @@ class JoinedVocabulary(Vocabulary):
         vectors = self._per_text(rows, cells).withColumn("_length", F.explode(F.array(length)))
         return vectors.select(
             *rows.columns,
-            _or_empty("_cells.term_index").alias("indices"),
-            _or_empty("_cells.term_count").alias("counts"),
-            F.transform(_or_empty("_cells.value"), lambda value: value / F.col("_length")).alias("weights"),
+            or_empty("_cells.term_index").alias("indices"),
+            or_empty("_cells.term_count").alias("counts"),
+            F.transform(or_empty("_cells.value"), lambda value: value / F.col("_length")).alias("weights"),
         )
 
     def project(self, rows: DataFrame, outputs: int) -> DataFrame:

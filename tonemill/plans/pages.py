@@ -8,9 +8,8 @@ from tonemill.learning.storage import listed_model
 from tonemill.operators.pages import (
     REVIEW_COLUMNS,
     extraction_health,
-    latest_pages,
+    latest_review_texts,
     page_reviews,
-    parse_pages,
     with_product_id,
 )
 from tonemill.sources.tables import Tables
@@ -36,7 +35,7 @@ def latest_page_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shoppers see now: the served model's labels for the reviews on each product's latest page."""
     tables = Tables(spark, data_dir)
     page = ["asin", "page_id", "fetched_at"]
-    latest = parse_pages(latest_pages(tables.spread("product_pages")))
-    reviews = latest.select(*page, F.posexplode_outer("reviews.review_text").alias("review_no", "review_text"))
+    latest = latest_review_texts(tables.spread("product_pages"))
+    reviews = latest.select(*page, F.posexplode_outer("texts").alias("review_no", "review_text"))
     unscored = F.count_if(F.col("review_no").isNotNull() & (F.col("prediction") == UNSCORED))
     return listed_model(tables).predict(reviews).groupBy(*page).agg(*label_counts(), unscored.alias("unscored"))

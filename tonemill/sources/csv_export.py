@@ -41,6 +41,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     if current is None:
         raise TonemillError(f"There is no export in {folder}")
     # Spark reads any field that equals nullValue as null, quoted or not. With a value that occurs
-    # nowhere, only unquoted empty fields are null.
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+    # nowhere, only unquoted empty fields are null. The default second escape would swallow U+0000.
+    lossless = {"multiLine": "true", "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.schema(schema).options(**_DIALECT, **lossless)
     return reader.csv(exports.path_of(current))

@@ -22,24 +22,38 @@ class Store(Protocol):
         """Store rows. A store that remembers tags ignores a second write with the same tag."""
 
 
+class ReadableStore(Store, Protocol):
+    def read(self) -> DataFrame:
+        """The stored rows."""
+
+
 @dataclass(frozen=True)
 class ConnectorStore:
     """Any Spark batch sink. A repeated batch is harmless only if the sink replaces rows by key."""
 
+    spark: SparkSession
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.format).options(**self.options).load()
+
+
+def mongodb_collection(spark: SparkSession, uri: str, key: str | None = None) -> ConnectorStore:
+    """The collection at ``mongodb://host/database.collection``. Needs ``mongo-spark-connector``.
 
-def mongodb_collection(uri: str, database: str, collection: str) -> ConnectorStore:
-    return ConnectorStore("mongodb", {"connection.uri": uri, "database": database, "collection": collection})
+    With a ``key``, a row replaces the document that has the same value in that field.
+    """
+    return ConnectorStore(spark, "mongodb", {"connection.uri": uri} | ({"idFieldList": key} if key else {}))
 
 
-def cassandra_table(keyspace: str, table: str) -> ConnectorStore:
-    """A Cassandra table, in which every insert is an upsert by primary key."""
-    return ConnectorStore("org.apache.spark.sql.cassandra", {"keyspace": keyspace, "table": table})
+def cassandra_table(spark: SparkSession, hosts: str, keyspace: str, table: str) -> ConnectorStore:
+    """An existing table, in which every insert is an upsert. Needs ``spark-cassandra-connector``."""
+    options = {"spark.cassandra.connection.host": hosts, "keyspace": keyspace, "table": table}
+    return ConnectorStore(spark, "org.apache.spark.sql.cassandra", options)
 
 
 class _FolderStore:
@@ -52,6 +66,10 @@ class _FolderStore:
         self._log = CommitFolder(spark, path)
         self._log.folder.create()
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return self._log.latest() is None
+
     def _append(self, rows: DataFrame, tag: str | None) -> None:
         if self._log.append(rows.write.parquet, tag) is None:
             # Already stored. A stateful stream must still run the batch to bring its state up to date.
@@ -135,7 +153,7 @@ class KeyedTable(_MergedTable):
 
     def write(self, rows: DataFrame, tag: str | None = None, remove_where: Column | None = None) -> None:
         """Insert or replace rows by key, or take the keys out for which ``remove_where`` holds."""
-        removed = F.lit(False) if remove_where is None else remove_where
+        removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
         self._append(rows.select(*self.columns, removed.alias(_REMOVED)), tag)
 
     def _merge(self, snapshot: DataFrame, changes: list[str]) -> DataFrame:
