@@ -45,7 +45,8 @@ class JoinedSpace:
         def terms_in_use(batches):
             for batch in batches:
                 for block_id, block in zip(batch["block_id"], map(Block.unpack, batch["block"])):
-                    yield pa.record_batch({"block_id": pa.repeat(block_id, len(block.terms)), "term_index": block.terms})
+                    block_ids = pa.repeat(block_id, len(block.terms))
+                    yield pa.record_batch({"block_id": block_ids, "term_index": block.terms})
 
         self._block_terms = materialize(blocks.mapInArrow(terms_in_use, "block_id bigint, term_index bigint"))
         self._scaling = materialize(self._measure(objectives))
@@ -98,7 +99,7 @@ class JoinedSpace:
     def _coefficients(self, points: Sequence[DataFrame]) -> tuple[DataFrame, list[float]]:
         """The cells with their ``coefficient``, and the penalty of each output."""
         cells = reduce(DataFrame.unionByName, points).join(self._scaling, _CELL)
-        cells = materialize(cells.select(*_CELL, "mean", "scale", (F.col("value") * F.col("scale")).alias("coefficient")))
+        cells = materialize(cells.withColumn("coefficient", F.col("value") * F.col("scale")).drop("value"))
         coefficient = F.col("coefficient")
         sums = cells.where(_is_term()).groupBy("output").agg(F.sum(coefficient * F.col("mean")), F.sum(coefficient**2))
         shifts, penalties = [0.0] * self._output_count, [0.0] * self._output_count
@@ -121,7 +122,7 @@ class JoinedSpace:
             for objective, outputs in goals:
                 sums, gradient = block.evaluate(objective, coefficients[outputs])
                 parts.append(([outputs[0]] * 2, [_LOSS, _SLACK], sums))
-                parts.append((np.repeat(outputs, len(block.terms)), np.tile(block.terms, len(outputs)), gradient.ravel()))
+                parts += [(np.full(len(slopes), at), block.terms, slopes) for at, slopes in zip(outputs, gradient)]
             return pa.table([np.concatenate(column) for column in zip(*parts)], [*_CELL, "slope"])
 
         sent = self._block_terms.join(cells.select(*_CELL, "coefficient"), "term_index").groupBy("block_id")
