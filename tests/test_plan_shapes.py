@@ -40,5 +40,5 @@ def test_reports_leave_the_texts_unread(spark, tiny_tables):
 
 def test_a_table_with_enough_files_is_read_without_a_shuffle(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 100_000, numPartitions=cores).write.parquet(f"{tmp_path}/numbers.parquet")
-    assert "Exchange" not in plan_of(Tables(spark, str(tmp_path)).spread("numbers"))
+    spark.range(0, 100_000, numPartitions=cores).toDF("review_id").write.parquet(f"{tmp_path}/reviews.parquet")
+    assert "Exchange" not in plan_of(Tables(spark, str(tmp_path)).spread("reviews"))

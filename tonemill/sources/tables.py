@@ -7,6 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.errors import TonemillError
 from tonemill.functions.text import Analyzer
 from tonemill.sources.folders import Folder
+from tonemill.sources.stores import RESULT_SCHEMA
+
+SCHEMAS = {
+    "reviews": "review_id bigint, asin string, review_text string, overall double",
+    "review_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
+    "replay_files": "file_id bigint, file_name string, file_text string",
+    "review_messages": "msg_offset bigint, partition_no bigint, sent_at timestamp, msg_key binary, msg_value binary",
+    "product_pages": "page_id bigint, url string, fetched_at timestamp, html string",
+    "stored_results": RESULT_SCHEMA,
+    "stop_words": "word string",
+    "sentiment_models": (
+        "model_name string, intercept_negative double, intercept_neutral double, intercept_positive double"
+    ),
+    "model_terms": (
+        "model_name string, term string, idf double, "
+        "weight_negative double, weight_neutral double, weight_positive double"
+    ),
+}
 
 MAX_STOP_WORDS = 100_000
 
@@ -23,7 +41,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def tasks_for(self, name: str) -> int:
         """How many of the cores a table of this size keeps busy."""
