@@ -138,7 +138,8 @@ def strict_json(text: str):
 
 
 def json_kind(value) -> str:
-    return {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}.get(type(value), "number")
+    kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
+    return kinds.get(type(value), "number")
 
 
 def valid_messages(data_dir: str) -> dict[tuple[int, int], dict]:
@@ -208,7 +209,8 @@ def page_content(html: str | None) -> tuple[str, int, list[tuple]]:
 
     def fields(block: _Node) -> tuple:
         titles, bodies = parts(block)
-        named = [[node for node in block.all("span") if word in node.classes] for word in ("a-profile-name", "review-date")]
+        spans = block.all("span")
+        named = [[node for node in spans if word in node.classes] for word in ("a-profile-name", "review-date")]
         name, date, text = (
             "".join(piece.strip() for piece in nodes[0].texts()) if any(nodes) else None for nodes in (*named, bodies)
         )

@@ -54,7 +54,9 @@ def word_model(spark: SparkSession, bad: str = "bad", plain: str = "okay", good:
     return SentimentModel(LinearScorer(vocabulary, [0.0, 0.0, 0.5]), name="words")
 
 
-def record(offset: int, text: str | bytes | None, asin: str = "A", hours: float = 0, partition: int = 0, **more) -> tuple:
+def record(
+    offset: int, text: str | bytes | None, asin: str = "A", hours: float = 0, partition: int = 0, **more
+) -> tuple:
     """A topic record. Bytes or None stand for the whole payload."""
     payload = json.dumps({"asin": asin, "reviewText": text, **more}).encode() if isinstance(text, str) else text
     return partition, offset, START + timedelta(hours=hours), None, payload

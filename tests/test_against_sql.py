@@ -8,6 +8,7 @@ from tonemill.plans import balancing, evaluation, feeds, files, monitoring, resu
 STATED = {
     text.label_sentiment: text.RATING_LABELS_SQL,
     text.clean_text: text.CLEANED_TEXT_SQL,
+    text.cleaning_impact: text.CLEANING_EFFECTS_SQL,
     text.tokenize_reviews: text.REVIEW_TERMS_SQL,
     text.vocabulary_idf: text.VOCABULARY_SQL,
     text.tfidf_vectors: text.REVIEW_VECTORS_SQL,
@@ -18,6 +19,7 @@ STATED = {
     files.jsonl_field_union: files.FIELD_CENSUS_SQL,
     balancing.class_deficit: balancing.CLASS_DEFICITS_SQL,
     evaluation.predict_batch: evaluation.PREDICTIONS_SQL,
+    evaluation.model_roundtrip: evaluation.RELOADED_PREDICTIONS_SQL,
     evaluation.score_python_model: evaluation.KEYWORD_LABELS_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
     evaluation.class_report: evaluation.CLASS_REPORT_SQL,
@@ -27,10 +29,12 @@ STATED = {
     evaluation.explain_predictions: evaluation.EXPLANATIONS_SQL,
     evaluation.top_model_terms: evaluation.INFLUENTIAL_TERMS_SQL,
     evaluation.rating_disagreements: evaluation.CONTRADICTED_RATINGS_SQL,
+    feeds.validate_replay_files: feeds.REPLAY_FILE_CHECKS_SQL,
     traffic.parse_messages: traffic.DECODED_MESSAGES_SQL,
     traffic.topic_offset_gaps: traffic.OFFSET_GAPS_SQL,
     traffic.model_change_matrix: traffic.LABEL_CHANGES_SQL,
     traffic.vocabulary_drift: traffic.DAILY_DRIFT_SQL,
+    serving.stream_score_python_model: serving.KEYWORD_RESULTS_SQL,
     serving.stream_quarantine: serving.QUARANTINE_SQL,
     serving.stream_resume: serving.STORED_COPIES_SQL,
     serving.stream_from_latest: serving.RESULTS_SINCE_START_SQL,

@@ -6,7 +6,9 @@ import pytest
 from tests.samples import frame, page, review_block, rows, word_model
 from tonemill import cli
 from tonemill.learning.storage import load_model, save_model
+from tonemill.operators.python_model import KeywordModel
 from tonemill.sources.stores import result_table
+from tonemill.sources.tables import SCHEMAS
 from tonemill.streaming.learning import frequency_table
 
 REVIEWS = [
@@ -15,6 +17,8 @@ REVIEWS = [
     for thing in ("lamp", "cable", "kettle", "tent", "clock")
 ]
 
+OWN_MODEL = KeywordModel({"Negative": ["lamp"]})
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
@@ -47,6 +51,14 @@ def test_from_training_files_to_an_export(spark, run, tmp_path, capsys):
     assert sum(len(file.read_text().splitlines()) - 1 for file in Path(folder).glob("*.csv")) == len(REVIEWS)
 
 
+def test_scoring_with_a_python_model(spark, run, tmp_path):
+    assert run("publish-files --input @replay.json --topic @topic") == 0
+    subscriber = "--topic @topic --checkpoint @checkpoint --from-earliest --once"
+    assert run(f"score --python-model {__name__}:OWN_MODEL --collection @collection {subscriber}") == 0
+    counts = spark.read.parquet(f"{tmp_path}/collection").groupBy("prediction").count()
+    assert rows(counts) == [("Negative", 3), ("Positive", 12)]
+
+
 def test_comparing_and_promoting(run, capsys):
     assert run("compare --input @lines --model @model") == 0
     assert run("promote --input @lines --model @model --no-rebalance") == 0
@@ -79,7 +91,7 @@ def test_streams_over_arriving_files(spark, run, tmp_path):
 
 def test_learning_from_the_topic(spark, run, tmp_path):
     corpus = [(number, *review.values()) for number, review in enumerate(REVIEWS)]
-    frame(spark, corpus, "review_id bigint, asin string, review_text string, overall double").write.parquet(f"{tmp_path}/corpus")
+    frame(spark, corpus, SCHEMAS["reviews"]).write.parquet(f"{tmp_path}/corpus")
     assert run("publish-reviews --input @corpus --topic @topic") == 0
     subscriber = "--corpus @corpus --topic @topic --from-earliest --once"
     assert run(f"update-idf --output @frequencies --checkpoint @one {subscriber}") == 0
@@ -93,6 +105,7 @@ def test_learning_from_the_topic(spark, run, tmp_path):
     [
         "score --model @absent --topic @lines --checkpoint @checkpoint",
         "score --model @model --topic @absent --checkpoint @checkpoint",
+        "score --python-model absent:model --topic @lines --checkpoint @checkpoint",
         "validate --input @absent",
         "query --name text.absent --tables @lines",
     ],

@@ -42,7 +42,8 @@ def _logistic_excess(corpus: Corpus, weights, intercepts, labels=LABELS, c=1.0,
 def _hinge_excess(corpus: Corpus, weights, intercept, pair=PAIR) -> float:
     chosen = np.isin(corpus.labels, pair)
     matrix, signs = corpus.matrix[chosen], np.where(corpus.labels[chosen] == pair[0], 1, -1)
-    return brute_force.hinge_objective(matrix, signs, weights, intercept) / brute_force.hinge_lower_bound(matrix, signs) - 1
+    reached = brute_force.hinge_objective(matrix, signs, weights, intercept)
+    return reached / brute_force.hinge_lower_bound(matrix, signs) - 1
 
 
 def _noisy_reviews(count: int = 90) -> list[tuple]:
@@ -87,7 +88,8 @@ def test_fits_of_degenerate_data_reach_the_minimum(spark, reviews):
 def test_objectives_that_share_passes_keep_their_own_rows_and_penalty(spark):
     reviews = review_rows(_noisy_reviews())
     objectives = [Softmax(tuple(LABELS), c=10.0), Softmax(tuple(LABELS), c=0.1, held_out=1)]
-    weights, intercepts = _matrix(_fit(spark, reviews, objectives, group=F.pmod("review_id", F.lit(2))).coefficients(), 6)
+    scorer = _fit(spark, reviews, objectives, group=F.pmod("review_id", F.lit(2)))
+    weights, intercepts = _matrix(scorer.coefficients(), 6)
     corpus = Corpus(reviews)
     assert _logistic_excess(corpus, weights[:, :3], intercepts[:3], c=10.0) < 0.001
     assert _logistic_excess(corpus, weights[:, 3:], intercepts[3:], c=0.1, chosen=corpus.ids % 2 == 0) < 0.001
@@ -112,7 +114,7 @@ def test_sums_of_many_tasks_are_merged_in_a_tree(spark):
     def add(total, batch):
         total += [len(batch), batch["id"].to_numpy().sum()]
 
-    assert sum_arrays(spark.range(0, 100, numPartitions=20), 2, add).tolist() == [100, 4950]
+    assert sum_arrays(spark.range(0, 100, numPartitions=20), 20, 2, add).tolist() == [100, 4950]
 
 
 def test_pairs_vote_and_ties_go_to_the_first_label(spark):

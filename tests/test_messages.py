@@ -87,8 +87,8 @@ def test_gaps_are_found_across_blocks_of_any_width(spark):
 
 
 def test_a_late_record_belongs_to_the_period_of_its_arrival(spark):
-    hours = [0, 5, 1, 9]
-    captured = records(spark, *[record(at, "x", hours=hour) for at, hour in enumerate(hours)], record(9, "x", partition=1))
+    in_order = [record(offset, "x", hours=hour) for offset, hour in enumerate([0, 5, 1, 9])]
+    captured = records(spark, *in_order, record(9, "x", partition=1))
     periods = with_arrival_period(captured, [START + timedelta(hours=5), START + timedelta(hours=8)])
     assert rows(periods, "msg_offset", "period") == [(0, 0), (1, 1), (2, 1), (3, 2), (9, 0)]
 
@@ -96,6 +96,7 @@ def test_a_late_record_belongs_to_the_period_of_its_arrival(spark):
 def test_reconciliation_names_each_kind_of_difference(spark):
     captured = records(spark, record(0, "a"), record(0, "a"), record(1, "b"), record(2, "c"), record(3, None))
     ids = dict(captured.select("msg_offset", record_id("topic")).collect())
-    stored = frame(spark, [(ids[0], "A", "a"), (ids[1], "A", None), (ids[3], "A", "d")], "id string, asin string, review_text string")
+    results = [(ids[0], "A", "a"), (ids[1], "A", None), (ids[3], "A", "d")]
+    stored = frame(spark, results, "id string, asin string, review_text string")
     found = rows(reconcile(captured, stored, "topic"), "msg_offset", "status")
     assert found == [(None, "store_only"), (0, "match"), (1, "differs"), (2, "missing")]

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests import brute_force
 from tests.samples import frame, labelled, review_rows, rows, word_model
 from tonemill.errors import ModelNotFoundError, TonemillError
 from tonemill.learning.inspection import explain
@@ -12,7 +11,7 @@ from tonemill.learning.model import LinearScorer, SentimentModel
 from tonemill.learning.storage import listed_model, load_model, save_model
 from tonemill.operators.python_model import KeywordModel, failed_batches, score_with_python
 from tonemill.plans import evaluation
-from tonemill.sources.tables import Tables
+from tonemill.sources.tables import SCHEMAS, Tables
 
 
 def _texts(spark, *texts):
@@ -66,15 +65,13 @@ def test_a_missing_model_is_an_error(spark, tmp_path, tiny_tables):
 
 
 def test_listed_stop_words_and_phrases_do_not_count(spark, tmp_path):
-    numbers = {kind: ", ".join(f"{kind}_{label.lower()} double" for label in brute_force.LABELS) for kind in ("intercept", "weight")}
-    terms = [("live", term, 1.0, 9.0, 0.0, 0.0) for term in ("the", "two words", "", "bad")]
     tables = {
-        "stop_words": frame(spark, [("the",)], "word string"),
-        "sentiment_models": frame(spark, [("live", 0.0, 1.0, 0.0)], f"model_name string, {numbers['intercept']}"),
-        "model_terms": frame(spark, terms, f"model_name string, term string, idf double, {numbers['weight']}"),
+        "stop_words": [("the",)],
+        "sentiment_models": [("live", 0.0, 1.0, 0.0)],
+        "model_terms": [("live", term, 1.0, 9.0, 0.0, 0.0) for term in ("the", "two words", "", "bad")],
     }
-    for name, table in tables.items():
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    for name, values in tables.items():
+        frame(spark, values, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     model = listed_model(Tables(spark, str(tmp_path)))
     assert _labels(model.classify(_texts(spark, "the two words", "the bad"))) == ["Neutral", "Negative"]
 

@@ -55,9 +55,10 @@ def test_only_numeric_ratings_are_compared(spark, tmp_path):
 
 def test_an_hour_is_written_once_and_then_stays_closed(spark, tmp_path):
     topic, hours = folder_topic(spark, tmp_path), Collection(spark, f"{tmp_path}/hours", HOURLY_SCHEMA)
+    twice = record(1, "good", hours=1.2)
     batches = [
-        ([record(0, "bad"), record(1, "good", hours=1.2)], []),
-        ([record(2, "okay", hours=0.5), record(1, "good", hours=1.2), record(3, None, hours=2.5)], [(START, 2, 0, 1, 1, 0)]),
+        ([record(0, "bad"), twice], []),
+        ([record(2, "okay", hours=0.5), twice, record(3, None, hours=2.5)], [(START, 2, 0, 1, 1, 0)]),
         ([record(4, "bad", hours=0.1), record(5, "good", hours=3.1)], [(_at(1), 1, 0, 0, 0, 1)]),
     ]
     written = []
@@ -78,7 +79,8 @@ def test_closed_hours_lack_only_the_late_records(spark, small_tables):
 
 def test_frequencies_count_a_record_once_despite_copies_and_a_crash(spark, tmp_path):
     topic, frequencies = folder_topic(spark, tmp_path), frequency_table(spark, f"{tmp_path}/frequencies")
-    for batch in ([record(0, "the lamp, the LAMP"), record(1, "?")], [record(0, "the lamp, the LAMP"), record(2, "lamp oil")]):
+    twice = record(0, "the lamp, the LAMP")
+    for batch in ([twice, record(1, "?")], [twice, record(2, "lamp oil")]):
         topic.restore(records(spark, *batch))
         update_frequencies(topic, CrashOnce(frequencies), Analyzer(("the",)), once(tmp_path, restarts=1))
     assert rows(frequencies.read()) == [("", 3), ("lamp", 2), ("oil", 1)]

@@ -28,7 +28,8 @@ def _awkward_reviews() -> list[dict]:
 
     negative = [*some(110), *["ak al"] * 60, *["ak ak al al"] * 3, None, "", "!!", "lonely", "solitary"]
     positive = [*some(90), "unique", "singular"]
-    reviews = [(text, 1.0) for text in negative] + [(text, 5.0) for text in positive] + [("ak", 3.0), (None, 3.0), ("zz", 3.0)]
+    classes = {1.0: negative, 5.0: positive, 3.0: ["ak", None, "zz"]}
+    reviews = [(text, stars) for stars, texts in classes.items() for text in texts]
     draw.shuffle(reviews)
     return review_rows(reviews)
 

@@ -98,7 +98,16 @@ def test_hostile_pages_take_linear_time(piece):
 @pytest.fixture(scope="module")
 def stored(small_tables):
     """``(page, asin, block count, reviews)`` of every stored page."""
-    return [(row, *brute_force.page_content(row["html"])) for row in brute_force.read_table(small_tables, "product_pages")]
+    fetched = brute_force.read_table(small_tables, "product_pages")
+    return [(row, *brute_force.page_content(row["html"])) for row in fetched]
+
+
+@pytest.fixture(scope="module")
+def extracted(stored):
+    """``(page id, review number, asin, name, date, title, text)`` of every review on those pages."""
+    return sorted(
+        (row["page_id"], at, asin, *review) for row, asin, _, reviews in stored for at, review in enumerate(reviews)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -107,10 +116,10 @@ def served_label(spark, small_tables, stored):
     return dict(rows(listed_model(Tables(spark, small_tables)).predict(texts), "review_text", "prediction"))
 
 
-def test_stored_pages_give_their_ids_and_reviews(spark, small_tables, stored):
-    assert rows(pages.extract_product_id(spark, small_tables)) == sorted((row["page_id"], asin) for row, asin, *_ in stored)
-    expected = [(row["page_id"], at, asin, *review) for row, asin, _, reviews in stored for at, review in enumerate(reviews)]
-    assert rows(pages.extract_reviews(spark, small_tables)) == sorted(expected)
+def test_stored_pages_give_their_ids_and_reviews(spark, small_tables, stored, extracted):
+    ids = sorted((row["page_id"], asin) for row, asin, *_ in stored)
+    assert rows(pages.extract_product_id(spark, small_tables)) == ids
+    assert rows(pages.extract_reviews(spark, small_tables)) == extracted
 
 
 def test_daily_health(spark, small_tables, stored):
@@ -138,9 +147,9 @@ def test_page_reviews_are_published_by_product(spark, small_tables, stored):
     )
 
 
-def test_pages_reach_the_export(spark, small_tables, stored, served_label):
+def test_pages_reach_the_export(spark, small_tables, extracted, served_label):
     found = feeds.pages_to_results(spark, small_tables).collect()
-    expected = [(asin, text, served_label[text]) for _, asin, _, reviews in stored for *_, text in reviews if asin and text]
+    expected = [(asin, text, served_label[text]) for _, _, asin, *_, text in extracted if asin and text]
     assert sorted((row.asin, row.review_text, row.prediction) for row in found) == sorted(expected)
     assert len({uuid.UUID(row.id) for row in found}) == len(found)
     assert all(row.processing_time for row in found)
@@ -156,7 +165,9 @@ def test_seen_reviews_are_remembered_across_a_restart(spark, tmp_path):
     fetched = Collection(spark, f"{tmp_path}/pages", "html string")
     reviews = Collection(spark, f"{tmp_path}/reviews", PAGE_REVIEW_SCHEMA)
     nameless, signed = review_block("bad", None), review_block("bad")
-    for arriving in ([page("A", nameless, nameless), page("", signed)], [page("A", signed, nameless), page("B", nameless)]):
+    first = [page("A", nameless, nameless), page("", signed)]
+    second = [page("A", signed, nameless), page("B", nameless)]
+    for arriving in (first, second):
         fetched.write(frame(spark, [(html,) for html in arriving], "html string"))
         score_new_reviews(fetched.stream(), word_model(spark), reviews, once(tmp_path))
     found = rows(reviews.read(), "asin", "customer_name", "prediction")

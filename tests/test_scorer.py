@@ -31,7 +31,8 @@ EXPECTED = [(0, "Negative"), (2, "Neutral"), (2, "Neutral"), (9, "Positive")]
 def test_every_outlet_gets_its_part_of_each_batch(spark, tmp_path, topic, results, capsys, either_size):
     table = result_table(spark, f"{tmp_path}/table")
     rejected = Collection(spark, f"{tmp_path}/quarantine", scorer.QUARANTINE_SCHEMA)
-    outlets = [documents(results, True), documents(scorer.Console()), scorer.keyed_rows(table), scorer.quarantine(rejected)]
+    console = documents(scorer.Console())
+    outlets = [documents(results, traced=True), console, scorer.keyed_rows(table), scorer.quarantine(rejected)]
     run_scorer(topic, word_model(spark), outlets, once(tmp_path))
     assert rows(results.read(), "msg_offset", "prediction") == EXPECTED
     assert rows(table.read(), "prediction") == [("Negative",), ("Neutral",), ("Positive",)]
@@ -43,20 +44,21 @@ def test_every_outlet_gets_its_part_of_each_batch(spark, tmp_path, topic, result
 
 
 def test_one_failure_is_survived_without_doubling_a_batch(spark, tmp_path, topic, results):
-    run_scorer(topic, word_model(spark), [documents(CrashOnce(results), True)], once(tmp_path, restarts=1))
+    run_scorer(topic, word_model(spark), [documents(CrashOnce(results), traced=True)], once(tmp_path, restarts=1))
     assert rows(results.read(), "msg_offset", "prediction") == EXPECTED
 
 
 def test_a_second_failure_ends_the_job(spark, tmp_path, topic, results):
+    crashing_twice = documents(CrashOnce(CrashOnce(results)), traced=True)
     with pytest.raises(StreamingQueryException):
-        run_scorer(topic, word_model(spark), [documents(CrashOnce(CrashOnce(results)), True)], once(tmp_path, restarts=1))
+        run_scorer(topic, word_model(spark), [crashing_twice], once(tmp_path, restarts=1))
     assert rows(results.read(), "msg_offset", "prediction") == EXPECTED[:2]
     assert spark.streams.active == []
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, tmp_path, topic, results):
     for checkpoint in ("one", "one", "two"):
-        run_scorer(topic, word_model(spark), [documents(results, True)], once(tmp_path, checkpoint))
+        run_scorer(topic, word_model(spark), [documents(results, traced=True)], once(tmp_path, checkpoint))
     assert rows(results.read(), "msg_offset", "prediction") == sorted(EXPECTED * 2)
 
 
@@ -64,7 +66,7 @@ def test_only_the_first_start_skips_to_the_end(spark, tmp_path, results):
     topic = folder_topic(spark, tmp_path, from_latest=True)
     for offset in (0, 10, 20):
         topic.restore(records(spark, record(offset, "good")))
-        run_scorer(topic, word_model(spark), [documents(results, True)], once(tmp_path))
+        run_scorer(topic, word_model(spark), [documents(results, traced=True)], once(tmp_path))
     assert rows(results.read(), "msg_offset") == [(10,), (20,)]
 
 
@@ -73,7 +75,7 @@ def test_a_follower_changes_model_between_batches(spark, tmp_path, results):
     save_model(word_model(spark), path)
     topic.restore(records(spark, record(0, "good")))
     running = replace(once(tmp_path), interval="100 milliseconds")
-    query = scorer.start_scorer(topic, scorer.ModelFollower(spark, path), [documents(results, True)], running)
+    query = scorer.start_scorer(topic, scorer.ModelFollower(spark, path), [documents(results, traced=True)], running)
     try:
         query.processAllAvailable()
         save_model(word_model(spark, bad="good", good="bad"), path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.samples import START, frame, rows, word_model
 from tonemill.errors import TonemillError
 from tonemill.jobs.rescoring import backfill, repair_blanks
+from tonemill.sources import stores
 from tonemill.sources.addresses import open_collection, open_result_table
 from tonemill.sources.csv_export import export_csv, read_export
 from tonemill.sources.stores import RESULT_SCHEMA, Collection, ConnectorStore, CounterTable, KeyedTable, result_table
@@ -31,7 +32,8 @@ def test_a_collection_stores_a_repeated_batch_once(spark, tmp_path):
 
 def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
     collection = Collection(spark, str(tmp_path), PAIRS)
-    doomed = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("failed")).cast("string").alias("key"), F.col("id").alias("value"))
+    fails_last = F.when(F.col("value") == 7, F.raise_error("failed")).cast("string")
+    doomed = spark.range(8).toDF("value").withColumn("key", fails_last)
     with pytest.raises(PySparkException):
         collection.write(doomed, "batch")
     assert rows(collection.read()) == []
@@ -51,7 +53,7 @@ def test_a_keyed_table_keeps_the_last_row_of_each_key(spark, tmp_path):
     assert rows(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 
-@pytest.mark.parametrize(("kind", "expected"), [(KeyedTable, [("a", 4), ("b", 2)]), (CounterTable, [("a", 7), ("b", 2)])])
+@pytest.mark.parametrize(("kind", "expected"), [(KeyedTable, 4), (CounterTable, 7)])
 def test_compaction_beside_a_running_writer_changes_no_row(spark, tmp_path, kind, expected):
     table = kind(spark, str(tmp_path), PAIRS, ["key"])
     table.write(_pairs(spark, a=1), "first")
@@ -61,11 +63,20 @@ def test_compaction_beside_a_running_writer_changes_no_row(spark, tmp_path, kind
     assert all(".snapshot" in path for path in other.read().inputFiles())
     other.write(_pairs(spark, a=2, b=2), "second")
     table.write(_pairs(spark, a=4), "third")
-    assert rows(table.read()) == expected
+    assert rows(table.read()) == [("a", expected), ("b", 2)]
+
+
+def test_a_long_running_writer_compacts_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "WRITES_PER_COMPACTION_CHECK", 3)
+    table = CounterTable(spark, str(tmp_path), PAIRS, ["key"])
+    for batch in range(3):
+        table.write(_pairs(spark, a=1), str(batch))
+    assert all(".snapshot" in path for path in table.read().inputFiles())
+    assert rows(table.read()) == [("a", 3)]
 
 
 def test_rescoring_writes_only_what_changes_and_only_once(spark, tmp_path):
-    stored = [("1", "bad", ""), ("2", "bad", None), ("3", "bad", "Positive"), ("4", "", None), ("5", "good", "Positive")]
+    stored = [("1", "bad", ""), ("2", "bad", None), ("3", "bad", "Positive"), ("4", "", None), ("5", "ok", "Positive")]
     table, model = result_table(spark, str(tmp_path)), word_model(spark)
     table.replace(frame(spark, [(key, None, text, label, START) for key, text, label in stored], RESULT_SCHEMA))
     assert rows(repair_blanks(table, model)) == [("1", ""), ("2", None)]
@@ -78,7 +89,8 @@ def test_rescoring_writes_only_what_changes_and_only_once(spark, tmp_path):
 
 def test_csv_export_loses_nothing(spark, tmp_path):
     draw = random.Random(6)
-    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "\x00", "#", "\\N", "null", "é", "👍", "a", "\N{BYTE ORDER MARK}"]
+    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "\x00", "#", "\\N", "null", "é", "👍", "a"]
+    pieces.append("\N{BYTE ORDER MARK}")
 
     def text() -> str | None:
         return None if draw.random() < 0.1 else "".join(draw.choices(pieces, k=draw.randrange(4)))

@@ -45,7 +45,11 @@ def test_kafka_options(spark):
     # The hosts are made up, and nothing connects to them.
     topic = open_topic(spark, "kafka://a.example:9092,b.example:9092")
     servers = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092"}
-    assert topic.writer_options() == servers | {"topic": "product-reviews", "kafka.compression.type": "snappy", "kafka.acks": "all"}
+    assert topic.writer_options() == servers | {
+        "topic": "product-reviews",
+        "kafka.compression.type": "snappy",
+        "kafka.acks": "all",
+    }
     assert topic.reader_options() == servers | {
         "subscribe": "product-reviews",
         "startingOffsets": "latest",

@@ -26,7 +26,8 @@ def _stream_f1(found, data_dir: str) -> float:
     messages = brute_force.valid_messages(data_dir)
     assert sorted((row.partition_no, row.msg_offset) for row in found) == sorted(messages)
     ratings = [(messages[row.partition_no, row.msg_offset].get("overall"), row.prediction) for row in found]
-    return macro_f1((brute_force.label(stars), given) for stars, given in ratings if brute_force.json_kind(stars) == "number")
+    rated = [(stars, given) for stars, given in ratings if brute_force.json_kind(stars) == "number"]
+    return macro_f1((brute_force.label(stars), given) for stars, given in rated)
 
 
 def test_model_trained_from_files(spark, small_tables):
@@ -85,7 +86,8 @@ def test_rebalancing_shifts_predictions_to_the_small_classes(spark, small_tables
     quotas = training_quotas(sizes)
     for method, counts in (("none", quotas), ("smote", dict.fromkeys(LABELS, max(quotas.values())))):
         report = [found[method, label] for label in LABELS]
-        assert [(row.train_count, row.support) for row in report] == [(counts[key], sizes[key] - quotas[key]) for key in LABELS]
+        assert [row.train_count for row in report] == [counts[label] for label in LABELS]
+        assert [row.support for row in report] == [sizes[label] - quotas[label] for label in LABELS]
         assert sum(row.predicted for row in report) == sum(row.support for row in report)
         assert np.mean([row.f1 for row in report]) >= 0.6
     assert found["smote", "Neutral"].predicted > found["none", "Neutral"].predicted
@@ -113,7 +115,8 @@ def test_test_rows_and_dropped_rows_leave_no_trace_in_the_model(spark, tmp_path)
     reviews = labelled(spark, review_rows((f"word{chr(97 + number)}", stars) for number, stars in enumerate(ratings)))
     scored = train_and_save(reviews, str(tmp_path), Analyzer(), Recipe(keep_unrated=False))
     assert scored.count() == 20
-    assert rows(load_model(spark, str(tmp_path)).vocabulary.table, "term") == rows(scored.where("split = 'train'"), "review_text")
+    terms = load_model(spark, str(tmp_path)).vocabulary.table
+    assert rows(terms, "term") == rows(scored.where("split = 'train'"), "review_text")
 
 
 def test_a_new_model_serves_the_topic(spark, small_tables):

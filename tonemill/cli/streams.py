@@ -1,5 +1,6 @@
 """Commands that run a stream, for good or with ``--once`` until they have caught up."""
 
+import pkgutil
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,12 @@ from tonemill.cli.options import (
     required,
     switch,
 )
-from tonemill.errors import TonemillError
+from tonemill.errors import ModelNotFoundError, TonemillError
 from tonemill.jobs.loading import FAULTY_FILE_SCHEMA
+from tonemill.learning.model import Classifier
 from tonemill.learning.storage import load_model
 from tonemill.learning.training import with_sentiment
+from tonemill.operators.python_model import PythonClassifier
 from tonemill.operators.vocabulary import document_frequencies
 from tonemill.sources.addresses import open_collection, open_result_table, open_topic
 from tonemill.sources.review_files import watch_lines
@@ -60,8 +63,20 @@ def _topic(spark: SparkSession, options: Namespace) -> Topic:
     return open_topic(spark, options.topic, subscription)
 
 
+def _served_model(spark: SparkSession, options: Namespace) -> Classifier | scorer.ModelFollower:
+    if bool(options.model) == bool(options.python_model):
+        raise TonemillError("Give either --model or --python-model")
+    if options.model:
+        return scorer.ModelFollower(spark, options.model) if options.follow_model else load_model(spark, options.model)
+    try:
+        return PythonClassifier(pkgutil.resolve_name(options.python_model), options.python_model)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ModelNotFoundError(f"Cannot import {options.python_model}: {error}") from error
+
+
 @command(
-    MODEL,
+    optional("--model", "folder of the model's versions"),
+    optional("--python-model", "instead, module:name of an object with predict(texts) or of a function that loads one"),
     *_SUBSCRIBER,
     optional("--collection", "where to append results: mongodb://host/database.collection, or a folder"),
     optional("--table", "where to upsert results: cassandra://host/keyspace.table, or a folder"),
@@ -71,9 +86,8 @@ def _topic(spark: SparkSession, options: Namespace) -> Topic:
     switch("--follow-model", "take up new versions of the model without a stop"),
 )
 def score(spark: SparkSession, options: Namespace) -> None:
-    """Score the review topic with the saved model."""
-    model = scorer.ModelFollower(spark, options.model) if options.follow_model else load_model(spark, options.model)
-    topic, outlets = _topic(spark, options), []
+    """Score the review topic with a saved model or with one written in Python."""
+    model, topic, outlets = _served_model(spark, options), _topic(spark, options), []
     if options.collection:
         schema = scorer.TRACED_SCHEMA if options.traced else scorer.DOCUMENT_SCHEMA
         outlets.append(scorer.documents(open_collection(spark, options.collection, schema), options.traced))

@@ -1,6 +1,7 @@
 """Cleaning and tokenising of review text, shared by training and scoring."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,9 +48,12 @@ def collapse_whitespace(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
 
 
+CLEANING_STEPS = (lowercase, strip_punctuation, strip_digits, collapse_whitespace)
+
+
 def clean(text: ColumnOrName) -> Column:
     """Lower-case text without punctuation, digits or surplus white space; never null."""
-    return collapse_whitespace(strip_digits(strip_punctuation(lowercase(coerce_text(text)))))
+    return reduce(lambda value, step: step(value), CLEANING_STEPS, coerce_text(text))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import Analyzer
-from tonemill.learning.model import SentimentModel
+from tonemill.learning.model import SentimentModel, classify_with_each
 from tonemill.learning.storage import current_version, load_model, save_model
 from tonemill.learning.training import Recipe, compare_with_svm, train_model, with_sentiment
 from tonemill.operators.metrics import class_report, overall_scores
@@ -45,7 +45,7 @@ def compare_and_save(reviews: DataFrame, model_path: str, analyzer: Analyzer, re
     """
     split = label_and_split(reviews, recipe)
     logistic, svm = compare_with_svm(split, analyzer, recipe)
-    scored = svm.classify(_save_and_reload(logistic, model_path).classify(split.test, "logistic"), "svm")
+    scored = classify_with_each(split.test, {"logistic": _save_and_reload(logistic, model_path), "svm": svm})
     report = class_report(scored.unpivot("sentiment", ["logistic", "svm"], "model", "prediction"), ["model"])
     model = Window.partitionBy("model")
     accuracy = F.sum("correct").over(model) / F.sum("support").over(model)
@@ -70,7 +70,7 @@ def challenge_served_model(
     split = label_and_split(reviews, recipe)
     new = train_model(split.train, split.train_sizes, analyzer, recipe)
     sides = ["live_prediction", "new_prediction"]
-    scored = new.classify(live.classify(split.rows, sides[0]), sides[1])
+    scored = classify_with_each(split.rows, dict(zip(sides, (live, new))))
     predictions = materialize(scored.select("review_id", "sentiment", "split", *sides))
     outcomes = predictions.where(F.col("split") == TEST).unpivot("sentiment", sides, "model", "prediction")
     scores = dict(overall_scores(class_report(outcomes, ["model"]), ["model"]).select("model", "macro_f1").collect())

@@ -22,8 +22,9 @@ def _shares(total: np.ndarray, objectives: Sequence[Objective], width: int) -> I
 class BroadcastSpace:
     """Vectors are arrays by output and term index, with the intercept last."""
 
-    def __init__(self, blocks: DataFrame, vocabulary: BroadcastVocabulary, objectives: Sequence[Objective]):
+    def __init__(self, blocks: DataFrame, vocabulary: BroadcastVocabulary, objectives: Sequence[Objective], tasks: int):
         self._blocks = blocks
+        self._tasks = tasks
         self._vocabulary = vocabulary
         self._objectives = objectives
         self._width = width = vocabulary.size + 1
@@ -34,7 +35,7 @@ class BroadcastSpace:
                     moments[:, block.terms] += block.moments(objective)
 
         self._means, self._scales = [], []
-        totals = sum_arrays(blocks, len(objectives) * 2 * width, add).reshape(-1, 2, width)
+        totals = sum_arrays(blocks, tasks, len(objectives) * 2 * width, add).reshape(-1, 2, width)
         for (sums, squares), objective in zip(totals, objectives):
             means = sums / max(sums[INTERCEPT], 1)
             means[INTERCEPT] = 0
@@ -69,7 +70,7 @@ class BroadcastSpace:
                     sums += block_sums
                     gradient[:, block.terms] += block_gradient
 
-        total = sum_arrays(self._blocks, sum(2 + trial.size for trial in trials), add)
+        total = sum_arrays(self._blocks, self._tasks, sum(2 + trial.size for trial in trials), add)
         shared.destroy()
         evaluations = {}
         for number, trial, ((loss, slack), gradient) in zip(requests, trials, _shares(total, objectives, width)):

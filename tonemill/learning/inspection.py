@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.columns import constant
 from tonemill.functions.labels import LABELS, NEGATIVE, NEUTRAL_RATING, POSITIVE, is_rated
-from tonemill.learning.model import SentimentModel
+from tonemill.learning.model import SentimentModel, classify_with_each
 from tonemill.operators.messages import once_per_record
 from tonemill.operators.term_reports import top_terms
+from tonemill.operators.vocabulary import with_tokens
 
 
 def _labels(model: SentimentModel) -> Column:
@@ -18,7 +19,7 @@ def _labels(model: SentimentModel) -> Column:
 
 def explain(reviews: DataFrame, model: SentimentModel, count: int = 3) -> DataFrame:
     """For each review, the terms that add most to the score of its predicted label."""
-    vectors = model.vocabulary.vectorize(model.classify(reviews))
+    vectors = model.vocabulary.vectorize(model.classify(with_tokens(reviews, model.vocabulary.analyzer)))
     weight = F.col("coefficients")[F.array_position(_labels(model), F.col("prediction")) - 1]
     terms = model.vocabulary.entries(vectors, ["review_id", "prediction"])
     helpful = terms.withColumn("contribution", F.col("weight") * weight).where(F.col("contribution") > 0)
@@ -50,7 +51,7 @@ def contradicted_ratings(reviews: DataFrame, model: SentimentModel, min_confiden
 def label_changes(messages: DataFrame, live: SentimentModel, candidate: SentimentModel) -> DataFrame:
     """Valid messages and their products for each of the nine pairs of old and new label."""
     sides = ["live_prediction", "candidate_prediction"]
-    scored = candidate.classify(live.classify(messages, sides[0]), sides[1])
+    scored = classify_with_each(messages, dict(zip(sides, (live, candidate))))
     counts = (
         once_per_record(scored, "asin", *sides)
         .groupBy(*sides)

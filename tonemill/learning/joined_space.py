@@ -34,9 +34,10 @@ class JoinedSpace:
     most frequent one makes no hot key.
     """
 
-    def __init__(self, blocks: DataFrame, vocabulary: Vocabulary, objectives: Sequence[Objective]):
+    def __init__(self, blocks: DataFrame, vocabulary: Vocabulary, objectives: Sequence[Objective], tasks: int):
         """``blocks`` must be partitioned by a unique ``block_id``."""
         self._blocks = blocks
+        self._tasks = tasks
         self._vocabulary = vocabulary
         ends = np.cumsum([0] + [objective.outputs for objective in objectives]).tolist()
         self._outputs = [list(range(start, end)) for start, end in zip(ends, ends[1:])]
@@ -90,7 +91,7 @@ class JoinedSpace:
 
         count = len(vectors)
         columns = self._side_by_side(vectors).pivot("vector", list(range(count))).sum("value").drop(*_CELL)
-        return sum_arrays(materialize(columns), last * count, add).reshape(last, count)
+        return sum_arrays(columns, self._tasks, last * count, add).reshape(last, count)
 
     def combine(self, factors: np.ndarray, vectors: Sequence[DataFrame]) -> DataFrame:
         factor = constant(factors.tolist(), "array<double>")[F.col("vector")]

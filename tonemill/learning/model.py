@@ -1,7 +1,8 @@
 """Models that turn the column ``review_text`` into scores and labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,17 @@ from tonemill.functions.decisions import best_label, softmax, voted_label
 from tonemill.functions.labels import LABELS, UNSCORED, probability_column
 from tonemill.functions.text import has_text
 from tonemill.operators.projection import with_computed
-from tonemill.operators.vocabulary import BroadcastVocabulary, Vocabulary
+from tonemill.operators.vocabulary import BroadcastVocabulary, Vocabulary, with_tokens
+
+
+class Classifier(Protocol):
+    """What the scorer asks of a model."""
+
+    name: str
+    scores_in_place: bool
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
 
 
 @dataclass(frozen=True)
@@ -88,3 +99,11 @@ class PairwiseSvm:
     def classify(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the label for which most pairs vote."""
         return self.scorer.with_scores(rows).withColumn(name, voted_label(self.labels, F.col("scores"))).drop("scores")
+
+
+def classify_with_each(rows: DataFrame, models: Mapping[str, SentimentModel | PairwiseSvm]) -> DataFrame:
+    """Add one column of labels per model, named by its key, in one pass over the texts."""
+    labelled = rows
+    for name, model in models.items():
+        labelled = model.classify(with_tokens(labelled, model.scorer.vocabulary.analyzer), name)
+    return labelled.select(*rows.columns, *models)

@@ -98,3 +98,11 @@ def replay_messages(parsed_files: DataFrame) -> DataFrame:
     """One unkeyed message per array element, whatever the element is."""
     elements = parsed_files.select("file_id", F.posexplode("elements").alias("element_no", "element"))
     return _messages(elements, F.lit(None), F.col("element"), ["file_id", "element_no"])
+
+
+def check_replay_files(files: DataFrame) -> DataFrame:
+    """Per file: whether it is ``readable``, its ``message_count``, and the ``valid_count`` that the scorer keeps."""
+    parsed = parse_replay_files(files).withColumn("readable", F.col("elements").isNotNull())
+    elements = parsed.select("file_id", "file_name", "readable", F.explode_outer("elements").alias("msg_value"))
+    counts = F.count("msg_value").alias("message_count"), F.count_if(is_valid()).alias("valid_count")
+    return decode(elements).groupBy("file_id", "file_name", "readable").agg(*counts)

@@ -6,7 +6,7 @@ import re
 import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import pandas as pd
 from pyspark import TaskContext, cloudpickle
@@ -83,6 +83,20 @@ def failed_batches(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("error").isNotNull()).groupBy("batch_id", "error").agg(F.count("*").alias("row_count"))
 
 
+@dataclass(frozen=True)
+class PythonClassifier:
+    """A Python model, or the function that loads it, in the form that the streaming scorer takes."""
+
+    model: TextModel | Callable[[], TextModel]
+    name: str = "python"
+    tolerant: bool = True
+
+    scores_in_place: ClassVar[bool] = True
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        return score_with_python(rows, self.model, tolerant=self.tolerant).drop("batch_id", "error")
+
+
 @dataclass(frozen=True)
 class KeywordModel:
     """A baseline: the first label with a keyword anywhere in the cleaned text, else Positive.

@@ -9,7 +9,7 @@ from tonemill.functions.text import Analyzer, has_text
 from tonemill.operators.joins import lookup
 from tonemill.operators.messages import once_per_record
 from tonemill.operators.ordering import top_per_group
-from tonemill.operators.vocabulary import Vocabulary
+from tonemill.operators.vocabulary import Vocabulary, token_column, with_tokens
 from tonemill.session import materialize
 
 ALL_CLASSES = "All"
@@ -58,10 +58,11 @@ def vocabulary_size(labelled: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def drift_by_day(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per UTC day, how many of the terms in valid messages are outside the vocabulary."""
+    analyzer = vocabulary.analyzer
     per_record = once_per_record(
-        vocabulary.vectorize(messages),
+        vocabulary.vectorize(with_tokens(messages, analyzer)),
         utc_date("sent_at").alias("utc_date"),
-        F.size(vocabulary.analyzer.terms("review_text")).alias("terms"),
+        F.size(analyzer.remove_stop_words(token_column(analyzer))).alias("terms"),
         array_sum("counts").cast("bigint").alias("known"),
     )
     unknown = F.sum(F.col("terms") - F.col("known"))

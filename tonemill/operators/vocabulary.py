@@ -5,6 +5,7 @@ limit, texts are vectorised where they lie, by MLlib stages and without a shuffl
 stays a table and texts are joined to it. Both ways give the same numbers.
 """
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
@@ -22,6 +23,7 @@ from tonemill.functions.columns import array_sum, or_empty
 from tonemill.functions.text import Analyzer
 from tonemill.operators.joins import fits_broadcast, salted_lookup
 from tonemill.operators.ordering import number_rows
+from tonemill.operators.projection import with_computed
 from tonemill.session import broadcast_limit, materialize
 
 # Every document holds this pseudo-term, so its frequency is the number of documents.
@@ -32,6 +34,17 @@ _SHORT_TERM_BYTES = 40
 _SHORT_ROW_BYTES = 112
 
 
+def token_column(analyzer: Analyzer) -> str:
+    """The name of the column in which :func:`with_tokens` keeps the tokens under these rules."""
+    return f"_tokens_{zlib.crc32(repr((analyzer.deleted_pattern, analyzer.token_pattern)).encode())}"
+
+
+def with_tokens(rows: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Tokenise ``review_text`` once for all the broadcast vocabularies that are applied to the rows."""
+    name = token_column(analyzer)
+    return rows if name in rows.columns else rows.withColumn(name, analyzer.tokens("review_text"))
+
+
 def document_frequencies(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``term`` and ``df`` over ``review_text``, with a row for :data:`EVERY_DOCUMENT`.
 
@@ -129,7 +142,7 @@ class BroadcastVocabulary(Vocabulary):
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return PipelineModel(
             [
-                counter.setInputCol("_tokens").setOutputCol("_counts"),
+                counter.setInputCol(token_column(self.analyzer)).setOutputCol("_counts"),
                 self._scale(self.terms["idf"].to_numpy(), "_counts", "_scaled"),
                 Normalizer(p=2.0, inputCol="_scaled", outputCol="_unit"),
             ]
@@ -141,7 +154,7 @@ class BroadcastVocabulary(Vocabulary):
         return ElementwiseProduct(scalingVec=factors, inputCol=source, outputCol=target)
 
     def _unit_vectors(self, rows: DataFrame) -> DataFrame:
-        return self._stages.transform(rows.withColumn("_tokens", self.analyzer.tokens("review_text")))
+        return self._stages.transform(with_tokens(rows, self.analyzer))
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         counts = F.unwrap_udt("_counts")
@@ -215,7 +228,7 @@ class JoinedVocabulary(Vocabulary):
         cells = F.sort_array(F.collect_list(F.struct("term_index", "term_count", "value"))).alias("_cells")
         # Summed in term order, so that equal texts get vectors that are equal to the last bit.
         length = F.sqrt(array_sum(F.transform("_cells.value", lambda value: value * value)))
-        vectors = self._per_text(rows, cells).withColumn("_length", F.explode(F.array(length)))
+        vectors = with_computed(self._per_text(rows, cells), "_length", F.coalesce(F.nullifzero(length), F.lit(1.0)))
         return vectors.select(
             *rows.columns,
             or_empty("_cells.term_index").alias("indices"),

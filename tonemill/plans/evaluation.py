@@ -1,18 +1,18 @@
 """Scoring the review table with ready-made models, and judging them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import NEGATIVE, NEUTRAL, PROBABILITY_COLUMNS
 from tonemill.functions.text import coerce_text, has_text
 from tonemill.learning.inspection import contradicted_ratings, explain, influential_terms
-from tonemill.learning.storage import listed_model, listed_model_names
+from tonemill.learning.model import classify_with_each
+from tonemill.learning.storage import listed_model, listed_model_names, load_model, save_model
 from tonemill.learning.training import with_sentiment
 from tonemill.operators import metrics
 from tonemill.operators.python_model import KeywordModel, score_with_python
 from tonemill.plans import sql_parts as sql
+from tonemill.session import new_workspace
 from tonemill.sources.tables import Tables
 
 BASELINE_KEYWORDS = {NEGATIVE: ("awful", "flimsy"), NEUTRAL: ("average",)}
@@ -41,17 +41,30 @@ SELECT review_id, coalesce(prediction, '') AS prediction, p_negative, p_neutral,
 FROM reviews LEFT JOIN {_WITH_TEXT} USING (review_id)"""
 
 
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's label from the served model as saved and reloaded, and whether saving changed it."""
+    tables, path = Tables(spark, data_dir), f"{new_workspace(spark)}/model"
+    listed = listed_model(tables)
+    save_model(listed, path)
+    scored = classify_with_each(tables.spread("reviews"), {"before": listed, "prediction": load_model(spark, path)})
+    return scored.select("review_id", "prediction", (F.col("prediction") != F.col("before")).alias("changed"))
+
+
+RELOADED_PREDICTIONS_SQL = f"SELECT review_id, prediction, false AS changed FROM {sql.scored('reviews')}"
+
+
 def score_python_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's label from a model written in Python, here the keyword baseline."""
     scored = score_with_python(Tables(spark, data_dir).spread("reviews"), KeywordModel(BASELINE_KEYWORDS))
     return scored.select("review_id", "prediction")
 
 
-KEYWORD_LABELS_SQL = f"""
-SELECT review_id,
-       CASE WHEN coalesce(review_text, '') = '' THEN '' WHEN regexp_matches(text, 'awful|flimsy') THEN 'Negative'
-            WHEN contains(text, 'average') THEN 'Neutral' ELSE 'Positive' END AS prediction
-FROM (SELECT *, {sql.stripped("review_text")} AS text FROM reviews)"""
+KEYWORD_LABEL = f"""
+    CASE WHEN coalesce(review_text, '') = '' THEN ''
+         WHEN regexp_matches({sql.stripped("review_text")}, 'awful|flimsy') THEN 'Negative'
+         WHEN contains({sql.stripped("review_text")}, 'average') THEN 'Neutral' ELSE 'Positive' END"""
+
+KEYWORD_LABELS_SQL = f"SELECT review_id, {KEYWORD_LABEL} AS prediction FROM reviews"
 
 
 def score_error_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +113,7 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     columns = {name: f"prediction{number}" for number, name in enumerate(listed_model_names(tables))}
     reviews = with_sentiment(tables.spread("reviews"))
-    scored = reduce(lambda rows, name: listed_model(tables, name).classify(rows, columns[name]), columns, reviews)
+    scored = classify_with_each(reviews, {column: listed_model(tables, name) for name, column in columns.items()})
     by_model = [F.struct(F.lit(name).alias("model_name"), F.col(columns[name]).alias("prediction")) for name in columns]
     outcomes = scored.select("sentiment", F.inline(F.array(*by_model)))
     return metrics.report_averages(metrics.class_report(outcomes, ["model_name"]), ["model_name"])

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from tonemill.functions.json_text import string_fields
 from tonemill.jobs.feeding import feed_pages, feed_replay_files, feed_reviews
 from tonemill.learning.storage import listed_model
-from tonemill.operators.messages import MESSAGE_FIELDS, header, payload_text
+from tonemill.operators.messages import MESSAGE_FIELDS, check_replay_files, header, payload_text
 from tonemill.operators.projection import with_computed
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.rehearsal import Rehearsal
 from tonemill.sources.csv_export import export_csv, read_export
 from tonemill.sources.stores import RESULT_SCHEMA, result_table
+from tonemill.sources.tables import Tables
 from tonemill.sources.topics import FolderTopic
 from tonemill.streaming.scorer import DOCUMENT_SCHEMA, documents, keyed_rows, run_scorer
 
+_ELEMENTS = f"json_extract({sql.json_of_type('file_text', 'ARRAY')}, '$[*]')"
+
 
 def _read_back(topic: FolderTopic, payload: Column) -> DataFrame:
     """The topic's messages as text, with the fields of ``payload`` as columns."""
@@ -23,6 +26,17 @@ def _read_back(topic: FolderTopic, payload: Column) -> DataFrame:
     return messages.select("*", "payload.*").withColumnRenamed("reviewText", "review_text")
 
 
+def validate_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the feeder: how many messages each file would give, and how many of them would be scored."""
+    return check_replay_files(Tables(spark, data_dir).spread("replay_files"))
+
+
+REPLAY_FILE_CHECKS_SQL = f"""
+SELECT file_id, file_name, items IS NOT NULL AS readable, coalesce(len(items), 0) AS message_count,
+       coalesce(len([x FOR x IN items IF (x ->> '$.asin') <> '' AND (x ->> '$.reviewText') <> '']), 0) AS valid_count
+FROM (SELECT *, {_ELEMENTS} AS items FROM replay_files)"""
+
+
 def publish_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's content after each element of each JSON array file was published without a key."""
     rehearsal = Rehearsal(spark, data_dir)
@@ -61,7 +75,7 @@ def replay_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _REPLAYED_REVIEWS = f"""(
     SELECT element ->> '$.asin' AS asin, element ->> '$.reviewText' AS review_text
-    FROM (SELECT unnest(json_extract({sql.json_of_type("file_text", "ARRAY")}, '$[*]')) AS element FROM replay_files)
+    FROM (SELECT unnest({_ELEMENTS}) AS element FROM replay_files)
     WHERE asin <> '' AND review_text <> '')"""
 
 UNTIMED_REPLAY_RESULTS_SQL = f"SELECT asin, review_text AS reviewText, prediction FROM {sql.scored(_REPLAYED_REVIEWS)}"

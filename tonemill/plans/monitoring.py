@@ -9,6 +9,7 @@ from tonemill.operators.vocabulary import document_frequencies, with_idf
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.files import LOADED_REVIEWS_SQL
 from tonemill.plans.rehearsal import Rehearsal, in_two_parts
+from tonemill.session import session_settings
 from tonemill.sources.review_files import unpack_lines, watch_lines
 from tonemill.streaming.ingest import TRAINING_SCHEMA, ingest_reviews
 from tonemill.streaming.learning import frequency_table, update_frequencies
@@ -104,12 +105,14 @@ def stream_new_page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table after the JSON-lines files have arrived in a watched folder, with a restart halfway."""
     rehearsal = Rehearsal(spark, data_dir)
-    table = rehearsal.collection("training", TRAINING_SCHEMA)
+    table, settings = rehearsal.collection("training", TRAINING_SCHEMA), rehearsal.settings("review_lines")
     rejections, inbox = rehearsal.collection("rejections", FAULTY_FILE_SCHEMA), rehearsal.path("inbox")
     archive = rehearsal.tables.read("review_lines").withColumn("arrival", F.hash("file_name"))
     for lines in in_two_parts(archive, "arrival"):
         unpack_lines(lines, inbox)
-        ingest_reviews(watch_lines(spark, inbox), table, rehearsal.settings("review_lines"), rejections)
+        with session_settings(spark, settings.session):
+            arrivals = watch_lines(spark, inbox)
+        ingest_reviews(arrivals, table, settings, rejections)
     return table.read()
 
 

@@ -11,10 +11,13 @@ from tonemill.session import new_workspace
 from tonemill.sources.stores import Collection, KeyedTable, result_table
 from tonemill.sources.tables import Tables
 from tonemill.sources.topics import FolderTopic, Subscription
-from tonemill.streaming.runner import StreamSettings
+from tonemill.streaming.runner import STATE_ON_DISK, StreamSettings
 
 BATCHES = 3
 
+_STATE_IN_MEMORY_BYTES = 256 * 1024 * 1024
+_TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 class Rehearsal:
     """Everything is kept in a fresh folder under ``spark.checkpoint.dir``."""
@@ -29,9 +32,11 @@ class Rehearsal:
         return f"{self._folder}/{name}"
 
     def settings(self, source: str = "review_messages") -> StreamSettings:
-        """Work off what has arrived and stop, with as many state partitions as the source table calls for."""
-        partitions = {"spark.sql.shuffle.partitions": str(self.tables.tasks_for(source))}
-        return StreamSettings(self.path("checkpoint"), interval=None, session=partitions)
+        """Work off what has arrived and stop, with the tasks and state store that the source's size calls for."""
+        size = self.tables.size_in_bytes(source)
+        tasks = dict.fromkeys(_TASK_COUNT_SETTINGS, str(self.tables.tasks_for(size)))
+        state = STATE_ON_DISK if size > _STATE_IN_MEMORY_BYTES else {}
+        return StreamSettings(self.path("checkpoint"), interval=None, session=tasks | state)
 
     def collection(self, name: str, schema: str) -> Collection:
         return Collection(self.spark, self.path(name), schema)

@@ -12,7 +12,9 @@ from tonemill.learning.training import train_model, with_sentiment
 from tonemill.operators.messages import RECORD_KEY, once_per_record
 from tonemill.operators.offsets import with_arrival_period
 from tonemill.operators.oversampling import class_sizes
+from tonemill.operators.python_model import KeywordModel, PythonClassifier
 from tonemill.plans import sql_parts as sql
+from tonemill.plans.evaluation import BASELINE_KEYWORDS, KEYWORD_LABEL
 from tonemill.plans.rehearsal import Rehearsal
 from tonemill.sources.stores import Store
 from tonemill.streaming.learning import RATED_SCHEMA, retrain_continuously
@@ -46,6 +48,17 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 UNTIMED_RESULTS_SQL = f"SELECT asin, review_text AS reviewText, prediction FROM {_SCORED}"
 
 
+def stream_score_python_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic as scored by a model written in Python, here the keyword baseline."""
+    rehearsal = Rehearsal(spark, data_dir)
+    model, results = PythonClassifier(KeywordModel(BASELINE_KEYWORDS)), rehearsal.collection("results", TRACED_SCHEMA)
+    run_scorer(rehearsal.replay_capture(), model, [documents(results, traced=True)], rehearsal.settings())
+    return results.read().select(*RECORD_KEY, "asin", "prediction")
+
+
+KEYWORD_RESULTS_SQL = f"SELECT partition_no, msg_offset, asin, {KEYWORD_LABEL} AS prediction FROM {sql.VALID_MESSAGES}"
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the scorer set aside, with their raw bytes and the reason."""
     rehearsal = Rehearsal(spark, data_dir)

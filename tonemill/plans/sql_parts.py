@@ -26,6 +26,10 @@ def stripped(text: str) -> str:
     return rf"regexp_replace({lowered(text)}, '[[:punct:]\p{{Nd}}]', '', 'g')"
 
 
+def collapsed(text: str) -> str:
+    return rf"trim(regexp_replace({text}, '[\p{{Z}}\x09-\x0D\x1C-\x1F\x85]+', ' ', 'g'))"
+
+
 def tokens(text: str) -> str:
     return rf"regexp_extract_all({stripped(text)}, '[\p{{L}}\p{{N}}]{{2,}}')"
 

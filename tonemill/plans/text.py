@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import is_rated
 from tonemill.functions.text import clean
 from tonemill.learning.training import with_sentiment
+from tonemill.operators.cleaning import cleaning_effects
 from tonemill.operators.ordering import number_rows
 from tonemill.operators.term_reports import complaint_terms, vocabulary_size
 from tonemill.operators.vocabulary import Vocabulary, document_frequencies, with_idf
@@ -28,10 +29,25 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).spread("reviews").select("review_id", clean("review_text").alias("cleaned"))
 
 
-CLEANED_TEXT_SQL = rf"""
-SELECT review_id,
-       trim(regexp_replace({sql.stripped("review_text")}, '[\p{{Z}}\x09-\x0D\x1C-\x1F\x85]+', ' ', 'g')) AS cleaned
-FROM reviews"""
+CLEANED_TEXT_SQL = f"SELECT review_id, {sql.collapsed(sql.stripped('review_text'))} AS cleaned FROM reviews"
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each cleaning step takes out of the corpus, and how many reviews it leaves empty."""
+    return cleaning_effects(Tables(spark, data_dir).spread("reviews"))
+
+
+CLEANING_EFFECTS_SQL = rf"""
+WITH stages AS (
+    SELECT coalesce(review_text, '') AS a, {sql.lowered("review_text")} AS b,
+           regexp_replace(b, '[[:punct:]]', '', 'g') AS c, regexp_replace(c, '\p{{Nd}}', '', 'g') AS d,
+           {sql.collapsed("d")} AS e
+    FROM reviews
+), steps AS (SELECT unnest([1, 2, 3, 4]) AS step_no, unnest([a, b, c, d]) AS x, unnest([b, c, d, e]) AS y FROM stages)
+SELECT step_no, ['lowercase', 'strip_punctuation', 'strip_digits', 'collapse_whitespace'][step_no] AS step,
+       count(*) FILTER (x <> y) AS changed_reviews, count(*) FILTER (x <> '' AND y = '') AS emptied_reviews,
+       sum(length(x) - length(y))::BIGINT AS removed_characters
+FROM steps GROUP BY step_no"""
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tonemill.operators.joins import lookup
 from tonemill.operators.ordering import running_total
 from tonemill.session import materialize
+from tonemill.sources.folders import CommitFolder
+
+_LINES_PER_PART = 10_000
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _file_name() -> Column:
@@ -47,10 +51,11 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``file_name`` and ``line_text`` of the text files that arrive in a folder.
 
-    A file is never divided between batches. It goes by its path, unless it lies in a subfolder
-    ``file_name=<name>`` such as :func:`unpack_lines` makes.
+    A file is never divided between batches, and goes by its path. The exception is what
+    :func:`unpack_lines` delivers: the parts in a subfolder ``file_name=<name>`` count as one file of
+    that name, and stay together as long as ``files_per_batch`` is not set.
     """
-    reader = spark.readStream
+    reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
@@ -58,18 +63,20 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     # Escaped by unpack_lines, then as a partition value, then as a URI.
     for _ in range(3):
         given = F.try_url_decode(given)
-    given = F.when(given == "__HIVE_DEFAULT_PARTITION__", "").otherwise(given)
+    given = F.replace(given, F.lit(_EMPTY_PARTITION_VALUE), F.lit(""))
     return text.select(F.coalesce(given, _file_name()).alias("file_name"), F.col("value").alias("line_text"))
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
-    """Turn a table of ``file_name``, ``line_no`` and ``line_text`` back into one text file per name."""
-    (
+    """Deliver a table of ``file_name``, ``line_no`` and ``line_text`` to a folder as text files, all at once.
+
+    A long file is written in parts, by several tasks.
+    """
+    spark = lines.sparkSession
+    files = (
         lines.withColumn("file_name", F.url_encode("file_name"))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
+        .repartition(spark.sparkContext.defaultParallelism, "file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
-        .write.partitionBy("file_name")
-        .mode("append")
-        .text(folder)
     )
+    CommitFolder(spark, folder).append(files.write.partitionBy("file_name").text)

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonemill.sources.folders import COMMIT_COLUMN, CommitFolder
+from tonemill.sources.folders import COMMIT_COLUMN, CommitFolder, Folder
 
 RESULT_COLUMNS = ("id", "asin", "review_text", "prediction", "processing_time")
 RESULT_SCHEMA = "id string, asin string, review_text string, prediction string, processing_time timestamp"
 
+# Every so many writes, a table is compacted if its changes have reached this share of its snapshot.
+WRITES_PER_COMPACTION_CHECK = 100
+COMPACTION_SHARE = 0.25
+
 _SNAPSHOT = ".snapshot"
 _REMOVED = "removed_from_table"
 
@@ -110,12 +114,25 @@ class _MergedTable(_FolderStore):
     """One row per key, stored as a snapshot and the changes since.
 
     A write costs as much as its own rows, however large the table. Reading merges the changes into
-    the snapshot, and :meth:`compact` does that once for all later readers. Keys are never null.
+    the snapshot, and :meth:`compact` does that once for all later readers. A long-running writer
+    compacts by itself, at a total cost in proportion to what it has written. Keys are never null.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._writes = 0
+
+    def _append(self, rows: DataFrame, tag: str | None) -> None:
+        super()._append(rows, tag)
+        self._writes += 1
+        if self._writes % WRITES_PER_COMPACTION_CHECK == 0:
+            snapshot, changes = (
+                sum(Folder(self.spark, self._log.path_of(commit)).size_in_bytes() for commit in commits)
+                for commits in _since_snapshot(self._log.commits())
+            )
+            if changes >= COMPACTION_SHARE * snapshot:
+                self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold no key twice, the table's whole content."""

@@ -43,11 +43,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def tasks_for(self, name: str) -> int:
-        """How many of the cores a table of this size keeps busy."""
-        return self._tasks(Folder(self.spark, self.path(name)).size_in_bytes())
+    def size_in_bytes(self, name: str) -> int:
+        return Folder(self.spark, self.path(name)).size_in_bytes()
 
-    def _tasks(self, size: int) -> int:
+    def tasks_for(self, size: int) -> int:
+        """How many of the cores a table of this size keeps busy."""
         return max(1, min(self.spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_TASK_BYTES)))
 
     def spread(self, name: str) -> DataFrame:
@@ -56,8 +56,8 @@ class Tables:
         Parquet splits only between row groups. A table too small to have one per core is
         repartitioned; a large one is read as it lies, without a shuffle.
         """
-        table, size = self.read(name), Folder(self.spark, self.path(name)).size_in_bytes()
-        tasks = self._tasks(size)
+        table, size = self.read(name), self.size_in_bytes(name)
+        tasks = self.tasks_for(size)
         if size >= tasks * _ROW_GROUP_BYTES or len(table.inputFiles()) >= tasks:
             return table
         return table.repartition(tasks)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.columns import utc_date
@@ -27,9 +27,11 @@ ALERT_MIN_NEGATIVE = 3
 ALERT_MIN_SHARE = 0.5
 ALERT_WINDOW, ALERT_SLIDE = "24 hours", "6 hours"
 
-HOURLY_SCHEMA = (
-    "hour_start timestamp, received bigint, rejected bigint, negative bigint, neutral bigint, positive bigint"
-)
+_LABEL_COUNTS = "negative bigint, neutral bigint, positive bigint"
+PRODUCT_SCHEMA = f"asin string, {_LABEL_COUNTS}, last_sent_at timestamp"
+HOURLY_SCHEMA = f"hour_start timestamp, received bigint, rejected bigint, {_LABEL_COUNTS}"
+ALERT_SCHEMA = "asin string, window_start timestamp, message_count bigint, negative bigint"
+CONFUSION_SCHEMA = "utc_date date, sentiment string, prediction string, message_count bigint"
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,14 @@ class Monitor:
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
+    schema: str
     keys: Sequence[str]
     needs: Sequence[str] = ()
     withdrawn: Callable[[], Column] | None = None
 
+    def table(self, spark: SparkSession, path: str) -> KeyedTable:
+        return KeyedTable(spark, path, self.schema, self.keys)
+
 
 def _scored(records: DataFrame) -> DataFrame:
     return records.where(F.col("prediction") != UNSCORED)
@@ -82,10 +88,10 @@ def daily_confusion(records: DataFrame) -> DataFrame:
 
 
 MONITORS = {
-    "products": Monitor(product_counts, ["asin"], needs=["asin"]),
-    "hours": Monitor(hourly_counts, ["hour_start"]),
-    "alerts": Monitor(negative_bursts, ["asin", "window_start"], needs=["asin"], withdrawn=_is_diluted),
-    "confusion": Monitor(daily_confusion, ["utc_date", "sentiment", "prediction"], needs=["sentiment"]),
+    "products": Monitor(product_counts, PRODUCT_SCHEMA, ["asin"], needs=["asin"]),
+    "hours": Monitor(hourly_counts, HOURLY_SCHEMA, ["hour_start"]),
+    "alerts": Monitor(negative_bursts, ALERT_SCHEMA, ["asin", "window_start"], needs=["asin"], withdrawn=_is_diluted),
+    "confusion": Monitor(daily_confusion, CONFUSION_SCHEMA, ["utc_date", "sentiment", "prediction"], needs=["sentiment"]),
 }
 
 
@@ -129,7 +135,7 @@ def run_monitor(
     """Keep the monitor's table at ``path`` up to date until the stream ends."""
     with _labelled_stream(topic, model, monitor.needs, settings) as records:
         changes = monitor.aggregate(first_sightings(records))
-        table = KeyedTable(changes.sparkSession, path, changes.schema, monitor.keys)
+        table = monitor.table(changes.sparkSession, path)
         withdrawn = monitor.withdrawn() if monitor.withdrawn else None
         run_stream(changes, lambda batch, tag: table.write(batch, tag, withdrawn), settings, mode="update")
     return table

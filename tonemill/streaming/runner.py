@@ -15,6 +15,14 @@ logger = logging.getLogger(__name__)
 # Takes a micro-batch and a tag that is the same whenever that batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# State in RocksDB may outgrow the executors' memory, and only its changes are checkpointed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -22,13 +30,13 @@ class StreamSettings:
 
     Without an ``interval`` it works off what has arrived and stops. ``restarts`` is the number of
     failures after which it resumes by itself. ``session`` holds Spark settings for this query only,
-    such as the number of state partitions, which its first start fixes for good.
+    such as the state store and its number of partitions, which its first start fixes for good.
     """
 
     checkpoint: str
     interval: str | None = "1 second"
     restarts: int = 1
-    session: Mapping[str, str] = field(default_factory=dict)
+    session: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
 
     def for_stage(self, name: str) -> "StreamSettings":
         """The settings for a further query of the same job."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.functions.hashing import record_id
 from tonemill.functions.labels import UNSCORED
-from tonemill.learning.model import SentimentModel
+from tonemill.learning.model import Classifier, SentimentModel
 from tonemill.learning.storage import current_version, load_model
 from tonemill.operators.messages import RECORD_KEY, decode, is_valid
 from tonemill.sources.stores import Store
@@ -23,7 +23,7 @@ QUARANTINE_SCHEMA = "partition_no bigint, msg_offset bigint, sent_at timestamp,
 CONSOLE_ROWS = 20
 
 
-def label_records(records: DataFrame, model: SentimentModel) -> DataFrame:
+def label_records(records: DataFrame, model: Classifier) -> DataFrame:
     """Decode topic records and add ``model_name`` and ``prediction``, which is empty for invalid ones."""
     labelled = model.classify(decode(records))
     prediction = F.when(is_valid(), F.col("prediction")).otherwise(UNSCORED)
@@ -96,11 +96,11 @@ class ModelFollower:
 
 
 def _plan(
-    topic: Topic, model: SentimentModel | ModelFollower, outlets: Sequence[Outlet], settings: StreamSettings
+    topic: Topic, model: Classifier | ModelFollower, outlets: Sequence[Outlet], settings: StreamSettings
 ) -> tuple[DataFrame, BatchHandler]:
     """A fixed, broadcast model becomes part of the stream's plan. Any other is applied batch by batch."""
     stream = topic.subscribe(settings.checkpoint).drop("headers").withColumn("processing_time", F.current_timestamp())
-    in_plan = isinstance(model, SentimentModel) and model.scores_in_place
+    in_plan = not isinstance(model, ModelFollower) and model.scores_in_place
 
     def deliver(batch: DataFrame, tag: str) -> None:
         if not in_plan:
@@ -117,14 +117,14 @@ def _plan(
 
 
 def run_scorer(
-    topic: Topic, model: SentimentModel | ModelFollower, outlets: Sequence[Outlet], settings: StreamSettings
+    topic: Topic, model: Classifier | ModelFollower, outlets: Sequence[Outlet], settings: StreamSettings
 ) -> None:
     """Score a topic until the stream ends. All rows of a batch share one ``processing_time``."""
     run_stream(*_plan(topic, model, outlets, settings), settings)
 
 
 def start_scorer(
-    topic: Topic, model: SentimentModel | ModelFollower, outlets: Sequence[Outlet], settings: StreamSettings
+    topic: Topic, model: Classifier | ModelFollower, outlets: Sequence[Outlet], settings: StreamSettings
 ) -> StreamingQuery:
     """Like :func:`run_scorer`, but in the background and without restarts."""
     return start_stream(*_plan(topic, model, outlets, settings), settings)
