@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.decisions import best_label, voted_label
+from tonemill.functions.decisions import best_label
 from tonemill.functions.hashing import DEFAULT_SEED
 from tonemill.functions.labels import is_rated, sentiment_of
 from tonemill.functions.text import Analyzer

@@ -91,7 +91,7 @@ MONITORS = {
     "products": Monitor(product_counts, PRODUCT_SCHEMA, ["asin"], needs=["asin"]),
     "hours": Monitor(hourly_counts, HOURLY_SCHEMA, ["hour_start"]),
     "alerts": Monitor(negative_bursts, ALERT_SCHEMA, ["asin", "window_start"], needs=["asin"], withdrawn=_is_diluted),
-    "confusion": Monitor(daily_confusion, CONFUSION_SCHEMA, ["utc_date", "sentiment", "prediction"], needs=["sentiment"]),
+    "confusion": Monitor(daily_confusion, CONFUSION_SCHEMA, ["utc_date", "sentiment", "prediction"], ["sentiment"]),
 }
 
 
