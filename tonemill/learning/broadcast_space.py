@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tonemill.learning.blocks import INTERCEPT, Block, sum_arrays
+from tonemill.learning.conditioning import term_scale
 from tonemill.learning.descent import Evaluation, Request
 from tonemill.learning.objectives import Objective
 from tonemill.operators.vocabulary import BroadcastVocabulary
@@ -19,12 +20,24 @@ def _shares(total: np.ndarray, objectives: Sequence[Objective], width: int) -> I
         yield share[:2], share[2:].reshape(-1, width)
 
 
+def _mixed(vector: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return np.hstack([np.einsum("ij,jk", vector[:, : len(matrix)], matrix), vector[:, len(matrix) :]])
+
+
 class BroadcastSpace:
     """Vectors are arrays by output and term index, with the intercept last."""
 
-    def __init__(self, blocks: DataFrame, vocabulary: BroadcastVocabulary, objectives: Sequence[Objective], tasks: int):
+    def __init__(
+        self,
+        blocks: DataFrame,
+        tasks: int,
+        vocabulary: BroadcastVocabulary,
+        objectives: Sequence[Objective],
+        mixing: np.ndarray,
+    ):
         self._blocks = blocks
         self._tasks = tasks
+        self._mixing = mixing
         self._vocabulary = vocabulary
         self._objectives = objectives
         self._width = width = vocabulary.size + 1
@@ -40,7 +53,7 @@ class BroadcastSpace:
             means = sums / max(sums[INTERCEPT], 1)
             means[INTERCEPT] = 0
             self._means.append(means)
-            self._scales.append((1 + objective.c * objective.curvature * (squares - sums * means)) ** -0.5)
+            self._scales.append(term_scale(objective.c * objective.curvature, sums, squares, means))
 
     def origin(self, number: int) -> np.ndarray:
         return np.zeros((self._objectives[number].outputs, self._width))
@@ -52,7 +65,7 @@ class BroadcastSpace:
         return sum(factor * vector for factor, vector in zip(factors, vectors))
 
     def _coefficients(self, number: int, point: np.ndarray) -> np.ndarray:
-        coefficients = point * self._scales[number]
+        coefficients = _mixed(point, self._mixing) * self._scales[number]
         coefficients[:, INTERCEPT] -= (coefficients * self._means[number]).sum(axis=1)
         return coefficients
 
@@ -77,7 +90,7 @@ class BroadcastSpace:
             penalised = trial[:, :INTERCEPT]
             gradient[:, :INTERCEPT] += penalised
             gradient = (gradient - gradient[:, INTERCEPT:] * self._means[number]) * self._scales[number]
-            evaluations[number] = Evaluation(loss + (penalised**2).sum() / 2, slack, gradient)
+            evaluations[number] = Evaluation(loss + (penalised**2).sum() / 2, slack, _mixed(gradient, self._mixing.T))
         return evaluations
 
     def result(self, solutions: Sequence[np.ndarray]) -> tuple[BroadcastVocabulary, list[float]]:

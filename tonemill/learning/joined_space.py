@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.columns import constant
 from tonemill.learning.blocks import INTERCEPT, Block, sum_arrays
+from tonemill.learning.conditioning import term_scale
 from tonemill.learning.descent import Evaluation, Request
 from tonemill.learning.objectives import Objective
 from tonemill.operators.vocabulary import JoinedVocabulary, Vocabulary
@@ -34,10 +35,13 @@ class JoinedSpace:
     most frequent one makes no hot key.
     """
 
-    def __init__(self, blocks: DataFrame, vocabulary: Vocabulary, objectives: Sequence[Objective], tasks: int):
+    def __init__(
+        self, blocks: DataFrame, tasks: int, vocabulary: Vocabulary, objectives: Sequence[Objective], mixing: np.ndarray
+    ):
         """``blocks`` must be partitioned by a unique ``block_id``."""
         self._blocks = blocks
         self._tasks = tasks
+        self._mixing = mixing
         self._vocabulary = vocabulary
         ends = np.cumsum([0] + [objective.outputs for objective in objectives]).tolist()
         self._outputs = [list(range(start, end)) for start, end in zip(ends, ends[1:])]
@@ -71,7 +75,7 @@ class JoinedSpace:
             F.explode(constant(self._outputs, "array<array<bigint>>")[F.col("number")]).alias("output"),
             "term_index",
             mean.alias("mean"),
-            ((1 + stiffness * (F.col("squares") - F.col("sum") * mean)) ** -0.5).alias("scale"),
+            term_scale(stiffness, F.col("sum"), F.col("squares"), mean).alias("scale"),
         )
 
     def _of(self, number: int, cells: DataFrame) -> DataFrame:
@@ -90,16 +94,27 @@ class JoinedSpace:
             total += (matrix[-last:] @ matrix.T).ravel()
 
         count = len(vectors)
-        columns = self._side_by_side(vectors).pivot("vector", list(range(count))).sum("value").drop(*_CELL)
+        columns = self._side_by_side(vectors).pivot("vector", list(range(count))).sum("value").drop(*_CELL).fillna(0)
         return sum_arrays(columns, self._tasks, last * count, add).reshape(last, count)
 
     def combine(self, factors: np.ndarray, vectors: Sequence[DataFrame]) -> DataFrame:
         factor = constant(factors.tolist(), "array<double>")[F.col("vector")]
         return materialize(self._side_by_side(vectors).agg(F.sum(factor * F.col("value")).alias("value")))
 
+    def _mixed(self, vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+        """Multiply the cells of the first terms, of which there are about a thousand per output, by a matrix."""
+        is_mixed = F.col("term_index").between(0, len(matrix) - 1)
+        cells = vectors.where(is_mixed).toArrow()
+        outputs, rows = np.unique(cells["output"].to_numpy(), return_inverse=True)
+        values = np.zeros((len(outputs), len(matrix)))
+        values[rows, cells["term_index"].to_numpy()] = cells["value"].to_numpy()
+        rows, terms = np.indices(values.shape).reshape(2, values.size)
+        mixed = pa.table([outputs[rows], terms, (values @ matrix).ravel()], [*_CELL, "value"])
+        return vectors.where(~is_mixed).unionByName(vectors.sparkSession.createDataFrame(mixed))
+
     def _coefficients(self, points: Sequence[DataFrame]) -> tuple[DataFrame, list[float]]:
         """The cells with their ``coefficient``, and the penalty of each output."""
-        cells = reduce(DataFrame.unionByName, points).join(self._scaling, _CELL)
+        cells = self._mixed(reduce(DataFrame.unionByName, points), self._mixing).join(self._scaling, _CELL)
         cells = materialize(cells.withColumn("coefficient", F.col("value") * F.col("scale")).drop("value"))
         coefficient = F.col("coefficient")
         sums = cells.where(_is_term()).groupBy("output").agg(F.sum(coefficient * F.col("mean")), F.sum(coefficient**2))
@@ -135,7 +150,7 @@ class JoinedSpace:
         centring = F.col("mean") * constant(of_intercepts, "array<double>")[F.col("output")]
         slope = F.col("slope") + F.when(_is_term(), F.col("coefficient") - centring).otherwise(0.0)
         gradients = materialize(cells.join(slopes, _CELL).select(*_CELL, (slope * F.col("scale")).alias("value")))
-        evaluations = {}
+        gradients, evaluations = self._mixed(gradients, self._mixing.T), {}
         for number, (_, outputs) in zip(requests, goals):
             value = totals[outputs[0], _LOSS] + sum(penalties[output] for output in outputs)
             evaluations[number] = Evaluation(value, totals[outputs[0], _SLACK], self._of(number, gradients))
