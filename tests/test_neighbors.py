@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -91,6 +92,13 @@ def test_a_review_alone_in_its_class_has_no_neighbors(spark):
     assert rows(with_neighbors(vectors.limit(0), exact=True)) == []
 
 
+def test_very_long_reviews_are_searched_whole(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijkl", repeat=4)]
+    reviews = review_rows((" ".join(words[start:]), 1.0) for start in (0, 0, 1, 5, 900, 20_000, 20_730, 20_735))
+    found = with_neighbors(_vectors(spark, reviews), exact=True)
+    assert _lists(neighbor_pairs(found)) == Corpus(reviews).neighbors(["Negative"])
+
+
 def test_exact_neighbors_of_the_corpus(spark, small_tables, corpus):
     assert _lists(balancing.smote_neighbors(spark, small_tables)) == corpus.neighbors(["Negative", "Neutral"])
 
