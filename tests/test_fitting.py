@@ -11,12 +11,14 @@ from tests.samples import frame, labelled, review_rows, rows
 from tonemill.errors import TrainingDataError
 from tonemill.functions.decisions import couple, voted_label
 from tonemill.functions.text import Analyzer
+from tonemill.learning import tail
 from tonemill.learning.blocks import sum_arrays
 from tonemill.learning.calibration import fit_sigmoid
 from tonemill.learning.fitting import fit_linear
 from tonemill.learning.objectives import Hinge, Softmax
 from tonemill.operators.vocabulary import JoinedVocabulary, Vocabulary
 from tonemill.plans import training
+from tonemill.session import BROADCAST_LIMIT_SETTING, session_settings
 
 PAIR = ("Negative", "Positive")
 
@@ -95,11 +97,22 @@ def test_objectives_that_share_passes_keep_their_own_rows_and_penalty(spark):
     assert _logistic_excess(corpus, weights[:, 3:], intercepts[3:], c=0.1, chosen=corpus.ids % 2 == 0) < 0.001
 
 
-def test_coefficients_in_tables_take_the_same_steps_as_broadcast_ones(spark, request):
+def test_a_fit_with_most_coefficients_in_tables_reaches_the_minimum(spark, monkeypatch):
+    monkeypatch.setattr(tail, "SHARD_TERMS", 4)
+    reviews = review_rows([*_noisy_reviews(), ("rare", 1.0)])
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "64"}):
+        scorer = _fit(spark, reviews, [Softmax(tuple(LABELS)), Hinge(PAIR)])
+    assert isinstance(scorer.vocabulary, JoinedVocabulary)
+    weights, intercepts = _matrix(scorer.coefficients(), 4)
+    assert _logistic_excess(Corpus(reviews), weights[:, :3], intercepts[:3]) < 0.001
+    assert _hinge_excess(Corpus(reviews), weights[:, 3], intercepts[3]) < 0.03
+
+
+def test_a_joined_vocabulary_gives_the_same_fit_as_a_broadcast_one(spark):
     reviews, objectives = review_rows(_noisy_reviews()), [Softmax(tuple(LABELS)), Hinge(PAIR)]
     broadcast = _fit(spark, reviews, objectives, max_iterations=3)
-    request.getfixturevalue("beyond_broadcast")
-    joined = _fit(spark, reviews, objectives, max_iterations=3)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "300"}):
+        joined = _fit(spark, reviews, objectives, max_iterations=3)
     assert isinstance(joined.vocabulary, JoinedVocabulary)
     for found, expected in zip(_matrix(joined.coefficients(), 4), _matrix(broadcast.coefficients(), 4)):
         assert np.allclose(found, expected, rtol=0, atol=1e-9)

@@ -8,12 +8,13 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tonemill.errors import TonemillError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.tonemill.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -72,6 +73,11 @@ def new_workspace(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tonemill-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that it costs no tasks."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(frame.sparkSession)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonemill.session import empty_frame
 from tonemill.sources.folders import COMMIT_COLUMN, CommitFolder, Folder
 
 RESULT_COLUMNS = ("id", "asin", "review_text", "prediction", "processing_time")
@@ -151,16 +152,13 @@ class _MergedTable(_FolderStore):
     def changed_keys(self) -> DataFrame:
         """The keys written since the last snapshot."""
         _, changes = _since_snapshot(self._log.commits())
-        return (self._scan(changes) if changes else self._nothing()).select(*self.keys).distinct()
+        return (self._scan(changes) if changes else empty_frame(self.spark, self.schema)).select(*self.keys).distinct()
 
     def _read(self, commits: list[str]) -> DataFrame:
         newest, changes = _since_snapshot(commits)
-        snapshot = self._scan(newest).select(*self.columns) if newest else self._nothing()
+        snapshot = self._scan(newest).select(*self.columns) if newest else empty_frame(self.spark, self.schema)
         return self._merge(snapshot, changes).select(*self.columns) if changes else snapshot
 
-    def _nothing(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
     def _merge(self, snapshot: DataFrame, changes: list[str]) -> DataFrame:
         raise NotImplementedError
 
