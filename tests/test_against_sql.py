@@ -1,9 +1,13 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+import shutil
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tonemill.plans import balancing, evaluation, feeds, files, monitoring, results, serving, text, traffic
+from tonemill.plans.rehearsal import Rehearsal
+from tonemill.sources.topics import CapturedTopic
 
 STATED = {
     text.label_sentiment: text.RATING_LABELS_SQL,
@@ -80,3 +84,13 @@ def test_upserts_equal_their_sql_and_leave_other_rows_their_time(spark, small_ta
     before = {row["id"]: row["processing_time"] for row in run_sql("FROM stored_results", small_tables).to_pylist()}
     for row in found.to_pylist():
         assert (row["processing_time"] == before.get(row["id"])) == (row["origin"] == "kept")
+
+
+def test_a_capture_of_many_files_is_streamed_where_it_lies(spark, small_tables, tmp_path):
+    for name in ("stop_words", "sentiment_models", "model_terms"):
+        shutil.copy(f"{small_tables}/{name}.parquet", tmp_path)
+    capture = spark.read.parquet(f"{small_tables}/review_messages.parquet")
+    capture.repartition(3 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/review_messages.parquet")
+    assert isinstance(Rehearsal(spark, str(tmp_path)).replay_capture(), CapturedTopic)
+    found = monitoring.stream_product_counts(spark, str(tmp_path))
+    assert_matches_sql(found, monitoring.PRODUCT_COUNTS_SQL, small_tables)

@@ -8,12 +8,12 @@ from tonemill.operators.messages import page_review_messages, parse_replay_files
 from tonemill.operators.pages import page_reviews
 from tonemill.session import materialize
 from tonemill.sources.stores import Store
-from tonemill.sources.topics import Topic, publish
+from tonemill.sources.topics import WritableTopic, publish
 
 UNREADABLE_FILE_SCHEMA = "file_id bigint, file_name string, status string"
 
 
-def feed_replay_files(files: DataFrame, topic: Topic, rejections: Store | None = None) -> int:
+def feed_replay_files(files: DataFrame, topic: WritableTopic, rejections: Store | None = None) -> int:
     """Publish every element of the files that are one JSON array, and report the other files."""
     parsed = materialize(parse_replay_files(files))
     unreadable = parsed.where(F.col("elements").isNull())
@@ -21,11 +21,11 @@ def feed_replay_files(files: DataFrame, topic: Topic, rejections: Store | None =
     return publish(replay_messages(parsed), topic)
 
 
-def feed_pages(pages: DataFrame, topic: Topic) -> int:
+def feed_pages(pages: DataFrame, topic: WritableTopic) -> int:
     """Publish every review found on the pages, keyed by product."""
     return publish(page_review_messages(page_reviews(pages)), topic)
 
 
-def feed_reviews(reviews: DataFrame, topic: Topic) -> int:
+def feed_reviews(reviews: DataFrame, topic: WritableTopic) -> int:
     """Publish every row of a review table."""
     return publish(review_messages(reviews), topic)

@@ -34,6 +34,9 @@ class Recipe:
     seed: int = DEFAULT_SEED
 
 
+WITHOUT_REBALANCING = Recipe(rebalance=False)
+
+
 def with_sentiment(reviews: DataFrame, keep_unrated: bool = True) -> DataFrame:
     """Label reviews by their rating. Unrated ones count as Positive unless they are left out."""
     rated = reviews if keep_unrated else reviews.where(is_rated("overall"))
@@ -99,13 +102,12 @@ def cross_validate(
     Features are learned anew for each fold, so nothing of the held-out rows leaks into their model.
     """
     parts = stratified_folds(labelled, folds, seed)
-    plain = Recipe(rebalance=False)
 
     def evaluate(fold: int) -> DataFrame:
         sizes = {label: rest for label, sizes in parts.sizes.items() if (rest := sum(sizes) - sizes[fold])}
         labels = tuple(sorted(sizes))
         objectives = [Softmax(labels, c) for c in strengths]
-        scorer = fit_classifiers(labelled.where(parts.number != fold), sizes, analyzer, objectives, plain)
+        scorer = fit_classifiers(labelled.where(parts.number != fold), sizes, analyzer, objectives, WITHOUT_REBALANCING)
         predictions = {float(c): _nth_logistic(labels, number) for number, c in enumerate(strengths)}
         return _outcomes(scorer, labelled.where(parts.number == fold), "c", predictions).withColumn("fold", F.lit(fold))
 

@@ -71,7 +71,7 @@ def stream_closed_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """The final counts of the hours that have closed, without the records that came over an hour late."""
     rehearsal = Rehearsal(spark, data_dir)
     model, hours = listed_model(rehearsal.tables), rehearsal.collection("hours", HOURLY_SCHEMA)
-    run_closed_hours(rehearsal.replay_capture(), model, hours, rehearsal.settings())
+    run_closed_hours(rehearsal.arrive(*rehearsal.capture_in_periods()), model, hours, rehearsal.settings())
     return hours.read()
 
 

@@ -10,7 +10,7 @@ from tonemill.operators.offsets import with_arrival_period
 from tonemill.session import new_workspace
 from tonemill.sources.stores import Collection, KeyedTable, result_table
 from tonemill.sources.tables import Tables
-from tonemill.sources.topics import FolderTopic, Subscription
+from tonemill.sources.topics import CapturedTopic, FolderTopic, Subscription, Topic
 from tonemill.streaming.runner import STATE_ON_DISK, StreamSettings
 
 BATCHES = 3
@@ -59,7 +59,14 @@ class Rehearsal:
         self.topic.subscription = replace(self.topic.subscription, batch_limit=math.ceil(files / len(parts)))
         return self.topic
 
-    def replay_capture(self) -> FolderTopic:
+    def replay_capture(self) -> Topic:
+        """The whole capture in several batches, in no promised order.
+
+        It is copied only if it has too few files to give every core a share of every batch.
+        """
+        files = len(self.tables.read("review_messages").inputFiles())
+        if files >= BATCHES * self.spark.sparkContext.defaultParallelism:
+            return CapturedTopic(self.spark, self.tables.path("review_messages"), math.ceil(files / BATCHES))
         return self.arrive(*self.capture_in_periods())
 
 

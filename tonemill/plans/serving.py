@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonemill.jobs.modelling import label_and_split
 from tonemill.learning.storage import CANDIDATE, LIVE, listed_model, load_model, save_model
-from tonemill.learning.training import train_model, with_sentiment
+from tonemill.learning.training import WITHOUT_REBALANCING, Recipe, train_model, with_sentiment
 from tonemill.operators.messages import RECORD_KEY, once_per_record
 from tonemill.operators.offsets import with_arrival_period
 from tonemill.operators.oversampling import class_sizes
@@ -163,17 +163,18 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_per_record(results.read(), "asin", "prediction")
 
 
-def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_continuous_retraining(spark: SparkSession, data_dir: str, recipe: Recipe = WITHOUT_REBALANCING) -> DataFrame:
     """The topic as scored by one uninterrupted scorer whose model is retrained on the ratings so far.
 
     ``model_name`` is the version that scored a record. The trainer takes up each period only after
-    it has been scored, so no record is judged by a model that has seen it.
+    it has been scored, so no record is judged by a model that has seen it. By default the classes are
+    not levelled, since the neighbour search would be most of the cost of each retraining.
     """
     rehearsal = Rehearsal(spark, data_dir)
     corpus, analyzer = with_sentiment(rehearsal.tables.spread("reviews")), rehearsal.tables.analyzer()
     path, settings = rehearsal.path("model"), rehearsal.settings()
     results, rated = rehearsal.collection("results", TRACED_SCHEMA), rehearsal.collection("rated", RATED_SCHEMA)
-    save_model(train_model(corpus, class_sizes(corpus), analyzer), path)
+    save_model(train_model(corpus, class_sizes(corpus), analyzer, recipe), path)
 
     first, *later = rehearsal.capture_in_periods()
     rehearsal.topic.restore(first)
@@ -182,7 +183,7 @@ def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFram
     try:
         for period in later:
             scorer.processAllAvailable()
-            retrain_continuously(rehearsal.topic, corpus, rated, path, analyzer, settings.for_stage("trainer"))
+            retrain_continuously(rehearsal.topic, corpus, rated, path, analyzer, settings.for_stage("trainer"), recipe)
             rehearsal.topic.restore(period)
         scorer.processAllAvailable()
     finally:

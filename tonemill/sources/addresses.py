@@ -13,10 +13,10 @@ from tonemill.sources.stores import (
     mongodb_collection,
     result_table,
 )
-from tonemill.sources.topics import TOPIC_NAME, FolderTopic, KafkaTopic, Subscription, Topic
+from tonemill.sources.topics import TOPIC_NAME, FolderTopic, KafkaTopic, Subscription, WritableTopic
 
 
-def open_topic(spark: SparkSession, address: str, subscription: Subscription = Subscription()) -> Topic:
+def open_topic(spark: SparkSession, address: str, subscription: Subscription = Subscription()) -> WritableTopic:
     """``kafka://host:port[,host:port]/topic`` or a folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":

@@ -44,14 +44,16 @@ class Subscription:
 class Topic(Protocol):
     name: str
 
-    def send(self, messages: DataFrame) -> None:
-        """Deliver all messages, in parallel, or raise."""
-
     def subscribe(self, checkpoint: str) -> DataFrame:
         """The records as a stream, for the query that keeps its progress in ``checkpoint``."""
 
 
-def publish(messages: DataFrame, topic: Topic) -> int:
+class WritableTopic(Topic, Protocol):
+    def send(self, messages: DataFrame) -> None:
+        """Deliver all messages, in parallel, or raise."""
+
+
+def publish(messages: DataFrame, topic: WritableTopic) -> int:
     """Send messages and return their number. A delivery that fails all retries ends the job."""
     sent = Observation()
     try:
@@ -161,3 +163,17 @@ class FolderTopic:
             skipped = self._log.latest() if self.subscription.from_latest else None
             folder.write_text(_START_MARK, skipped or "")
         return folder.read_text(_START_MARK)
+
+
+@dataclass(frozen=True)
+class CapturedTopic:
+    """A Parquet table of captured records, streamed where it lies in the order of its files' ages."""
+
+    spark: SparkSession
+    path: str
+    files_per_batch: int
+    name: str = TOPIC_NAME
+
+    def subscribe(self, checkpoint: str) -> DataFrame:
+        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.path)
