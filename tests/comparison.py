@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -59,9 +60,17 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, small_tables):
+    """The results of the selected queries, a few of which run side by side to save time."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "running" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda plan=query: plan(spark, small_tables).toArrow()) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATED)
-def test_query_equals_its_sql(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), STATED[query], small_tables)
+def test_query_equals_its_sql(running, small_tables, query):
+    assert_same_rows(running[query].result(), run_sql(STATED[query], small_tables))
 
 
 @pytest.mark.parametrize(

@@ -66,6 +66,16 @@ def test_compaction_beside_a_running_writer_changes_no_row(spark, tmp_path, kind
     assert rows(table.read()) == [("a", expected), ("b", 2)]
 
 
+def test_commits_of_different_jobs_keep_their_order(spark, tmp_path):
+    stream, other = (KeyedTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
+    stream.write(_pairs(spark, a=1), "first")
+    other.write(_pairs(spark, a=2))
+    other.write(_pairs(spark, a=3, b=3))
+    other.compact()
+    stream.write(_pairs(spark, a=4), "second")
+    assert rows(other.read()) == [("a", 4), ("b", 3)]
+
+
 def test_a_long_running_writer_compacts_by_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "WRITES_PER_COMPACTION_CHECK", 3)
     table = CounterTable(spark, str(tmp_path), PAIRS, ["key"])

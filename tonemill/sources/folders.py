@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and all-or-nothing additions to them."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable
@@ -54,21 +55,29 @@ class Folder:
             finally:
                 stream.close()
 
-        self.add(name, write)
+        self.reveal(self.stage(write), name)
 
-    def add(self, name: str, write: Callable[[str], None]) -> None:
-        """Let ``write`` fill a hidden path and give that its name only once it is complete."""
-        staging = f"_staging-{uuid.uuid4().hex}"
-        write(f"{self.path}/{staging}")
-        if self.exists(name) or not self._files.rename(self._at(staging), self._at(name)):
+    def stage(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new path that Spark's readers ignore, and return its name."""
+        staged = f"_staging-{uuid.uuid4().hex}"
+        write(f"{self.path}/{staged}")
+        return staged
+
+    def reveal(self, staged: str, name: str) -> None:
+        """Give what was staged its final name, which must be unused."""
+        if self.exists(name) or not self._files.rename(self._at(staged), self._at(name)):
             raise TonemillError(f"Could not add {name} to {self.path}")
 
+    def claim(self, name: str) -> bool:
+        """Create an empty file, unless somebody has done so before."""
+        return self._files.createNewFile(self._at(name))
+
 
 class CommitFolder:
     """A folder that only grows, by numbered subfolders named ``commit=<number>_<tag>``.
 
     Readers never see half a commit, and nothing is overwritten or deleted. The layout is an
-    ordinary partitioned table to Spark. There is one writer at a time.
+    ordinary partitioned table to Spark.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -89,23 +98,25 @@ class CommitFolder:
 
     def put(self, commit: str, write: Callable[[str], None]) -> None:
         """Add a commit under a name of the caller's choice."""
-        self.folder.add(f"{COMMIT_COLUMN}={commit}", write)
+        self.folder.reveal(self.folder.stage(write), f"{COMMIT_COLUMN}={commit}")
 
     def append(self, write: Callable[[str], None], tag: str | None = None, suffix: str = "") -> str | None:
         """Add the next commit and return its name, unless one with the same tag exists.
 
         A stream tags each commit with its batch, so a batch that is run again is stored once. The
-        folder is listed before a stream's first batch only.
+        folder is listed before the first commit only. A number is claimed when the data is complete,
+        so the commits of different jobs stand in the order in which they finished.
         """
-        if tag is None or self._tags is None:
+        if self._tags is None:
             parts = [commit.split("_", 1) for commit in self.commits()]
-            self._tags = {known for _, known in parts}
+            self._tags = {known.partition(".")[0] for _, known in parts}
             self._next_number = int(parts[-1][0]) + 1 if parts else 0
         if tag in self._tags:
             return None
-        tag = tag or uuid.uuid4().hex[:12]
-        commit = f"{self._next_number:010d}_{tag}{suffix}"
-        self.put(commit, write)
+        tag, staged = tag or uuid.uuid4().hex[:12], self.folder.stage(write)
+        number = next(free for free in itertools.count(self._next_number) if self.folder.claim(f"_numbers/{free}"))
+        commit = f"{number:010d}_{tag}{suffix}"
+        self.folder.reveal(staged, f"{COMMIT_COLUMN}={commit}")
         self._tags.add(tag)
-        self._next_number += 1
+        self._next_number = number + 1
         return commit
