@@ -11,9 +11,10 @@ from tests.brute_force import LABELS, macro_f1
 from tests.samples import labelled, review_rows, rows, word_model
 from tonemill.functions.text import Analyzer
 from tonemill.jobs.modelling import challenge_served_model, train_and_save
+from tonemill.learning.calibration import PLATT_FOLDS, train_calibrated_svm
 from tonemill.learning.storage import load_model, save_model
-from tonemill.learning.training import Recipe
-from tonemill.operators.splitting import training_quotas
+from tonemill.learning.training import Recipe, cross_validate
+from tonemill.operators.splitting import stratified_split, training_quotas
 from tonemill.plans import serving, training
 
 
@@ -119,6 +120,21 @@ def test_test_rows_and_dropped_rows_leave_no_trace_in_the_model(spark, tmp_path)
     assert rows(terms, "term") == rows(scored.where("split = 'train'"), "review_text")
 
 
+def test_calibration_with_two_classes_and_fewer_rows_than_folds(spark):
+    given = [("bad", 1.0), ("bad lamp", 1.0), (None, 1.0), *[(f"good {word}", 5.0) for word in ("lamp", "oil", "") * 3]]
+    split = stratified_split(labelled(spark, review_rows(given)), folds=PLATT_FOLDS)
+    found = train_calibrated_svm(split, Analyzer()).predict(split.rows).collect()
+    assert len(found) == len(given)
+    assert all(row.p_neutral == 0 and row.p_negative + row.p_positive == pytest.approx(1) for row in found)
+    assert all(row.p_positive > 0.5 for row in found if row.sentiment == "Positive")
+
+
+def test_equally_good_strengths_go_to_the_smaller(spark):
+    reviews = labelled(spark, review_rows([("bad", 1.0), ("good", float("nan"))] * 4))
+    found = cross_validate(reviews, Analyzer(), strengths=(10, 1), folds=2)
+    assert rows(found) == [(c, fold, 4, 1.0, 1.0, c == 1) for c in (1, 10) for fold in (0, 1)]
+
+
 def test_a_new_model_serves_the_topic(spark, small_tables):
     assert _stream_f1(serving.train_and_serve(spark, small_tables).collect(), small_tables) >= 0.6
 

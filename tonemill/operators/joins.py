@@ -48,11 +48,30 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class LookupTable:
+    """A table with unique keys, computed and measured once for any number of joins."""
+
+    def __init__(self, table: DataFrame):
+        self._table = materialize(table)
+        self._is_small = fits_broadcast(self._table)
+
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: ColumnOrName,
+        how: str = "inner",
+        names: Sequence[str] = (),
+    ) -> DataFrame:
+        """Join by broadcast if the table is small enough, else salted. ``names`` renames its columns."""
+        table = self._table.toDF(*names) if names else self._table
+        if self._is_small:
+            return rows.join(F.broadcast(table), list(keys), how)
+        return salted_lookup(rows, table, keys, spread_by, how)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with unique keys: by broadcast if it measures small enough, else salted."""
-    table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_lookup(rows, table, keys, spread_by, how)
+    """Join rows to a table with unique keys, whatever the table's size and however hot a key."""
+    return LookupTable(table).join(rows, keys, spread_by, how)

@@ -9,7 +9,6 @@ from tonemill.operators.vocabulary import document_frequencies, with_idf
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.files import LOADED_REVIEWS_SQL
 from tonemill.plans.rehearsal import Rehearsal, in_two_parts
-from tonemill.session import session_settings
 from tonemill.sources.review_files import unpack_lines, watch_lines
 from tonemill.streaming.ingest import TRAINING_SCHEMA, ingest_reviews
 from tonemill.streaming.learning import frequency_table, update_frequencies
@@ -110,9 +109,7 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = rehearsal.tables.read("review_lines").withColumn("arrival", F.hash("file_name"))
     for lines in in_two_parts(archive, "arrival"):
         unpack_lines(lines, inbox)
-        with session_settings(spark, settings.session):
-            arrivals = watch_lines(spark, inbox)
-        ingest_reviews(arrivals, table, settings, rejections)
+        ingest_reviews(watch_lines(spark, inbox), table, settings, rejections)
     return table.read()
 
 

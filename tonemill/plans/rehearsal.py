@@ -16,7 +16,6 @@ from tonemill.streaming.runner import STATE_ON_DISK, StreamSettings
 BATCHES = 3
 
 _STATE_IN_MEMORY_BYTES = 256 * 1024 * 1024
-_TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 class Rehearsal:
@@ -34,7 +33,7 @@ class Rehearsal:
     def settings(self, source: str = "review_messages") -> StreamSettings:
         """Work off what has arrived and stop, with the tasks and state store that the source's size calls for."""
         size = self.tables.size_in_bytes(source)
-        tasks = dict.fromkeys(_TASK_COUNT_SETTINGS, str(self.tables.tasks_for(size)))
+        tasks = {"spark.sql.shuffle.partitions": str(self.tables.tasks_for(size))}
         state = STATE_ON_DISK if size > _STATE_IN_MEMORY_BYTES else {}
         return StreamSettings(self.path("checkpoint"), interval=None, session=tasks | state)
 

@@ -50,6 +50,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List a folder with one task per core. By default Spark starts one for each subfolder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a job may send to every executor. Larger data is joined instead."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

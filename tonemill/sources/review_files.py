@@ -1,11 +1,14 @@
-"""Review files as rows of text: JSON-lines files line by line, replay files whole."""
+"""Review files as rows of text: JSON-lines files line by line, replay files whole.
+
+Spark passes over files of zero bytes, so those give no row and appear in no report.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import lookup
 from tonemill.operators.ordering import running_total
-from tonemill.session import materialize
+from tonemill.session import listing_settings, materialize, session_settings
 from tonemill.sources.folders import CommitFolder
 
 _LINES_PER_PART = 10_000
@@ -58,7 +61,8 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    with session_settings(spark, listing_settings(spark)):
+        text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     given = F.regexp_substr(_file_name(), F.lit("(?<=/file_name=)[^/]+(?=/[^/]+$)"))
     # Escaped by unpack_lines, then as a partition value, then as a URI.
     for _ in range(3):

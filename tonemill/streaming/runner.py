@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.session import session_settings
+from tonemill.session import listing_settings, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def start_stream(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_tagged).outputMode(mode).trigger(**trigger)
-    with session_settings(stream.sparkSession, settings.session):
+    with session_settings(stream.sparkSession, {**listing_settings(stream.sparkSession), **settings.session}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
