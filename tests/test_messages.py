@@ -75,7 +75,7 @@ def test_gaps_are_found_across_blocks_of_any_width(spark):
     draw = random.Random(5)
     edges = [-(2**41), 0, 2**16, 2**17, 2**40, 2**41, 2**62]
     offsets = {partition: [edge + draw.randrange(-4, 4) for edge in edges for _ in range(6)] for partition in (0, 1)}
-    offsets |= {2: [5, 6, 6, 7], 3: [9]}
+    offsets |= {2: [5, 6, 6, 7], 3: [9], 4: [*range(-130, 192), *range(256, 400), 2**63 - 1]}
     captured = records(spark, *[record(at, None, partition=key) for key, values in offsets.items() for at in values])
     expected = [
         (partition, low + 1, high - 1, high - low - 1)

@@ -49,7 +49,7 @@ def test_a_keyed_table_keeps_the_last_row_of_each_key(spark, tmp_path):
     table.write(frame(spark, [("b", 2), ("b", 2), ("d", 2)], PAIRS))
     table.write(_pairs(spark, c=0, d=None), remove_where=F.col("value") == 0)
     assert rows(table.read()) == [("a", 1), ("b", 2), ("d", None)]
-    assert rows(table.changed_keys()) == [("b",), ("c",), ("d",)]
+    assert [rows(part) for part in table.untouched_and_written()] == [[("a", 1)], [("b", 2), ("d", None)]]
     assert rows(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 

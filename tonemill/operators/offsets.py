@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import lookup
@@ -12,14 +12,32 @@ from tonemill.operators.joins import lookup
 _BLOCK_BITS = (16, 40, None)
 
 
+def _present_runs(records: DataFrame) -> DataFrame:
+    """Runs of present offsets from ``low`` to ``high``, cut at every multiple of 64.
+
+    Each task packs its offsets into words of 64 bits, so the shuffle carries one row per word.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("msg_offset", F.lit(64)).cast("int"))
+    words = records.groupBy("partition_no", F.shiftright("msg_offset", 6).alias("word"))
+    bits, first = F.col("bits"), F.col("word") * 64
+
+    def offsets_without(neighbor_bits: Column) -> Column:
+        edges = bits.bitwiseAND(F.bitwise_not(neighbor_bits))
+        return F.filter(F.sequence(first, first + 63), lambda _, place: F.bit_get(edges, place) == 1)
+
+    lows = F.when(bits == -1, F.array(first)).otherwise(offsets_without(F.shiftleft(bits, 1)))
+    highs = F.when(bits == -1, F.array(first + 63)).otherwise(offsets_without(F.shiftrightunsigned(bits, 1)))
+    runs = F.inline(F.arrays_zip(lows, highs)).alias("low", "high")
+    return words.agg(F.bit_or(bit).alias("bits")).select("partition_no", runs)
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The maximal runs of offsets that are absent between a partition's lowest and highest.
 
     No partition is sorted whole. Gaps are found inside narrow blocks of offsets first; each block
     then stands for itself by its two ends, and the search is repeated between the blocks.
     """
-    spans = records.select("partition_no", F.col("msg_offset").alias("low"), F.col("msg_offset").alias("high"))
-    spans = spans.distinct()
+    spans = _present_runs(records)
     gaps = None
     for bits in _BLOCK_BITS:
         blocked = spans.withColumn("block", F.shiftright("low", bits) if bits else F.lit(0))

@@ -71,8 +71,9 @@ def repair_blank_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after the served model has scored the rows that failed batches left blank."""
     rehearsal = Rehearsal(spark, data_dir)
     table = rehearsal.copy_of_results()
-    repaired = repair_blanks(table, listed_model(rehearsal.tables)).select("id", F.lit(True).alias("repaired"))
-    return table.read().join(repaired, "id", "left").fillna({"repaired": False})
+    repair_blanks(table, listed_model(rehearsal.tables))
+    kept, written = table.untouched_and_written()
+    return kept.withColumn("repaired", F.lit(False)).unionByName(written.withColumn("repaired", F.lit(True)))
 
 
 REPAIRED_RESULTS_SQL = f"""
@@ -85,10 +86,11 @@ def backfill_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new predictions after the candidate model has scored the whole result table again."""
     rehearsal = Rehearsal(spark, data_dir)
     table = rehearsal.copy_of_results()
-    changes = backfill(table, listed_model(rehearsal.tables, CANDIDATE)).withColumn("changed", F.lit(True))
-    rows = table.read().join(changes, "id", "left").fillna({"changed": False})
-    before = F.when(F.col("changed"), F.col("old_prediction")).otherwise(F.col("prediction"))
-    return rows.select("id", before.alias("old_prediction"), "prediction", "changed")
+    changes = backfill(table, listed_model(rehearsal.tables, CANDIDATE))
+    kept, written = table.untouched_and_written()
+    rows = kept.withColumn("old_prediction", F.col("prediction")).unionByName(written.join(changes, "id"))
+    changed = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
+    return rows.select("id", "old_prediction", "prediction", changed.alias("changed"))
 
 
 BACKFILLED_RESULTS_SQL = f"""

@@ -79,9 +79,10 @@ def upsert_keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     model, table = listed_model(rehearsal.tables), rehearsal.copy_of_results()
     before = table.read().select("id", F.lit(True).alias("existed"))
     run_scorer(rehearsal.replay_capture(), model, [keyed_rows(table)], rehearsal.settings())
-    origin = F.when(F.col("existed"), "updated").otherwise("inserted").alias("origin")
-    written = table.changed_keys().join(before, "id", "left").select("id", origin)
-    return table.read().join(written, "id", "left").fillna({"origin": "kept"})
+    kept, written = table.untouched_and_written()
+    origin = F.when(F.col("existed"), "updated").otherwise("inserted")
+    written = written.join(before, "id", "left").withColumn("origin", origin).drop("existed")
+    return kept.withColumn("origin", F.lit("kept")).unionByName(written)
 
 
 UNTIMED_KEYED_RESULTS_SQL = f"""

@@ -1,5 +1,6 @@
 """Result stores: an append-only collection and keyed tables, in folders or behind a connector."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -83,10 +84,6 @@ class _FolderStore:
     def _schema_with(self, extra_columns: str) -> StructType:
         return StructType(self.schema.fields + StructType.fromDDL(extra_columns).fields)
 
-    def _scan(self, commits: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self.schema).option("basePath", self._log.path)
-        return reader.parquet(*map(self._log.path_of, commits))
-
 
 class Collection(_FolderStore):
     """Rows without a key, to which each batch is appended exactly once."""
@@ -111,7 +108,7 @@ def _since_snapshot(commits: list[str]) -> tuple[list[str], list[str]]:
     return newest, commits[commits.index(newest[0]) + 1 :] if newest else commits
 
 
-class _MergedTable(_FolderStore):
+class _MergedTable(_FolderStore, ABC):
     """One row per key, stored as a snapshot and the changes since.
 
     A write costs as much as its own rows, however large the table. Reading merges the changes into
@@ -149,18 +146,19 @@ class _MergedTable(_FolderStore):
         if commits and not commits[-1].endswith(_SNAPSHOT):
             self._log.put(commits[-1] + _SNAPSHOT, self._read(commits).write.parquet)
 
-    def changed_keys(self) -> DataFrame:
-        """The keys written since the last snapshot."""
-        _, changes = _since_snapshot(self._log.commits())
-        return (self._scan(changes) if changes else empty_frame(self.spark, self.schema)).select(*self.keys).distinct()
-
-    def _read(self, commits: list[str]) -> DataFrame:
+    def _snapshot_and_changes(self, commits: list[str], change_schema: StructType) -> tuple[DataFrame, DataFrame]:
         newest, changes = _since_snapshot(commits)
-        snapshot = self._scan(newest).select(*self.columns) if newest else empty_frame(self.spark, self.schema)
-        return self._merge(snapshot, changes).select(*self.columns) if changes else snapshot
+        return self._scan(newest, self.schema), self._scan(changes, change_schema)
 
-    def _merge(self, snapshot: DataFrame, changes: list[str]) -> DataFrame:
-        raise NotImplementedError
+    def _scan(self, commits: Sequence[str], schema: StructType) -> DataFrame:
+        if not commits:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._log.path)
+        return reader.parquet(*map(self._log.path_of, commits)).select(*schema.fieldNames())
+
+    @abstractmethod
+    def _read(self, commits: list[str]) -> DataFrame:
+        """The table's rows after the given commits."""
 
 
 class KeyedTable(_MergedTable):
@@ -171,12 +169,21 @@ class KeyedTable(_MergedTable):
         removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
         self._append(rows.select(*self.columns, removed.alias(_REMOVED)), tag)
 
-    def _merge(self, snapshot: DataFrame, changes: list[str]) -> DataFrame:
-        versions = self._scan(changes, self._schema_with(f"{_REMOVED} boolean, {COMMIT_COLUMN} string"))
+    def untouched_and_written(self) -> tuple[DataFrame, DataFrame]:
+        """The table's rows in two parts: those of its last snapshot that still stand, and those written since."""
+        return self._parts(self._log.commits())
+
+    def _read(self, commits: list[str]) -> DataFrame:
+        untouched, written = self._parts(commits)
+        return untouched.unionByName(written)
+
+    def _parts(self, commits: list[str]) -> tuple[DataFrame, DataFrame]:
+        version_schema = self._schema_with(f"{_REMOVED} boolean, {COMMIT_COLUMN} string")
+        snapshot, versions = self._snapshot_and_changes(commits, version_schema)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT_COLUMN)))
         current = versions.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_REMOVED))
         untouched = snapshot.join(versions.select(*self.keys).distinct(), self.keys, "left_anti")
-        return untouched.unionByName(current.select(*self.columns))
+        return untouched.select(*self.columns), current.select(*self.columns)
 
 
 class CounterTable(_MergedTable):
@@ -185,9 +192,10 @@ class CounterTable(_MergedTable):
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         self._append(rows.select(*self.columns), tag)
 
-    def _merge(self, snapshot: DataFrame, changes: list[str]) -> DataFrame:
+    def _read(self, commits: list[str]) -> DataFrame:
+        snapshot, additions = self._snapshot_and_changes(commits, self.schema)
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        return snapshot.unionByName(self._scan(changes).select(*self.columns)).groupBy(*self.keys).agg(*sums)
+        return snapshot.unionByName(additions).groupBy(*self.keys).agg(*sums).select(*self.columns)
 
 
 def result_table(spark: SparkSession, path: str) -> KeyedTable:
