@@ -92,6 +92,13 @@ def test_a_review_alone_in_its_class_has_no_neighbors(spark):
     assert rows(with_neighbors(vectors.limit(0), exact=True)) == []
 
 
+def test_in_a_flood_of_equally_near_reviews_the_lowest_ids_win(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=3)]
+    reviews = review_rows((f"same old story {word}x", 1.0) for word in words)
+    found = with_neighbors(_vectors(spark, reviews), exact=True, term_tile_rows=300)
+    assert _lists(neighbor_pairs(found)) == Corpus(reviews).neighbors(["Negative"])
+
+
 def test_very_long_reviews_are_searched_whole(spark):
     words = ["".join(letters) for letters in itertools.product("abcdefghijkl", repeat=4)]
     reviews = review_rows((" ".join(words[start:]), 1.0) for start in (0, 0, 1, 5, 900, 20_000, 20_730, 20_735))
