@@ -25,6 +25,10 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same to any process."""
+        return self._files.makeQualified(self._at()).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
