@@ -1,18 +1,47 @@
 """The corpus operators with production settings, each over a whole table of a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.frames import read_table
+from tonemill.llm.language_id import train_language_identifier
 from tonemill.llm.mixing import Recipe, length_priority, plan_mix
+from tonemill.llm.repeated_paragraphs import remove_repeated_paragraphs
 from tonemill.llm.repeated_strings import remove_repeated_strings
+from tonemill.llm.sentence_pieces import PieceTokenizer
 from tonemill.llm.simhash import near_duplicate_groups
 from tonemill.llm.spans import removal_counts
+from tonemill.llm.toxicity import train_toxicity_model
 from tonemill.llm.vector_search import quantize, top_inner_products
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_copies=2, priority=length_priority)
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by compression. A quarter of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    predicted = train_language_identifier(docs.where(~F.col("held_out"))).predict(docs)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    scored = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def sentence_piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids under the default model, and whether they decode to its text."""
+    encoded = PieceTokenizer().encode(read_table(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the documents that chains of near copies reach."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -25,10 +54,17 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", *removal_counts(), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_paragraph_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that repeat earlier ones, and what it lost."""
+    cut = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", *removal_counts(), F.col("kept").alias("text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that ``TRAINING_MIX`` takes from each document, beside its source's size and target."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
-    return plan.select("doc_id", "size", "source_size", "target", (plan["copies"] * plan["size"]).alias("taken"), "copies")
+    taken = F.col("copies") * F.col("size")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     for step in _doubling_steps(width):
         values = np.minimum(values[:-step], values[step:])
     return values
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a one-to-one map after which every bit depends on all others."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
