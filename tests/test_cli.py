@@ -1,5 +1,4 @@
 import json
-from pathlib import Path
 
 import pytest
 
@@ -38,17 +37,17 @@ def test_from_training_files_to_an_export(spark, run, tmp_path, capsys):
     assert run("publish-files --input @replay.json --topic @topic") == 0
     subscriber = "--topic @topic --checkpoint @checkpoint --from-earliest --once"
     assert run(f"score --model @model --collection @collection --table @table {subscriber}") == 0
-    assert run("compact --table @table") == 0
+    assert run("compact --table @table --output @compacted") == 0
     labels = {"bad": "Negative", "okay": "Neutral", "good": "Positive"}
     expected = sorted((review["reviewText"], labels[review["reviewText"].split()[-1]]) for review in REVIEWS)
     assert rows(spark.read.parquet(f"{tmp_path}/collection"), "reviewText", "prediction") == expected
-    assert rows(result_table(spark, f"{tmp_path}/table").read(), "review_text", "prediction") == expected
+    assert rows(result_table(spark, f"{tmp_path}/compacted").read(), "review_text", "prediction") == expected
 
     assert run("repair --table @table --model @model") == run("backfill --table @table --model @model") == 0
     assert run("export --table @table --output @export") == 0
-    repaired, changed, folder = capsys.readouterr().out.splitlines()[-3:]
+    repaired, changed = capsys.readouterr().out.splitlines()[-2:]
     assert (repaired, changed) == ("Repaired 0 rows.", "Changed 0 rows.")
-    assert sum(len(file.read_text().splitlines()) - 1 for file in Path(folder).glob("*.csv")) == len(REVIEWS)
+    assert sum(len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("export/*.csv")) == len(REVIEWS)
 
 
 def test_scoring_with_a_python_model(spark, run, tmp_path):

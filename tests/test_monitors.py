@@ -15,7 +15,8 @@ def _states(spark, folder, name: str, *batches: list[tuple]) -> list[list[tuple]
     topic, model, states = folder_topic(spark, folder), word_model(spark), []
     for batch in batches:
         topic.restore(records(spark, *batch))
-        states.append(rows(run_monitor(MONITORS[name], topic, model, f"{folder}/table", once(folder)).read()))
+        run_monitor(MONITORS[name], topic, model, f"{folder}/table", once(folder))
+        states.append(rows(MONITORS[name].read(spark, f"{folder}/table")))
     return states
 
 

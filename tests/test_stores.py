@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,10 +9,18 @@ from pyspark.sql import functions as F
 from tests.samples import START, frame, rows, word_model
 from tonemill.errors import TonemillError
 from tonemill.jobs.rescoring import backfill, repair_blanks
-from tonemill.sources import stores
 from tonemill.sources.addresses import open_collection, open_result_table
 from tonemill.sources.csv_export import export_csv, read_export
-from tonemill.sources.stores import RESULT_SCHEMA, Collection, ConnectorStore, CounterTable, KeyedTable, result_table
+from tonemill.sources.folders import Folder, NumberedFolders
+from tonemill.sources.stores import (
+    RESULT_SCHEMA,
+    Collection,
+    ConnectorStore,
+    CounterTable,
+    KeyedTable,
+    result_table,
+    write_clock,
+)
 
 PAIRS = "key string, value bigint"
 
@@ -44,51 +53,52 @@ def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
 def test_a_keyed_table_keeps_the_last_row_of_each_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     assert rows(table.read()) == []
-    table.replace(_pairs(spark, a=1, b=1, c=1))
-    before = table.read()
+    table.write(_pairs(spark, a=1, b=1, c=1))
+    before, start = table.read(), write_clock()
     table.write(frame(spark, [("b", 2), ("b", 2), ("d", 2)], PAIRS))
-    table.write(_pairs(spark, c=0, d=None), remove_where=F.col("value") == 0)
-    assert rows(table.read()) == [("a", 1), ("b", 2), ("d", None)]
-    assert [rows(part) for part in table.untouched_and_written()] == [[("a", 1)], [("b", 2), ("d", None)]]
+    table.write(_pairs(spark, d=None))
+    assert rows(table.read()) == [("a", 1), ("b", 2), ("c", 1), ("d", None)]
+    since = [(first > start, last > start) for _, _, first, last in rows(table.read_with_times())]
+    assert since == [(False, False), (False, True), (False, False), (True, True)]
     assert rows(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 
 @pytest.mark.parametrize(("kind", "expected"), [(KeyedTable, 4), (CounterTable, 7)])
-def test_compaction_beside_a_running_writer_changes_no_row(spark, tmp_path, kind, expected):
-    table = kind(spark, str(tmp_path), PAIRS, ["key"])
-    table.write(_pairs(spark, a=1), "first")
-    table.write(_pairs(spark, a=2, b=2), "second")
-    other = kind(spark, str(tmp_path), PAIRS, ["key"])
-    other.compact()
-    assert all(".snapshot" in path for path in other.read().inputFiles())
+def test_writes_of_different_jobs_keep_their_order_and_count_once(spark, tmp_path, kind, expected):
+    stream, other = (kind(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
+    stream.write(_pairs(spark, a=1), "first")
     other.write(_pairs(spark, a=2, b=2), "second")
-    table.write(_pairs(spark, a=4), "third")
-    assert rows(table.read()) == [("a", expected), ("b", 2)]
+    stream.write(_pairs(spark, a=4))
+    stream.write(_pairs(spark, a=2, b=2), "second")
+    assert rows(other.read()) == [("a", expected), ("b", 2)]
 
 
-def test_commits_of_different_jobs_keep_their_order(spark, tmp_path):
-    stream, other = (KeyedTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
-    stream.write(_pairs(spark, a=1), "first")
-    other.write(_pairs(spark, a=2))
-    other.write(_pairs(spark, a=3, b=3))
-    other.compact()
-    stream.write(_pairs(spark, a=4), "second")
-    assert rows(other.read()) == [("a", 4), ("b", 3)]
+def test_a_write_after_thousands_of_batches_lists_and_remembers_nothing(spark, tmp_path, monkeypatch):
+    for batch in range(3000):
+        (tmp_path / f"batch=old-{batch}").mkdir()
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    monkeypatch.setattr(Folder, "_matches", lambda *_: pytest.fail("The folder was listed"))
+    remembered = repr(vars(table))
+    table.write(_pairs(spark, a=1), "old-2999")
+    table.write(_pairs(spark, b=2), "new")
+    assert repr(vars(table)) == remembered
+    assert rows(table.read()) == [("b", 2)]
 
 
-def test_a_long_running_writer_compacts_by_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "WRITES_PER_COMPACTION_CHECK", 3)
-    table = CounterTable(spark, str(tmp_path), PAIRS, ["key"])
-    for batch in range(3):
-        table.write(_pairs(spark, a=1), str(batch))
-    assert all(".snapshot" in path for path in table.read().inputFiles())
-    assert rows(table.read()) == [("a", 3)]
+def test_numbered_folders_are_listed_only_once(spark, tmp_path, monkeypatch):
+    for number in range(1000, 3000):
+        (tmp_path / f"part={number:010d}").mkdir()
+    ours, theirs = (NumberedFolders(spark, str(tmp_path), "part") for _ in range(2))
+    assert ours.latest() == theirs.latest() == 2999
+    monkeypatch.setattr(Folder, "_matches", lambda *_: pytest.fail("The folder was listed"))
+    added = [folders.add(lambda path: Folder(spark, path).create()) for folders in (ours, theirs, ours)]
+    assert added == [3000, 3001, 3002]
 
 
 def test_rescoring_writes_only_what_changes_and_only_once(spark, tmp_path):
     stored = [("1", "bad", ""), ("2", "bad", None), ("3", "bad", "Positive"), ("4", "", None), ("5", "ok", "Positive")]
     table, model = result_table(spark, str(tmp_path)), word_model(spark)
-    table.replace(frame(spark, [(key, None, text, label, START) for key, text, label in stored], RESULT_SCHEMA))
+    table.write(frame(spark, [(key, None, text, label, START) for key, text, label in stored], RESULT_SCHEMA))
     assert rows(repair_blanks(table, model)) == [("1", ""), ("2", None)]
     assert rows(repair_blanks(table, model)) == []
     assert rows(backfill(table, model)) == [("3", "Positive"), ("4", None)]
@@ -111,18 +121,21 @@ def test_csv_export_loses_nothing(spark, tmp_path):
     table = frame(spark, values, RESULT_SCHEMA)
     export_csv(table, str(tmp_path))
     assert rows(read_export(spark, str(tmp_path), RESULT_SCHEMA)) == rows(table)
-    for file in tmp_path.glob("*/*.csv"):
+    for file in tmp_path.glob("*.csv"):
         assert file.read_bytes().startswith(b"id,asin,review_text,prediction,processing_time\n")
 
 
 def test_a_new_export_takes_the_place_of_the_last_and_touches_nothing_else(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
+    foreign = tmp_path / "export-notes.csv"
+    foreign.write_text("key,value\nforeign,0\n")
     with pytest.raises(TonemillError):
         read_export(spark, str(tmp_path), PAIRS)
     export_csv(_pairs(spark, a=1), str(tmp_path))
     export_csv(_pairs(spark, b=2), str(tmp_path))
+    with pytest.raises(PySparkException):
+        export_csv(spark.range(1).select(F.raise_error("failed").cast("string")), str(tmp_path))
     assert rows(read_export(spark, str(tmp_path), PAIRS)) == [("b", 2)]
-    assert (tmp_path / "notes.txt").read_text() == "not ours"
+    assert rows(spark.read.csv(str(tmp_path), header=True)) == [("b", "2"), ("foreign", "0")]
 
 
 def test_any_spark_sink_can_be_a_store(spark, tmp_path):
@@ -137,7 +150,18 @@ def test_addresses_choose_the_connector(spark):
     uri = "mongodb://store.example/shop.reviews"
     assert open_collection(spark, uri, PAIRS) == ConnectorStore(spark, "mongodb", {"connection.uri": uri})
     assert open_result_table(spark, uri).options["idFieldList"] == "id"
-    table = open_result_table(spark, "cassandra://store.example/shop.reviews")
+    table = open_collection(spark, "cassandra://store.example/shop.reviews", PAIRS)
     assert table.options == {"spark.cassandra.connection.host": "store.example", "keyspace": "shop", "table": "reviews"}
     with pytest.raises(TonemillError):
         open_result_table(spark, "cassandra://store.example/shop")
+
+
+def test_a_keyed_table_behind_a_connector_is_created_if_absent():
+    # The host is made up, and the session only records what it is asked.
+    session = MagicMock()
+    open_result_table(session, "cassandra://store.example/shop.reviews")
+    (catalog, _), host = (call.args for call in session.conf.set.call_args_list)
+    assert host == (f"{catalog}.spark.cassandra.connection.host", "store.example")
+    name = f"`{catalog.removeprefix('spark.sql.catalog.')}`.`shop`.`reviews`"
+    statement = f"CREATE TABLE IF NOT EXISTS {name} ({RESULT_SCHEMA}) USING cassandra PARTITIONED BY (id)"
+    session.sql.assert_called_once_with(statement)

@@ -123,10 +123,10 @@ def publish_reviews(spark: SparkSession, options: Namespace) -> None:
     feeding.feed_reviews(spark.read.parquet(options.input), open_topic(spark, options.topic))
 
 
-@command(RESULT_TABLE, required("--output", "folder of the exports"))
+@command(RESULT_TABLE, required("--output", "folder of the export"))
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Export the keyed result table as CSV, and print where the files are."""
-    print(export_csv(open_result_table(spark, options.table).read().select(*RESULT_COLUMNS), options.output))
+    """Export the keyed result table as CSV files, which replace those of the earlier export."""
+    export_csv(open_result_table(spark, options.table).read().select(*RESULT_COLUMNS), options.output)
 
 
 @command(RESULT_TABLE, MODEL)
@@ -143,10 +143,10 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     print(f"Changed {changes.count()} rows.")
 
 
-@command(required("--table", "folder of the keyed result table"))
+@command(RESULT_TABLE, required("--output", "folder of the new table"))
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold the changes of a result table into a snapshot, which is faster to read."""
-    result_table(spark, options.table).compact()
+    """Copy the current rows of a result table to a new one, which is faster to read."""
+    result_table(spark, options.output).write(open_result_table(spark, options.table).read())
 
 
 @command(required("--name", "a query in tonemill.plans, such as evaluation.class_report"), _TABLES, _OUTPUT)

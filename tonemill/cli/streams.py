@@ -132,12 +132,12 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     ingest_reviews(watch_lines(spark, options.input), table, _settings(options), rejections)
 
 
-@command(_OUTPUT, optional("--corpus", f"{_CORPUS_HELP}, to start an empty table from"), STOP_WORDS, *_SUBSCRIBER)
+@command(_OUTPUT, optional("--corpus", f"{_CORPUS_HELP}, to be counted once"), STOP_WORDS, *_SUBSCRIBER)
 def update_idf(spark: SparkSession, options: Namespace) -> None:
     """Keep document frequencies current as messages arrive."""
     analyzer, frequencies = analyzer_of(spark, options), frequency_table(spark, options.output)
-    if options.corpus and frequencies.is_new():
-        frequencies.replace(document_frequencies(spark.read.parquet(options.corpus), analyzer))
+    if options.corpus and not frequencies.has("corpus"):
+        frequencies.write(document_frequencies(spark.read.parquet(options.corpus), analyzer), "corpus")
     update_frequencies(_topic(spark, options), frequencies, analyzer, _settings(options))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import Analyzer
 from tonemill.learning.model import SentimentModel, classify_with_each
-from tonemill.learning.storage import current_version, load_model, save_model
+from tonemill.learning.storage import load_model, model_versions, save_model
 from tonemill.learning.training import Recipe, compare_with_svm, train_model, with_sentiment
 from tonemill.operators.metrics import class_report, overall_scores
 from tonemill.operators.splitting import TEST, Split, stratified_split
@@ -77,6 +77,6 @@ def challenge_served_model(
     live_score, new_score = (scores[side] for side in sides)
     promoted = new_score > live_score
     logger.info("Macro F1 is %.4f for the served model and %.4f for the new one", live_score, new_score)
-    if promoted or current_version(reviews.sparkSession, model_path) is None:
+    if promoted or model_versions(reviews.sparkSession, model_path).latest() is None:
         save_model(new if promoted else live, model_path)
     return Contest(predictions, promoted)

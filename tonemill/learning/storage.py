@@ -15,7 +15,7 @@ from tonemill.functions.labels import LABELS
 from tonemill.functions.text import Analyzer
 from tonemill.learning.model import LinearScorer, SentimentModel
 from tonemill.operators.vocabulary import Vocabulary
-from tonemill.sources.folders import CommitFolder, Folder
+from tonemill.sources.folders import Folder, NumberedFolders
 from tonemill.sources.tables import Tables
 
 LIVE, CANDIDATE = "live", "candidate"
@@ -25,38 +25,48 @@ _TERMS = "terms"
 _TERM_SCHEMA = "term string, idf double, coefficients array<double>"
 
 
-def save_model(model: SentimentModel, path: str) -> str:
-    """Make the model the current one at ``path`` and return the name of its version."""
+def model_versions(spark: SparkSession, path: str) -> NumberedFolders:
+    return NumberedFolders(spark, path, "version")
+
+
+def save_model(model: SentimentModel, path: str, rated_messages: int = 0) -> int:
+    """Make the model the current one at ``path`` and return its version.
+
+    ``rated_messages`` records how many of the ratings gathered from the topic it has learned from.
+    """
     spark = model.vocabulary.spark
     manifest = {
         "analyzer": asdict(model.vocabulary.analyzer),
         "labels": list(model.labels),
         "intercepts": list(model.scorer.intercepts),
+        "rated_messages": rated_messages,
     }
 
     def write(folder: str) -> None:
         model.vocabulary.table.select("term", "idf", "coefficients").write.parquet(f"{folder}/{_TERMS}")
         Folder(spark, folder).write_text(_MANIFEST, json.dumps(manifest, indent=2))
 
-    return CommitFolder(spark, path).append(write)
+    return model_versions(spark, path).add(write)
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    return CommitFolder(spark, path).latest()
+def rated_messages_learned(spark: SparkSession, path: str) -> int:
+    """The ``rated_messages`` of the current model, or 0 if there is none."""
+    versions = model_versions(spark, path)
+    if (version := versions.latest()) is None:
+        return 0
+    return json.loads(Folder(spark, versions.path_of(version)).read_text(_MANIFEST))["rated_messages"]
 
 
-def load_model(spark: SparkSession, path: str, version: str | None = None) -> SentimentModel:
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> SentimentModel:
     """The current model at ``path``, or an earlier version. It is named ``v0``, ``v1`` and so on."""
-    versions = CommitFolder(spark, path)
-    version = version or versions.latest()
-    if version not in versions.commits():
+    versions = model_versions(spark, path)
+    version = versions.latest() if version is None else version
+    if version is None or not (folder := Folder(spark, versions.path_of(version))).exists(_MANIFEST):
         raise ModelNotFoundError(f"There is no such model in {path}")
-    folder = Folder(spark, versions.path_of(version))
     manifest = json.loads(folder.read_text(_MANIFEST))
     analyzer = Analyzer(**manifest["analyzer"] | {"stop_words": tuple(manifest["analyzer"]["stop_words"])})
     vocabulary = Vocabulary.of(spark.read.schema(_TERM_SCHEMA).parquet(f"{folder.path}/{_TERMS}"), analyzer)
-    name = f"v{int(version.partition('_')[0])}"
-    return SentimentModel(LinearScorer(vocabulary, manifest["intercepts"]), tuple(manifest["labels"]), name)
+    return SentimentModel(LinearScorer(vocabulary, manifest["intercepts"]), tuple(manifest["labels"]), f"v{version}")
 
 
 def listed_terms(tables: Tables, name: str) -> DataFrame:

@@ -21,7 +21,8 @@ _SCORED = sql.scored(sql.DISTINCT_MESSAGES)
 def _monitored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     model, topic = listed_model(rehearsal.tables), rehearsal.replay_capture()
-    return run_monitor(MONITORS[name], topic, model, rehearsal.path(name), rehearsal.settings()).read()
+    run_monitor(MONITORS[name], topic, model, rehearsal.path(name), rehearsal.settings())
+    return MONITORS[name].read(spark, rehearsal.path(name))
 
 
 def stream_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def stream_update_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequencies and IDF of the corpus after the topic's messages were added to it."""
     rehearsal = Rehearsal(spark, data_dir)
     analyzer, frequencies = rehearsal.tables.analyzer(), frequency_table(spark, rehearsal.path("frequencies"))
-    frequencies.replace(document_frequencies(rehearsal.tables.spread("reviews"), analyzer))
+    frequencies.write(document_frequencies(rehearsal.tables.spread("reviews"), analyzer))
     update_frequencies(rehearsal.replay_capture(), frequencies, analyzer, rehearsal.settings())
     return with_idf(frequencies.read())
 

@@ -10,7 +10,7 @@ from tonemill.operators.offsets import with_arrival_period
 from tonemill.session import new_workspace
 from tonemill.sources.stores import Collection, KeyedTable, result_table
 from tonemill.sources.tables import Tables
-from tonemill.sources.topics import CapturedTopic, FolderTopic, Subscription, Topic
+from tonemill.sources.topics import CapturedTopic, FolderTopic, Subscription, Topic, batch_bytes
 from tonemill.streaming.runner import STATE_ON_DISK, StreamSettings
 
 BATCHES = 3
@@ -42,7 +42,7 @@ class Rehearsal:
 
     def copy_of_results(self) -> KeyedTable:
         table = result_table(self.spark, self.path("results"))
-        table.replace(self.tables.spread("stored_results"))
+        table.write(self.tables.spread("stored_results"))
         return table
 
     def capture_in_periods(self, count: int = BATCHES) -> list[DataFrame]:
@@ -52,10 +52,14 @@ class Rehearsal:
         records = with_arrival_period(self.tables.spread("review_messages"), moments or [])
         return [records.where(F.col("period") == number).drop("period") for number in range(count)]
 
+    def _files_per_batch(self, files: int, batches: int, source: str = "review_messages") -> int:
+        """Enough for that many batches, or fewer if a batch would otherwise exceed its bytes."""
+        return math.ceil(files / max(batches, self.tables.size_in_bytes(source) / batch_bytes(self.spark)))
+
     def arrive(self, *parts: DataFrame) -> FolderTopic:
-        """Put captured records into the topic, which a subscriber then reads in as many batches as parts."""
+        """Put captured records into the topic, which a subscriber then reads in at least one batch per part."""
         files = sum(self.topic.restore(part) for part in parts)
-        self.topic.subscription = replace(self.topic.subscription, batch_limit=math.ceil(files / len(parts)))
+        self.topic.subscription = replace(self.topic.subscription, batch_limit=self._files_per_batch(files, len(parts)))
         return self.topic
 
     def replay_capture(self) -> Topic:
@@ -65,7 +69,7 @@ class Rehearsal:
         """
         files = len(self.tables.read("review_messages").inputFiles())
         if files >= BATCHES * self.spark.sparkContext.defaultParallelism:
-            return CapturedTopic(self.spark, self.tables.path("review_messages"), math.ceil(files / BATCHES))
+            return CapturedTopic(self.spark, self.tables.path("review_messages"), self._files_per_batch(files, BATCHES))
         return self.arrive(*self.capture_in_periods())
 
 

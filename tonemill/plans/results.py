@@ -10,7 +10,7 @@ from tonemill.operators.results import reconcile
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.rehearsal import Rehearsal
 from tonemill.sources.csv_export import export_csv, read_export
-from tonemill.sources.stores import RESULT_COLUMNS, RESULT_SCHEMA
+from tonemill.sources.stores import RESULT_COLUMNS, RESULT_SCHEMA, write_clock
 from tonemill.sources.tables import Tables
 from tonemill.sources.topics import TOPIC_NAME
 
@@ -70,10 +70,9 @@ STORED_RESULTS_SQL = "SELECT id, asin, review_text, prediction, processing_time
 def repair_blank_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after the served model has scored the rows that failed batches left blank."""
     rehearsal = Rehearsal(spark, data_dir)
-    table = rehearsal.copy_of_results()
+    table, start = rehearsal.copy_of_results(), write_clock()
     repair_blanks(table, listed_model(rehearsal.tables))
-    kept, written = table.untouched_and_written()
-    return kept.withColumn("repaired", F.lit(False)).unionByName(written.withColumn("repaired", F.lit(True)))
+    return table.read_with_times().select(*RESULT_COLUMNS, (F.col("last_write") > start).alias("repaired"))
 
 
 REPAIRED_RESULTS_SQL = f"""
@@ -87,10 +86,9 @@ def backfill_results(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     table = rehearsal.copy_of_results()
     changes = backfill(table, listed_model(rehearsal.tables, CANDIDATE))
-    kept, written = table.untouched_and_written()
-    rows = kept.withColumn("old_prediction", F.col("prediction")).unionByName(written.join(changes, "id"))
-    changed = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
-    return rows.select("id", "old_prediction", "prediction", changed.alias("changed"))
+    rows = table.read().join(changes.withColumn("changed", F.lit(True)), "id", "left").fillna({"changed": False})
+    before = F.when(F.col("changed"), F.col("old_prediction")).otherwise(F.col("prediction"))
+    return rows.select("id", before.alias("old_prediction"), "prediction", "changed")
 
 
 BACKFILLED_RESULTS_SQL = f"""

@@ -16,7 +16,7 @@ from tonemill.operators.python_model import KeywordModel, PythonClassifier
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.evaluation import BASELINE_KEYWORDS, KEYWORD_LABEL
 from tonemill.plans.rehearsal import Rehearsal
-from tonemill.sources.stores import Store
+from tonemill.sources.stores import RESULT_COLUMNS, Store, write_clock
 from tonemill.streaming.learning import RATED_SCHEMA, retrain_continuously
 from tonemill.streaming.scorer import (
     DOCUMENT_SCHEMA,
@@ -76,13 +76,10 @@ FROM {sql.DECODED_MESSAGES} WHERE status <> 'valid'"""
 def upsert_keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the result table after the topic was scored into it, with what became of each id."""
     rehearsal = Rehearsal(spark, data_dir)
-    model, table = listed_model(rehearsal.tables), rehearsal.copy_of_results()
-    before = table.read().select("id", F.lit(True).alias("existed"))
+    model, table, start = listed_model(rehearsal.tables), rehearsal.copy_of_results(), write_clock()
     run_scorer(rehearsal.replay_capture(), model, [keyed_rows(table)], rehearsal.settings())
-    kept, written = table.untouched_and_written()
-    origin = F.when(F.col("existed"), "updated").otherwise("inserted")
-    written = written.join(before, "id", "left").withColumn("origin", origin).drop("existed")
-    return kept.withColumn("origin", F.lit("kept")).unionByName(written)
+    origin = F.when(F.col("first_write") > start, "inserted").when(F.col("last_write") > start, "updated")
+    return table.read_with_times().select(*RESULT_COLUMNS, origin.otherwise("kept").alias("origin"))
 
 
 UNTIMED_KEYED_RESULTS_SQL = f"""

@@ -10,6 +10,7 @@ from tonemill.sources.stores import (
     ConnectorStore,
     ReadableStore,
     cassandra_table,
+    create_cassandra_table,
     mongodb_collection,
     result_table,
 )
@@ -42,8 +43,10 @@ def open_collection(spark: SparkSession, address: str, schema: str) -> ReadableS
 
 
 def open_result_table(spark: SparkSession, address: str) -> ReadableStore:
-    """The keyed result table, at the same kinds of address."""
+    """The keyed result table, at the same kinds of address. It is created if absent."""
     store = _connector(spark, address)
     if store and store.format == "mongodb":
         return mongodb_collection(spark, address, key="id")
+    if store:
+        create_cassandra_table(spark, urlsplit(address).netloc, store.options["keyspace"], store.options["table"])
     return store or result_table(spark, address)

@@ -1,8 +1,7 @@
 """Lossless CSV exports.
 
 The files are RFC 4180 CSV in UTF-8 with a header. Null is an empty field and the empty string is
-``""``. Each export goes to a new subfolder and takes the earlier one's place only when complete,
-so a failed export leaves the last good one in use.
+``""``. They lie directly in the export folder, so any CSV reader finds the current export and nothing else.
 """
 
 import uuid
@@ -11,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonemill.errors import TonemillError
-from tonemill.sources.folders import CommitFolder
+from tonemill.sources.folders import Folder
 
 # Files with line breaks inside fields cannot be split on reading, so none may grow large.
 ROWS_PER_FILE = 500_000
+REPLACED_FOLDER = "_replaced"
 
+_OWN_FILES = f"export-{'[0-9a-f]' * 32}-*.csv"
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -28,20 +29,29 @@ _DIALECT = {
 }
 
 
-def export_csv(table: DataFrame, folder: str) -> str:
-    """Make ``table`` the folder's current export, and return the path of its files."""
-    exports = CommitFolder(table.sparkSession, folder)
-    return exports.path_of(exports.append(table.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv))
+def export_csv(table: DataFrame, folder: str) -> None:
+    """Make ``table`` the folder's export.
+
+    Only when the new files are complete do those of the earlier export move to ``REPLACED_FOLDER``,
+    where readers don't look. Nothing is deleted, and files that no export wrote are left alone.
+    """
+    exports, export_id = Folder(table.sparkSession, folder), uuid.uuid4().hex
+    staged = exports.stage(table.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv)
+    parts = Folder(table.sparkSession, f"{exports.path}/{staged}").names("*.csv")
+    for name in exports.names(_OWN_FILES):
+        exports.move(name, f"{staged}/{name}.replaced")
+    for number, part in enumerate(parts):
+        exports.move(f"{staged}/{part}", f"export-{export_id}-{number:05d}.csv")
+    Folder(table.sparkSession, f"{exports.path}/{REPLACED_FOLDER}").create()
+    exports.move(staged, f"{REPLACED_FOLDER}/by-{export_id}")
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the folder's current export."""
-    exports = CommitFolder(spark, folder)
-    current = exports.latest()
-    if current is None:
+    """The rows of the folder's export."""
+    if Folder(spark, folder).last_name(_OWN_FILES) is None:
         raise TonemillError(f"There is no export in {folder}")
     # Spark reads any field that equals nullValue as null, quoted or not. With a value that occurs
     # nowhere, only unquoted empty fields are null. The default second escape would swallow U+0000.
     lossless = {"multiLine": "true", "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
     reader = spark.read.schema(schema).options(**_DIALECT, **lossless)
-    return reader.csv(exports.path_of(current))
+    return reader.csv(folder, pathGlobFilter=_OWN_FILES)

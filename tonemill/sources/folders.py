@@ -1,17 +1,13 @@
 """Folders on any file system that Spark can reach, and all-or-nothing additions to them."""
 
-import itertools
-import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
 from tonemill.errors import TonemillError
 
-COMMIT_COLUMN = "commit"
-
-_COMMIT_FOLDER = re.compile(rf"{COMMIT_COLUMN}=(\d+_.+)")
+_NUMBER_DIGITS = 10
 
 
 class Folder:
@@ -35,9 +31,34 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._at())
 
-    def names(self) -> list[str]:
-        listing = self._files.listStatus(self._at()) if self.exists() else []
-        return sorted(status.getPath().getName() for status in listing)
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._at(pattern)) or []
+
+    def names(self, pattern: str = "*") -> list[str]:
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The address and size of each file at any depth, except in folders that Spark takes for hidden."""
+        pending = list(self._matches(""))
+        while pending:
+            status = pending.pop()
+            if status.isFile():
+                yield status.getPath().toUri().toString(), status.getLen()
+                continue
+            for child in self._files.listStatus(status.getPath()):
+                if child.isFile() or not child.getPath().getName().startswith(("_", ".")):
+                    pending.append(child)
+
+    def date_in_name_order(self, pattern: str) -> None:
+        """Make the files' ages follow their names. A file stream then reads them in that order."""
+        matches = self._matches(pattern)
+        newest = max((status.getModificationTime() for status in matches), default=0)
+        for place, status in enumerate(matches, 1 - len(matches)):
+            self._files.setTimes(status.getPath(), newest + place, -1)
 
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._at()).getLength()
@@ -59,7 +80,7 @@ class Folder:
             finally:
                 stream.close()
 
-        self.reveal(self.stage(write), name)
+        self.move(self.stage(write), name)
 
     def stage(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new path that Spark's readers ignore, and return its name."""
@@ -67,60 +88,40 @@ class Folder:
         write(f"{self.path}/{staged}")
         return staged
 
-    def reveal(self, staged: str, name: str) -> None:
-        """Give what was staged its final name, which must be unused."""
-        if self.exists(name) or not self._files.rename(self._at(staged), self._at(name)):
-            raise TonemillError(f"Could not add {name} to {self.path}")
-
-    def claim(self, name: str) -> bool:
-        """Create an empty file, unless somebody has done so before."""
-        return self._files.createNewFile(self._at(name))
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still unused."""
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise TonemillError(f"Could not add {new_name} to {self.path}")
 
 
-class CommitFolder:
-    """A folder that only grows, by numbered subfolders named ``commit=<number>_<tag>``.
+class NumberedFolders:
+    """Subfolders ``<label>=<number>``, added whole and in order by one writer at a time.
 
-    Readers never see half a commit, and nothing is overwritten or deleted. The layout is an
-    ordinary partitioned table to Spark.
+    To Spark they are an ordinary partitioned table. The folder is listed once; from then on only the
+    next number is looked for.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, label: str):
         self.folder = Folder(spark, path)
-        self.path = self.folder.path
-        self._tags: set[str] | None = None
-        self._next_number = 0
-
-    def commits(self) -> list[str]:
-        """The names of the finished commits, oldest first."""
-        return [match[1] for name in self.folder.names() if (match := _COMMIT_FOLDER.fullmatch(name))]
-
-    def latest(self) -> str | None:
-        return max(self.commits(), default=None)
-
-    def path_of(self, commit: str) -> str:
-        return f"{self.path}/{COMMIT_COLUMN}={commit}"
-
-    def put(self, commit: str, write: Callable[[str], None]) -> None:
-        """Add a commit under a name of the caller's choice."""
-        self.folder.reveal(self.folder.stage(write), f"{COMMIT_COLUMN}={commit}")
-
-    def append(self, write: Callable[[str], None], tag: str | None = None, suffix: str = "") -> str | None:
-        """Add the next commit and return its name, unless one with the same tag exists.
-
-        A stream tags each commit with its batch, so a batch that is run again is stored once. The
-        folder is listed before the first commit only. A number is claimed when the data is complete,
-        so the commits of different jobs stand in the order in which they finished.
-        """
-        if self._tags is None:
-            parts = [commit.split("_", 1) for commit in self.commits()]
-            self._tags = {known.partition(".")[0] for _, known in parts}
-            self._next_number = int(parts[-1][0]) + 1 if parts else 0
-        if tag in self._tags:
-            return None
-        tag, staged = tag or uuid.uuid4().hex[:12], self.folder.stage(write)
-        number = next(free for free in itertools.count(self._next_number) if self.folder.claim(f"_numbers/{free}"))
-        commit = f"{number:010d}_{tag}{suffix}"
-        self.folder.reveal(staged, f"{COMMIT_COLUMN}={commit}")
-        self._tags.add(tag)
-        self._next_number = number + 1
-        return commit
+        self._label = label
+        self._count: int | None = None
+
+    def _name(self, number: int) -> str:
+        return f"{self._label}={number:0{_NUMBER_DIGITS}d}"
+
+    def path_of(self, number: int) -> str:
+        return f"{self.folder.path}/{self._name(number)}"
+
+    def latest(self) -> int | None:
+        if self._count is None:
+            last = self.folder.last_name(f"{self._label}={'[0-9]' * _NUMBER_DIGITS}")
+            self._count = int(last[-_NUMBER_DIGITS:]) + 1 if last else 0
+        while self.folder.exists(self._name(self._count)):
+            self._count += 1
+        return self._count - 1 if self._count else None
+
+    def add(self, write: Callable[[str], None]) -> int:
+        staged, latest = self.folder.stage(write), self.latest()
+        number = 0 if latest is None else latest + 1
+        self.folder.move(staged, self._name(number))
+        return number

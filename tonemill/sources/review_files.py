@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonemill.operators.joins import lookup
 from tonemill.operators.ordering import running_total
 from tonemill.session import listing_settings, materialize, session_settings
-from tonemill.sources.folders import CommitFolder
+from tonemill.sources.folders import NumberedFolders
 
 _LINES_PER_PART = 10_000
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -83,4 +83,4 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
     )
-    CommitFolder(spark, folder).append(files.write.partitionBy("file_name").text)
+    NumberedFolders(spark, folder, "delivery").add(files.write.partitionBy("file_name").text)

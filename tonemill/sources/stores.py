@@ -1,27 +1,21 @@
 """Result stores: an append-only collection and keyed tables, in folders or behind a connector."""
 
-from abc import ABC, abstractmethod
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonemill.session import empty_frame
-from tonemill.sources.folders import COMMIT_COLUMN, CommitFolder, Folder
+from tonemill.session import listing_settings, session_settings
+from tonemill.sources.folders import Folder
 
 RESULT_COLUMNS = ("id", "asin", "review_text", "prediction", "processing_time")
 RESULT_SCHEMA = "id string, asin string, review_text string, prediction string, processing_time timestamp"
 
-# Every so many writes, a table is compacted if its changes have reached this share of its snapshot.
-WRITES_PER_COMPACTION_CHECK = 100
-COMPACTION_SHARE = 0.25
-
-_SNAPSHOT = ".snapshot"
-_REMOVED = "removed_from_table"
-
 
 class Store(Protocol):
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -57,145 +51,102 @@ def mongodb_collection(spark: SparkSession, uri: str, key: str | None = None) ->
 
 
 def cassandra_table(spark: SparkSession, hosts: str, keyspace: str, table: str) -> ConnectorStore:
-    """An existing table, in which every insert is an upsert. Needs ``spark-cassandra-connector``."""
+    """A table in which every insert is an upsert. Needs ``spark-cassandra-connector``."""
     options = {"spark.cassandra.connection.host": hosts, "keyspace": keyspace, "table": table}
     return ConnectorStore(spark, "org.apache.spark.sql.cassandra", options)
 
 
-class _FolderStore:
-    """Parquet rows of one schema in a folder of commits, which is created if absent."""
+def create_cassandra_table(spark: SparkSession, hosts: str, keyspace: str, table: str) -> None:
+    """Create the keyed result table in an existing keyspace, unless it is there."""
+    catalog = f"cassandra_{uuid.uuid5(uuid.NAMESPACE_DNS, hosts).hex}"
+    spark.conf.set(f"spark.sql.catalog.{catalog}", "com.datastax.spark.connector.datasource.CassandraCatalog")
+    spark.conf.set(f"spark.sql.catalog.{catalog}.spark.cassandra.connection.host", hosts)
+    name = ".".join("`" + part.replace("`", "``") + "`" for part in (catalog, keyspace, table))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({RESULT_SCHEMA}) USING cassandra PARTITIONED BY (id)")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self.columns = self.schema.fieldNames()
-        self._log = CommitFolder(spark, path)
-        self._log.folder.create()
 
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return self._log.latest() is None
+class Collection:
+    """A Parquet table with one partition ``batch=<tag>`` per write. Its folder is created if absent.
 
-    def _append(self, rows: DataFrame, tag: str | None) -> None:
-        if self._log.append(rows.write.parquet, tag) is None:
-            # Already stored. A stateful stream must still run the batch to bring its state up to date.
-            rows.write.format("noop").mode("append").save()
+    A batch appears whole or not at all, and its folder is all that is needed to know it again. So a
+    write lists nothing and remembers nothing, however many came before.
+    """
 
-    def _schema_with(self, extra_columns: str) -> StructType:
-        return StructType(self.schema.fields + StructType.fromDDL(extra_columns).fields)
+    _bookkeeping = "batch string"
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.columns = self.schema.fieldNames()
+        self.folder = Folder(spark, path)
+        self.folder.create()
 
-class Collection(_FolderStore):
-    """Rows without a key, to which each batch is appended exactly once."""
+    def has(self, tag: str) -> bool:
+        return self.folder.exists(f"batch={tag}")
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._append(rows.select(*self.columns), tag)
+        tag = tag or uuid.uuid4().hex
+        if self.has(tag):
+            # A stateful stream must still run a repeated batch to bring its state up to date.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.folder.move(self.folder.stage(self._to_store(rows).write.parquet), f"batch={tag}")
 
     def read(self) -> DataFrame:
-        return self._from(self.spark.read)
+        """The rows as they are now. Later writes don't change the returned frame."""
+        return self._stored(self.spark.read).select(*self.columns)
+
+    def read_batch(self, tag: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/batch={tag}")
 
     def stream(self) -> DataFrame:
-        """The stored rows and all later ones, for a job further down the line."""
-        return self._from(self.spark.readStream)
+        """The written rows and all later ones, for a job further down the line."""
+        return self._stored(self.spark.readStream).select(*self.columns)
 
-    def _from(self, reader) -> DataFrame:
-        return reader.schema(self._schema_with(f"{COMMIT_COLUMN} string")).parquet(self._log.path).select(*self.columns)
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns)
 
+    def _stored(self, reader) -> DataFrame:
+        schema = StructType(self.schema.fields + StructType.fromDDL(self._bookkeeping).fields)
+        with session_settings(self.spark, listing_settings(self.spark)):
+            return reader.schema(schema).parquet(self.folder.path)
 
-def _since_snapshot(commits: list[str]) -> tuple[list[str], list[str]]:
-    """The newest snapshot, if any, and the commits after it."""
-    newest = [commit for commit in commits if commit.endswith(_SNAPSHOT)][-1:]
-    return newest, commits[commits.index(newest[0]) + 1 :] if newest else commits
 
+def write_clock() -> int:
+    """The present moment on the clock that orders the writes to keyed tables."""
+    return time.time_ns()
 
-class _MergedTable(_FolderStore, ABC):
-    """One row per key, stored as a snapshot and the changes since.
 
-    A write costs as much as its own rows, however large the table. Reading merges the changes into
-    the snapshot, and :meth:`compact` does that once for all later readers. A long-running writer
-    compacts by itself, at a total cost in proportion to what it has written. Keys are never null.
-    """
+class KeyedTable(Collection):
+    """A collection that is read as the row written last under each key. A write costs only its own rows."""
+
+    _bookkeeping = "written_at bigint, batch string"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._writes = 0
-
-    def _append(self, rows: DataFrame, tag: str | None) -> None:
-        super()._append(rows, tag)
-        self._writes += 1
-        if self._writes % WRITES_PER_COMPACTION_CHECK == 0:
-            snapshot, changes = (
-                sum(Folder(self.spark, self._log.path_of(commit)).size_in_bytes() for commit in commits)
-                for commits in _since_snapshot(self._log.commits())
-            )
-            if changes >= COMPACTION_SHARE * snapshot:
-                self.compact()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which hold no key twice, the table's whole content."""
-        self._log.append(rows.select(*self.columns).write.parquet, suffix=_SNAPSHOT)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned frame."""
-        return self._read(self._log.commits())
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot. A stream may go on writing meanwhile."""
-        commits = self._log.commits()
-        if commits and not commits[-1].endswith(_SNAPSHOT):
-            self._log.put(commits[-1] + _SNAPSHOT, self._read(commits).write.parquet)
-
-    def _snapshot_and_changes(self, commits: list[str], change_schema: StructType) -> tuple[DataFrame, DataFrame]:
-        newest, changes = _since_snapshot(commits)
-        return self._scan(newest, self.schema), self._scan(changes, change_schema)
-
-    def _scan(self, commits: Sequence[str], schema: StructType) -> DataFrame:
-        if not commits:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._log.path)
-        return reader.parquet(*map(self._log.path_of, commits)).select(*schema.fieldNames())
-
-    @abstractmethod
-    def _read(self, commits: list[str]) -> DataFrame:
-        """The table's rows after the given commits."""
 
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.lit(write_clock()).alias("written_at"))
 
-class KeyedTable(_MergedTable):
-    """A table in which the row written last under a key replaces the earlier ones."""
-
-    def write(self, rows: DataFrame, tag: str | None = None, remove_where: Column | None = None) -> None:
-        """Insert or replace rows by key, or take the keys out for which ``remove_where`` holds."""
-        removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
-        self._append(rows.select(*self.columns, removed.alias(_REMOVED)), tag)
-
-    def untouched_and_written(self) -> tuple[DataFrame, DataFrame]:
-        """The table's rows in two parts: those of its last snapshot that still stand, and those written since."""
-        return self._parts(self._log.commits())
-
-    def _read(self, commits: list[str]) -> DataFrame:
-        untouched, written = self._parts(commits)
-        return untouched.unionByName(written)
-
-    def _parts(self, commits: list[str]) -> tuple[DataFrame, DataFrame]:
-        version_schema = self._schema_with(f"{_REMOVED} boolean, {COMMIT_COLUMN} string")
-        snapshot, versions = self._snapshot_and_changes(commits, version_schema)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT_COLUMN)))
-        current = versions.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_REMOVED))
-        untouched = snapshot.join(versions.select(*self.keys).distinct(), self.keys, "left_anti")
-        return untouched.select(*self.columns), current.select(*self.columns)
+    def read(self) -> DataFrame:
+        return self.read_with_times().select(*self.columns)
 
+    def read_with_times(self) -> DataFrame:
+        """The rows, with the ``write_clock`` of each key's ``first_write`` and ``last_write``."""
+        values = F.struct(*(name for name in self.columns if name not in self.keys))
+        times = F.min("written_at").alias("first_write"), F.max("written_at").alias("last_write")
+        keys = self._stored(self.spark.read).groupBy(*self.keys)
+        merged = keys.agg(F.max_by(values, "written_at").alias("values"), *times).select("*", "values.*")
+        return merged.select(*self.columns, "first_write", "last_write")
 
-class CounterTable(_MergedTable):
-    """A table in which the numbers written under a key add up."""
 
-    def write(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._append(rows.select(*self.columns), tag)
+class CounterTable(KeyedTable):
+    """A collection that is read as the sums of the numbers written under each key."""
 
-    def _read(self, commits: list[str]) -> DataFrame:
-        snapshot, additions = self._snapshot_and_changes(commits, self.schema)
+    def read(self) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        return snapshot.unionByName(additions).groupBy(*self.keys).agg(*sums).select(*self.columns)
+        return self._stored(self.spark.read).groupBy(*self.keys).agg(*sums).select(*self.columns)
 
 
 def result_table(spark: SparkSession, path: str) -> KeyedTable:

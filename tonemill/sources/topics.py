@@ -1,7 +1,7 @@
 """The review topic: on Kafka, or in a folder where there is no broker.
 
 Publishers hand over ``msg_key``, ``msg_value`` and ``headers``. Subscribers get those together with
-``partition_no``, ``msg_offset`` and ``sent_at``.
+``partition_no``, ``msg_offset``, ``sent_at`` and ``arrived_at``, which is null where nobody recorded it.
 """
 
 import logging
@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DeliveryError, TonemillError
-from tonemill.sources.folders import COMMIT_COLUMN, CommitFolder, Folder
+from tonemill.sources.folders import Folder, NumberedFolders
 
 logger = logging.getLogger(__name__)
 
 TOPIC_NAME = "product-reviews"
 RECORD_SCHEMA = (
     "partition_no bigint, msg_offset bigint, sent_at timestamp, msg_key binary, msg_value binary, "
-    "headers array<struct<key:string,value:binary>>"
+    "headers array<struct<key:string,value:binary>>, arrived_at timestamp"
 )
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 
+_SEGMENT = "segment"
 _START_MARK = "topic-start"
+_END_MARK = "_end-offset"
 _ROWS_PER_TASK = 2**33
 
 
@@ -33,7 +36,8 @@ class Subscription:
     """How to read a topic.
 
     ``from_latest`` skips what the topic holds at the very first start; a restart always goes on
-    from its checkpoint. ``batch_limit`` counts records on Kafka and files in a folder.
+    from its checkpoint. ``batch_limit`` counts records on Kafka and files in a folder. Without it, a
+    batch from a folder holds at most ``BATCH_BYTES_PER_CORE`` for each core.
     """
 
     from_latest: bool = True
@@ -112,9 +116,19 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
         "headers",
+        F.lit(None).cast("timestamp").alias("arrived_at"),
     )
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int | None):
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes(spark))
+    return spark.readStream.option(*bound)
+
+
 class FolderTopic:
     """A topic kept as Parquet files and read with Spark's file stream source."""
 
@@ -124,45 +138,58 @@ class FolderTopic:
         self.spark = spark
         self.name = name
         self.subscription = subscription
-        self._log = CommitFolder(spark, path)
+        self._segments = NumberedFolders(spark, path, _SEGMENT)
+
+    def _end_offset(self) -> int:
+        latest = self._segments.latest()
+        return 0 if latest is None else int(Folder(self.spark, self._segments.path_of(latest)).read_text(_END_MARK))
 
     def send(self, messages: DataFrame) -> None:
         """Append messages without a shuffle: each task is a partition and numbers its own rows."""
-        end = self.read().agg(F.max("msg_offset") + 1).first()[0] if self._log.latest() else None
         placed = {
             "partition_no": F.spark_partition_id().cast("bigint"),
-            "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + (end or 0),
+            "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + self._end_offset(),
             "sent_at": F.current_timestamp(),
         }
         self.restore(messages.withColumns(placed))
 
     def restore(self, records: DataFrame) -> int:
-        """Append captured records, which keep their partitions, offsets and times. Returns the number of files."""
-        commit = self._log.append(records.write.parquet)
-        return sum(name.endswith(".parquet") for name in Folder(self.spark, self._log.path_of(commit)).names())
+        """Append captured records, which keep their partitions, offsets and times. Returns the number of files.
+
+        Subscribers get the frame's partitions in their order.
+        """
+
+        def write(path: str) -> None:
+            offsets, segment = Observation(), Folder(self.spark, path)
+            highest = F.greatest(F.max("msg_offset"), F.lit(self._end_offset() - 1))
+            records.observe(offsets, highest.alias("highest")).write.parquet(path)
+            segment.write_text(_END_MARK, str(offsets.get.get("highest", self._end_offset() - 1) + 1))
+            segment.date_in_name_order("*.parquet")
+
+        return len(Folder(self.spark, self._segments.path_of(self._segments.add(write))).names("*.parquet"))
 
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
-        return self._from(self.spark.read).drop(COMMIT_COLUMN)
+        return self._from(self.spark.read).drop(_SEGMENT)
 
     def subscribe(self, checkpoint: str) -> DataFrame:
-        reader = self.spark.readStream.option("ignoreMissingFiles", not self.subscription.fail_on_data_loss)
-        if self.subscription.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.subscription.batch_limit)
-        return self._from(reader).where(F.col(COMMIT_COLUMN) > self._start(checkpoint)).drop(COMMIT_COLUMN)
+        reader = _file_stream(self.spark, self.subscription.batch_limit)
+        records = self._from(reader.option("ignoreMissingFiles", not self.subscription.fail_on_data_loss))
+        return records.where(F.col(_SEGMENT) >= self._start(checkpoint)).drop(_SEGMENT)
 
     def _from(self, reader) -> DataFrame:
-        if not self._log.folder.exists():
-            raise TonemillError(f"There is no topic in {self._log.path}")
-        return reader.schema(f"{RECORD_SCHEMA}, {COMMIT_COLUMN} string").parquet(self._log.path)
+        folder = self._segments.folder
+        if not folder.exists():
+            raise TonemillError(f"There is no topic in {folder.path}")
+        return reader.schema(f"{RECORD_SCHEMA}, {_SEGMENT} bigint").parquet(folder.path)
 
-    def _start(self, checkpoint: str) -> str:
-        """The last commit that this subscriber skips; fixed at its first start."""
+    def _start(self, checkpoint: str) -> int:
+        """The first segment that this subscriber reads; fixed at its first start."""
         folder = Folder(self.spark, checkpoint)
         if not folder.exists(_START_MARK):
-            skipped = self._log.latest() if self.subscription.from_latest else None
-            folder.write_text(_START_MARK, skipped or "")
-        return folder.read_text(_START_MARK)
+            skipped = self._segments.latest() if self.subscription.from_latest else None
+            folder.write_text(_START_MARK, str(0 if skipped is None else skipped + 1))
+        return int(folder.read_text(_START_MARK))
 
 
 @dataclass(frozen=True)
@@ -171,9 +198,8 @@ class CapturedTopic:
 
     spark: SparkSession
     path: str
-    files_per_batch: int
+    files_per_batch: int | None = None
     name: str = TOPIC_NAME
 
     def subscribe(self, checkpoint: str) -> DataFrame:
-        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return _file_stream(self.spark, self.files_per_batch).schema(RECORD_SCHEMA).parquet(self.path)

@@ -38,7 +38,7 @@ CONFUSION_SCHEMA = "utc_date date, sentiment string, prediction string, message_
 class Monitor:
     """``aggregate`` turns records with ``sent_at``, ``prediction`` and ``needs`` into rows by ``keys``.
 
-    Rows for which ``withdrawn`` holds are taken out of the table.
+    Rows for which ``withdrawn`` holds stay stored, since they may return, but are not shown.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
@@ -50,6 +50,10 @@ class Monitor:
     def table(self, spark: SparkSession, path: str) -> KeyedTable:
         return KeyedTable(spark, path, self.schema, self.keys)
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        rows = self.table(spark, path).read()
+        return rows.where(~self.withdrawn()) if self.withdrawn else rows
+
 
 def _scored(records: DataFrame) -> DataFrame:
     return records.where(F.col("prediction") != UNSCORED)
@@ -129,16 +133,11 @@ def _labelled_stream(
         scorer.stop()
 
 
-def run_monitor(
-    monitor: Monitor, topic: Topic, model: SentimentModel, path: str, settings: StreamSettings
-) -> KeyedTable:
+def run_monitor(monitor: Monitor, topic: Topic, model: SentimentModel, path: str, settings: StreamSettings) -> None:
     """Keep the monitor's table at ``path`` up to date until the stream ends."""
     with _labelled_stream(topic, model, monitor.needs, settings) as records:
-        changes = monitor.aggregate(first_sightings(records))
-        table = monitor.table(changes.sparkSession, path)
-        withdrawn = monitor.withdrawn() if monitor.withdrawn else None
-        run_stream(changes, lambda batch, tag: table.write(batch, tag, withdrawn), settings, mode="update")
-    return table
+        table = monitor.table(records.sparkSession, path)
+        run_stream(monitor.aggregate(first_sightings(records)), table.write, settings, mode="update")
 
 
 def run_closed_hours(

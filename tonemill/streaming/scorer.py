@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonemill.functions.hashing import record_id
 from tonemill.functions.labels import UNSCORED
 from tonemill.learning.model import Classifier, SentimentModel
-from tonemill.learning.storage import current_version, load_model
+from tonemill.learning.storage import load_model, model_versions
 from tonemill.operators.messages import RECORD_KEY, decode, is_valid
 from tonemill.sources.stores import Store
 from tonemill.sources.topics import TOPIC_NAME, Topic
@@ -85,11 +85,12 @@ class ModelFollower:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._version = current_version(spark, path)
+        self._versions = model_versions(spark, path)
+        self._version = self._versions.latest()
         self._model = load_model(spark, path, self._version)
 
     def current(self) -> SentimentModel:
-        version = current_version(self._spark, self._path)
+        version = self._versions.latest()
         if version != self._version:
             self._model, self._version = load_model(self._spark, self._path, version), version
         return self._model
