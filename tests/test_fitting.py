@@ -1,5 +1,9 @@
 import itertools
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,14 +15,14 @@ from tests.samples import frame, labelled, review_rows, rows
 from tonemill.errors import TrainingDataError
 from tonemill.functions.decisions import couple, voted_label
 from tonemill.functions.text import Analyzer
-from tonemill.learning import tail
+from tonemill.learning import fitting, tail
 from tonemill.learning.blocks import sum_arrays
 from tonemill.learning.calibration import fit_sigmoid
 from tonemill.learning.fitting import fit_linear
 from tonemill.learning.objectives import Hinge, Softmax
 from tonemill.operators.vocabulary import JoinedVocabulary, Vocabulary
 from tonemill.plans import training
-from tonemill.session import BROADCAST_LIMIT_SETTING, session_settings
+from tonemill.session import BROADCAST_LIMIT_SETTING, build_session, session_settings
 
 PAIR = ("Negative", "Positive")
 
@@ -153,3 +157,22 @@ def test_sigmoid_recovers_its_parameters_and_stays_finite():
     assert fit_sigmoid(margins, firsts, 1e6 - firsts) == pytest.approx((2, -0.5), abs=1e-4)
     separable = fit_sigmoid(np.array([-1.0, 1.0]), np.array([0.0, 8.0]), np.array([8.0, 0.0]))
     assert separable == pytest.approx((np.log(9), 0), abs=1e-6)
+
+
+def test_the_first_fit_of_a_process_ends_at_a_size_that_deadlocks_openblas():
+    threads_unset = {name: value for name, value in os.environ.items() if not name.endswith("_NUM_THREADS")}
+    command, root = [sys.executable, "-m", __name__], Path(__file__).parent.parent
+    done = subprocess.run(command, cwd=root, env=threads_unset, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+
+
+def _fit_with_mixed_terms(count: int) -> None:
+    fitting.MAX_MIXED_TERMS, draw = count, random.Random(3)
+    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+    reviews = review_rows((" ".join(draw.sample(words, 60)), draw.choice([1.0, 3.0, 5.0])) for _ in range(300))
+    spark = build_session(settings={"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"})
+    _fit(spark, reviews, [Softmax(tuple(LABELS))], max_iterations=1)
+
+
+if __name__ == "__main__":
+    _fit_with_mixed_terms(110)
