@@ -50,6 +50,7 @@ def test_fields_of_a_review():
         ('<input id="asin" name="asin" value="B">', ""),
         (f"<!-- {page('no')} --><script>'{page('no')}'</SCRIPT>{page('B')}", "B"),
         (f"<!-- {page('no')}", ""),
+        *((f"{comment}{page('B')}<!-- -->", "B") for comment in ("<!-->", "<!--->", "<!-- a --!>")),
         ('<input id="ASIN" name="ASIN" value="cut', ""),
     ],
 )
@@ -76,8 +77,9 @@ def test_untidy_blocks(html, expected):
     assert _texts(html) == expected
 
 
-def test_tag_soup_reads_like_a_full_element_tree():
-    pieces = [BLOCK, BLOCK, BODY, TITLE, "<span>", "<span>", "<span/>", "<div>", "<ul>", "<br>", "<!-- <span> -->"]
+@pytest.mark.parametrize("comment", ["<!-- <span> -->", "<!-- <span> --!>", "<!-->"])
+def test_tag_soup_reads_like_a_full_element_tree(comment):
+    pieces = [BLOCK, BLOCK, BODY, TITLE, "<span>", "<span>", "<span/>", "<div>", "<ul>", "<br>", comment]
     pieces += ['<span class="x a-profile-name">', "<SPAN class=review-date>", "<script><li></script>", page("B")]
     pieces += ["</li>", "</div>", "</a>", "</span>", "</span>", "</ul>", "</p>", " one ", "two &lt; ", "\n"]
     draw = random.Random(11)
@@ -85,7 +87,9 @@ def test_tag_soup_reads_like_a_full_element_tree():
         html = "".join(draw.choices(pieces, k=30))
         found = find_reviews(html)
         reviews = [tuple(review.values()) for review in found["reviews"]]
-        assert (found["asin"], found["block_count"], reviews) == brute_force.page_content(html), html
+        # HTML ends a comment in all three ways, but older versions of html.parser know only the first.
+        expected = brute_force.page_content(html.replace(comment, "<!-- <span> -->"))
+        assert (found["asin"], found["block_count"], reviews) == expected, html
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<!--", "<script ", "<script>", "<div>", "</p>", "<a b='", "&#", BLOCK])

@@ -5,8 +5,11 @@ text, and reads the number ``5`` like the string ``"5"``. Deciding whether a lin
 usable takes all these distinctions. The variant type keeps kinds, but refuses a repeated name.
 """
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from tonemill.functions.columns import ColumnOrName, bind
 KINDS = ("array", "boolean", "number", "object", "string")
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_ARRAY_START = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*")
+_COMMA = re.compile(r"[ \t\n\r]*,[ \t\n\r]*")
+_ARRAY_END = re.compile(r"[ \t\n\r]*\][ \t\n\r]*\Z")
 _QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
 
@@ -120,15 +126,35 @@ def last_of_each_name(fields: Column) -> Column:
     return F.when(has_repeats, bind(F.reverse(fields), first_occurrences)).otherwise(fields)
 
 
+def _split_array(text: str | None) -> list[str] | None:
+    # Numbers are not converted, so none is too large. NaN and Infinity are no JSON, and ``int`` refuses them.
+    skip_value = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).raw_decode
+    elements, before = [], _ARRAY_START.match(text or "")
+    if before and _ARRAY_END.match(text, before.end()):
+        return elements
+    while before:
+        try:
+            _, end = skip_value(text, before.end())
+        except (ValueError, RecursionError):
+            return None
+        elements.append(text[before.end() : end])
+        if _ARRAY_END.match(text, end):
+            return elements
+        before = _COMMA.match(text, end)
+    return None
+
+
 def array_elements(text: ColumnOrName) -> Column:
-    """The JSON text of every element; null unless the text is one JSON array."""
+    """The source text of every element; null unless the text is one JSON array.
+
+    ``from_json`` cannot do this: it rewrites what it reads, and rounds numbers to doubles on the way.
+    """
 
-    def as_json(value: Column, marked: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        return F.when(marked.startswith(" "), quoted).otherwise(F.coalesce(value, F.lit("null")))
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([_split_array(text.as_py()) for text in texts], pa.list_(pa.string()))
 
-    values, marked = (_parse_whole(source, "array<string>", 0) for source in (text, _mark_strings(text)))
-    return F.zip_with(values, marked, as_json)
+    return F.arrow_udf(split, "array<string>")(text)
 
 
 def encode_object(*fields: ColumnOrName) -> Column:

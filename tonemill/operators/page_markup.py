@@ -25,7 +25,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _MARKUP = re.compile(
     rf"""<(?: (?P<raw>script|style)(?=[\s/>]) {_ATTRIBUTES} >.*?(?:</(?P=raw)\s*>|\Z)
             | (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?P<end>/?>|\Z)
-            | !--.*?(?:-->|\Z)
+            | !--(?:-?>|.*?(?:--!?>|\Z))
             | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
