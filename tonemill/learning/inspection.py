@@ -5,12 +5,13 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.columns import constant
+from tonemill.functions.columns import array_sum, bind, constant
+from tonemill.functions.decisions import best_label
 from tonemill.functions.labels import LABELS, NEGATIVE, NEUTRAL_RATING, POSITIVE, is_rated
 from tonemill.learning.model import SentimentModel, classify_with_each
 from tonemill.operators.messages import once_per_record
+from tonemill.operators.projection import with_computed
 from tonemill.operators.term_reports import top_terms
-from tonemill.operators.vocabulary import with_tokens
 
 
 def _labels(model: SentimentModel) -> Column:
@@ -19,12 +20,22 @@ def _labels(model: SentimentModel) -> Column:
 
 def explain(reviews: DataFrame, model: SentimentModel, count: int = 3) -> DataFrame:
     """For each review, the terms that add most to the score of its predicted label."""
-    vectors = model.vocabulary.vectorize(model.classify(with_tokens(reviews, model.vocabulary.analyzer)))
-    weight = F.col("coefficients")[F.array_position(_labels(model), F.col("prediction")) - 1]
-    terms = model.vocabulary.entries(vectors, ["review_id", "prediction"])
-    helpful = terms.withColumn("contribution", F.col("weight") * weight).where(F.col("contribution") > 0)
-    best = top_terms(helpful, "review_id", "contribution", 9, count)
-    return best.select("review_id", "term_rank", "prediction", "term", "contribution")
+    cells = model.vocabulary.with_cells(reviews.select("review_id", "review_text"))
+
+    def contributions(output: Column | int) -> Column:
+        return F.transform("cells", lambda cell: cell["weight"] * cell["coefficients"][output])
+
+    def ranked(contribution: Column, cell: Column) -> Column:
+        # Rounding lets terms that differ by float noise tie.
+        return F.struct(-F.round(contribution, 9), cell["term"].alias("term"), contribution.alias("contribution"))
+
+    sums = [array_sum(contributions(output)) + intercept for output, intercept in enumerate(model.scorer.intercepts)]
+    judged = with_computed(cells, "prediction", bind(F.array(*sums), lambda scores: best_label(model.labels, scores)))
+    terms = F.zip_with(contributions(F.array_position(_labels(model), F.col("prediction")) - 1), "cells", ranked)
+    best = F.slice(F.sort_array(F.filter(terms, lambda term: term["contribution"] > 0)), 1, count)
+    return judged.select("review_id", "prediction", F.posexplode(best)).select(
+        "review_id", (F.col("pos") + 1).alias("term_rank"), "prediction", "col.term", "col.contribution"
+    )
 
 
 def influential_terms(reviews: DataFrame, model: SentimentModel, count: int = 25) -> DataFrame:

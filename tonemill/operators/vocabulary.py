@@ -19,7 +19,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.columns import array_sum, or_empty
+from tonemill.functions.columns import array_sum, constant, or_empty
 from tonemill.functions.text import Analyzer
 from tonemill.operators.joins import fits_broadcast, salted_lookup
 from tonemill.operators.ordering import number_rows
@@ -100,6 +100,10 @@ class Vocabulary(ABC):
     def project(self, rows: DataFrame, outputs: int) -> DataFrame:
         """Add ``products``: the dot products of each text's vector with the terms' coefficients."""
 
+    @abstractmethod
+    def with_cells(self, rows: DataFrame) -> DataFrame:
+        """Add ``cells``: the ``term``, ``coefficients`` and ``weight`` of each known term of the text."""
+
     @abstractmethod
     def describe(self, entries: DataFrame, spread_by: str) -> DataFrame:
         """Join rows that have a ``term_index`` to the table of terms."""
@@ -173,6 +177,12 @@ class BroadcastVocabulary(Vocabulary):
         sums = [array_sum(F.unwrap_udt(f"_product{output}")["values"]) for output in range(outputs)]
         return vectors.select(*rows.columns, F.array(*sums).cast("array<double>").alias("products"))
 
+    def with_cells(self, rows: DataFrame) -> DataFrame:
+        listed = self.terms.select(["term", "coefficients"]).to_pylist()
+        terms = constant(listed, "array<struct<term: string, coefficients: array<double>>>")
+        cells = F.zip_with("indices", "weights", lambda index, weight: terms[index].withField("weight", weight))
+        return with_computed(self.vectorize(rows), "cells", cells).select(*rows.columns, "cells")
+
     def describe(self, entries: DataFrame, spread_by: str) -> DataFrame:
         return entries.join(F.broadcast(self.table), "term_index")
 
@@ -242,6 +252,12 @@ class JoinedVocabulary(Vocabulary):
         projected = self._per_text(rows, *sums)
         return projected.select(*rows.columns, F.array(*products).cast("array<double>").alias("products"))
 
+    def with_cells(self, rows: DataFrame) -> DataFrame:
+        raw = F.collect_list(F.struct("term", "coefficients", F.col("value").alias("weight"))).alias("_cells")
+        length = F.coalesce(F.nullifzero("_length"), F.lit(1.0))
+        cells = F.transform(or_empty("_cells"), lambda cell: cell.withField("weight", cell["weight"] / length))
+        return self._per_text(rows, raw).select(*rows.columns, cells.alias("cells"))
+
     def describe(self, entries: DataFrame, spread_by: str) -> DataFrame:
         return self._join(materialize(entries), "term_index", spread_by)
 
