@@ -48,6 +48,8 @@ STATED = {
     monitoring.stream_hourly_sentiment: monitoring.HOURLY_COUNTS_SQL,
     monitoring.stream_negative_alerts: monitoring.NEGATIVE_ALERTS_SQL,
     monitoring.stream_live_confusion: monitoring.DAILY_CONFUSION_SQL,
+    monitoring.stream_closed_hourly_counts: monitoring.CLOSED_HOURS_SQL,
+    monitoring.stream_closed_hours_by_arrival: monitoring.CLOSED_HOURS_BY_ARRIVAL_SQL,
     monitoring.stream_update_idf: monitoring.CURRENT_IDF_SQL,
     monitoring.stream_ingest_reviews: monitoring.TRAINING_TABLE_SQL,
     results.product_sentiment_summary: results.PRODUCT_SUMMARY_SQL,

@@ -1,7 +1,12 @@
 """Each list of records below is one batch, and the stream is restarted between batches."""
 
+from collections import Counter
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from tests import brute_force
 from tests.samples import START, folder_topic, once, record, records, rows, word_model
 from tonemill.functions.text import Analyzer
 from tonemill.plans import monitoring
@@ -70,12 +75,38 @@ def test_an_hour_is_written_once_and_then_stays_closed(spark, tmp_path):
         assert rows(hours.read()) == written
 
 
-def test_closed_hours_lack_only_the_late_records(spark, small_tables):
-    complete = {row[0]: row for row in rows(monitoring.stream_hourly_sentiment(spark, small_tables))}
-    closed = rows(monitoring.stream_closed_hourly_counts(spark, small_tables))
-    assert len({row[0] for row in closed}) == len(closed) >= 0.95 * len(complete)
-    assert all(row[1] == sum(row[2:]) <= complete[row[0]][1] for row in closed)
-    assert sum(row[1] for row in closed) >= 0.95 * sum(row[1] for row in complete.values())
+def test_a_backlog_loses_the_same_late_records_whatever_the_size_of_the_model(spark, tmp_path, either_size):
+    topic, hours = folder_topic(spark, tmp_path, batch_limit=1), Collection(spark, f"{tmp_path}/hours", HOURLY_SCHEMA)
+    for offset, sent in enumerate([0, 2.5, 2.6, 0.5]):
+        topic.restore(records(spark, record(offset, "bad", hours=sent)).coalesce(1))
+    run_closed_hours(topic, word_model(spark), hours, once(tmp_path))
+    assert rows(hours.read()) == [(START, 1, 0, 1, 0, 0)]
+
+
+@pytest.mark.parametrize("batch_limit", [1, 9])
+def test_arrival_times_decide_whatever_the_batches(spark, tmp_path, batch_limit):
+    topic = folder_topic(spark, tmp_path, batch_limit=batch_limit)
+    dated_ahead, exactly_late, too_late = (999, 0.25), (0.5, 1.5), (0.49, 1.5)
+    for offset, (sent, arrived) in enumerate([dated_ahead, (1.5, 1.5), too_late, exactly_late, (2.1, 2.1)]):
+        arriving = records(spark, record(offset, "bad", hours=sent)).withColumn("arrived_at", F.lit(_at(arrived)))
+        topic.restore(arriving.coalesce(1))
+    hours = Collection(spark, f"{tmp_path}/hours", HOURLY_SCHEMA)
+    run_closed_hours(topic, word_model(spark), hours, once(tmp_path))
+    assert rows(hours.read()) == [(START, 2, 0, 2, 0, 0)]
+
+
+def test_closed_hours_equal_the_lateness_rule_applied_record_by_record(spark, small_tables):
+    captured = brute_force.read_table(small_tables, "review_messages")
+    clocks, timely, late = {}, [], 0
+    for partition, _, sent in sorted({(row["partition_no"], row["msg_offset"], row["sent_at"]) for row in captured}):
+        clocks[partition] = max(clocks.get(partition, sent), sent)
+        if clocks[partition] - sent > timedelta(hours=1):
+            late += 1
+        else:
+            timely.append(sent.replace(minute=0, second=0, microsecond=0))
+    closed = Counter(hour for hour in timely if max(clocks.values()) - hour > timedelta(hours=2))
+    found = monitoring.stream_closed_hourly_counts(spark, small_tables, batches=5)
+    assert late > 0 and dict(rows(found, "hour_start", "received")) == closed
 
 
 def test_frequencies_count_a_record_once_despite_copies_and_a_crash(spark, tmp_path):

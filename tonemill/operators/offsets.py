@@ -62,3 +62,17 @@ def with_arrival_period(records: DataFrame, moments: Sequence[datetime]) -> Data
     starts = records.groupBy("partition_no").agg(F.array(*passes).cast("array<bigint>").alias("_starts"))
     period = F.size(F.filter("_starts", lambda start: start <= F.col("msg_offset")))
     return lookup(records, starts, ["partition_no"], "msg_offset").withColumn("period", period).drop("_starts")
+
+
+def with_estimated_arrival(records: DataFrame) -> DataFrame:
+    """Add ``arrived_at`` to a capture that lacks it: the latest ``sent_at`` up to the record's offset in its partition.
+
+    The running maximum is taken within blocks of offsets and then across them, so no task sorts a partition.
+    """
+    block = ["partition_no", "_block"]
+    blocked = records.withColumn("_block", F.shiftright("msg_offset", _BLOCK_BITS[0]))
+    earlier_blocks = Window.partitionBy("partition_no").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = blocked.groupBy(*block).agg(F.max(F.max("sent_at")).over(earlier_blocks).alias("_clock"))
+    in_block = F.max("sent_at").over(Window.partitionBy(*block).orderBy("msg_offset"))
+    clocked = lookup(blocked, clocks, block, "msg_offset")
+    return clocked.withColumn("arrived_at", F.greatest("_clock", in_block)).drop("_block", "_clock")

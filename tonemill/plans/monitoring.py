@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tonemill.jobs.loading import FAULTY_FILE_SCHEMA
 from tonemill.learning.storage import listed_model
+from tonemill.operators.offsets import with_estimated_arrival
 from tonemill.operators.vocabulary import document_frequencies, with_idf
 from tonemill.plans import sql_parts as sql
 from tonemill.plans.files import LOADED_REVIEWS_SQL
-from tonemill.plans.rehearsal import Rehearsal, in_two_parts
+from tonemill.plans.rehearsal import BATCHES, Rehearsal, in_two_parts
 from tonemill.sources.review_files import unpack_lines, watch_lines
 from tonemill.streaming.ingest import TRAINING_SCHEMA, ingest_reviews
 from tonemill.streaming.learning import frequency_table, update_frequencies
@@ -67,14 +68,46 @@ SELECT {sql.utc_date("sent_at")} AS utc_date, {sql.SENTIMENT} AS sentiment, pred
 FROM {_SCORED} WHERE overall IS NOT NULL GROUP BY ALL"""
 
 
-def stream_closed_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final counts of the hours that have closed, without the records that came over an hour late."""
-    rehearsal = Rehearsal(spark, data_dir)
+def _closed_hours(rehearsal: Rehearsal, records: DataFrame, source: str, batches: int) -> DataFrame:
     model, hours = listed_model(rehearsal.tables), rehearsal.collection("hours", HOURLY_SCHEMA)
-    run_closed_hours(rehearsal.arrive(*rehearsal.capture_in_periods()), model, hours, rehearsal.settings())
+    run_closed_hours(rehearsal.replay_by_arrival(records, source, batches), model, hours, rehearsal.settings(source))
     return hours.read()
 
 
+def _closed_hours_sql(source: str, arrived_at: str) -> str:
+    return f"""
+WITH timely AS (
+    SELECT DISTINCT partition_no, msg_offset, epoch_ms(least(sent_at, arrival)) AS moment
+    FROM (SELECT *, {arrived_at} AS arrival FROM {source}) WHERE epoch_us(arrival) - epoch_us(sent_at) <= 3600e6)
+SELECT to_timestamp(moment // 3600000 * 3600) AS hour_start, count(*) AS received,
+       count(*) - count(prediction) AS rejected, {sql.LABEL_COUNTS}
+FROM timely LEFT JOIN {sql.scored(f"(SELECT DISTINCT * FROM {sql.decoded(source)} WHERE status = 'valid')")}
+     USING (partition_no, msg_offset)
+WHERE (moment // 3600000 + 2) * 3600000 < (SELECT max(moment) FROM timely)
+GROUP BY 1"""
+
+
+def stream_closed_hourly_counts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """The final counts of the closed hours, without the records sent over an hour before one at a lower offset."""
+    rehearsal = Rehearsal(spark, data_dir)
+    records = with_estimated_arrival(rehearsal.tables.read("review_messages"))
+    return _closed_hours(rehearsal, records, "review_messages", batches)
+
+
+CLOSED_HOURS_SQL = _closed_hours_sql(
+    "review_messages", "max(sent_at) OVER (PARTITION BY partition_no ORDER BY msg_offset)"
+)
+
+
+def stream_closed_hours_by_arrival(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """The final counts of the closed hours, without the records that reached the broker over an hour late."""
+    rehearsal = Rehearsal(spark, data_dir)
+    return _closed_hours(rehearsal, rehearsal.tables.read("timed_messages"), "timed_messages", batches)
+
+
+CLOSED_HOURS_BY_ARRIVAL_SQL = _closed_hours_sql("timed_messages", "arrived_at")
+
+
 def stream_update_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequencies and IDF of the corpus after the topic's messages were added to it."""
     rehearsal = Rehearsal(spark, data_dir)

@@ -10,11 +10,12 @@ from tonemill.operators.offsets import with_arrival_period
 from tonemill.session import new_workspace
 from tonemill.sources.stores import Collection, KeyedTable, result_table
 from tonemill.sources.tables import Tables
-from tonemill.sources.topics import CapturedTopic, FolderTopic, Subscription, Topic, batch_bytes
+from tonemill.sources.topics import BATCH_BYTES_PER_CORE, CapturedTopic, FolderTopic, Subscription, Topic, batch_bytes
 from tonemill.streaming.runner import STATE_ON_DISK, StreamSettings
 
 BATCHES = 3
 
+_ARRIVAL = ("arrived_at", "partition_no", "msg_offset")
 _STATE_IN_MEMORY_BYTES = 256 * 1024 * 1024
 
 
@@ -62,6 +63,14 @@ class Rehearsal:
         self.topic.subscription = replace(self.topic.subscription, batch_limit=self._files_per_batch(files, len(parts)))
         return self.topic
 
+    def replay_by_arrival(self, records: DataFrame, source: str, batches: int = BATCHES) -> FolderTopic:
+        """The records of a capture in the order of their ``arrived_at``, in at least that many batches."""
+        size = self.tables.size_in_bytes(source)
+        files = max(batches * self.tables.tasks_for(size // batches), math.ceil(size / BATCH_BYTES_PER_CORE))
+        limit = self._files_per_batch(self.topic.restore(records.repartitionByRange(files, *_ARRIVAL)), batches, source)
+        self.topic.subscription = replace(self.topic.subscription, batch_limit=limit)
+        return self.topic
+
     def replay_capture(self) -> Topic:
         """The whole capture in several batches, in no promised order.
 

@@ -90,12 +90,17 @@ def json_of_type(text: str, kind: str) -> str:
 
 JSON_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
-DECODED_MESSAGES = f"""(
+
+def decoded(capture: str) -> str:
+    """The records of a capture with ``asin``, ``review_text``, ``overall`` and ``status``."""
+    return f"""(
     SELECT * EXCLUDE (body), coalesce(body ->> 'asin', '') AS asin, coalesce(body ->> 'reviewText', '') AS review_text,
            CASE WHEN json_type(body, 'overall') IN {JSON_NUMBER_TYPES} THEN (body ->> 'overall')::DOUBLE END AS overall,
            CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty' WHEN body IS NULL THEN 'malformed'
                 WHEN asin = '' THEN 'no_asin' WHEN review_text = '' THEN 'no_text' ELSE 'valid' END AS status
-    FROM (SELECT *, {json_of_type("try(decode(msg_value))", "OBJECT")} AS body FROM review_messages))"""
+    FROM (SELECT *, {json_of_type("try(decode(msg_value))", "OBJECT")} AS body FROM {capture}))"""
+
 
+DECODED_MESSAGES = decoded("review_messages")
 VALID_MESSAGES = f"(SELECT * FROM {DECODED_MESSAGES} WHERE status = 'valid')"
 DISTINCT_MESSAGES = f"(SELECT DISTINCT * FROM {VALID_MESSAGES})"

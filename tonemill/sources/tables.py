@@ -14,6 +14,10 @@ SCHEMAS = {
     "review_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
     "replay_files": "file_id bigint, file_name string, file_text string",
     "review_messages": "msg_offset bigint, partition_no bigint, sent_at timestamp, msg_key binary, msg_value binary",
+    "timed_messages": (
+        "msg_offset bigint, partition_no bigint, arrived_at timestamp, sent_at timestamp, "
+        "msg_key binary, msg_value binary"
+    ),
     "product_pages": "page_id bigint, url string, fetched_at timestamp, html string",
     "stored_results": RESULT_SCHEMA,
     "stop_words": "word string",

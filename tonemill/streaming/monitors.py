@@ -8,6 +8,7 @@ shuffles, which keeps a hot product or hour from overloading the task that holds
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tonemill.streaming.repeats import first_sightings, thin_repeats
 from tonemill.streaming.runner import StreamSettings, run_stream
 from tonemill.streaming.scorer import Outlet, label_records, run_scorer, start_scorer
 
+LATENESS = timedelta(hours=1)
 ALERT_MIN_NEGATIVE = 3
 ALERT_MIN_SHARE = 0.5
 ALERT_WINDOW, ALERT_SLIDE = "24 hours", "6 hours"
@@ -140,14 +142,45 @@ def run_monitor(monitor: Monitor, topic: Topic, model: SentimentModel, path: str
         run_stream(monitor.aggregate(first_sightings(records)), table.write, settings, mode="update")
 
 
+@dataclass(frozen=True)
+class _TimelyRecords:
+    """A topic without repeats and without the records that came too late. No model has a say in that."""
+
+    topic: Topic
+    lateness: timedelta
+
+    @property
+    def name(self) -> str:
+        return self.topic.name
+
+    @property
+    def watermark_delay(self) -> str:
+        """A little over the lateness, because Spark also drops a record that is exactly as late as this."""
+        return f"{self.lateness // timedelta(milliseconds=1) + 1} milliseconds"
+
+    def subscribe(self, checkpoint: str) -> DataFrame:
+        arrived = F.coalesce("arrived_at", "sent_at")
+        delay = F.unix_micros(arrived) - F.unix_micros("sent_at")
+        records = self.topic.subscribe(checkpoint).where(delay <= self.lateness // timedelta(microseconds=1))
+        records = records.select(*RECORD_KEY, F.least("sent_at", arrived).alias("sent_at"), "msg_value")
+        recent = thin_repeats(records, RECORD_KEY).withWatermark("sent_at", self.watermark_delay)
+        return recent.dropDuplicates([*RECORD_KEY, "sent_at"])
+
+
 def run_closed_hours(
-    topic: Topic, model: SentimentModel, store: Store, settings: StreamSettings, lateness: str = "1 hour"
+    topic: Topic, model: SentimentModel, store: Store, settings: StreamSettings, lateness: timedelta = LATENESS
 ) -> None:
-    """Append each hour's counts once, when records sent ``lateness`` after its end have arrived.
+    """Append each hour's counts once, when a record sent over ``lateness`` after its end has arrived.
+
+    A record that arrives over ``lateness`` after it was sent is dropped. One that is dated after its
+    arrival counts as sent then, so a wrong clock closes no hour early. Both rules look at one record
+    only, and the counts don't depend on how the records, in order of arrival, are cut into batches.
+    Where a topic has no ``arrived_at``, the latest ``sent_at`` of earlier batches takes its place.
 
-    Records for a closed hour are dropped and its state is freed, so state stays bounded. The hours
-    still open when the stream stops are written by a later run.
+    A closed hour's state is freed. The hours still open when the stream stops are written by a later run.
     """
-    with _labelled_stream(topic, model, [], settings) as records:
-        recent = thin_repeats(records, RECORD_KEY).withWatermark("sent_at", lateness)
-        run_stream(hourly_counts(recent.dropDuplicates([*RECORD_KEY, "sent_at"])), store.write, settings)
+    timely = _TimelyRecords(topic, lateness)
+    with _labelled_stream(timely, model, [], settings) as records:
+        if not model.scores_in_place:
+            records = records.withWatermark("sent_at", timely.watermark_delay)
+        run_stream(hourly_counts(records), store.write, settings)
