@@ -2,20 +2,24 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.brute_force import LABELS, macro_f1
-from tests.samples import labelled, review_rows, rows, word_model
+from tests.samples import folder_topic, labelled, once, record, records, review_rows, rows, word_model
 from tonemill.functions.text import Analyzer
 from tonemill.jobs.modelling import challenge_served_model, train_and_save
 from tonemill.learning.calibration import PLATT_FOLDS, train_calibrated_svm
-from tonemill.learning.storage import load_model, save_model
+from tonemill.learning.storage import load_model, rated_messages_learned, save_model
 from tonemill.learning.training import Recipe, cross_validate
 from tonemill.operators.splitting import stratified_split, training_quotas
 from tonemill.plans import serving, training
+from tonemill.sources.stores import Collection
+from tonemill.streaming import learning
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +149,23 @@ def test_a_running_scorer_takes_up_each_retrained_model(spark, tiny_tables):
     assert {row.model_name for row in found} == {"v0", "v1", "v2"}
     versions = [(row.partition_no, row.model_name) for row in found]
     assert versions == sorted(versions)
+
+
+def test_small_additions_and_a_crash_before_the_save_still_lead_to_models(spark, tmp_path, monkeypatch):
+    topic, rated = folder_topic(spark, tmp_path), Collection(spark, f"{tmp_path}/rated", learning.RATED_SCHEMA)
+    corpus, path = labelled(spark, review_rows([("bad", 1.0), ("good", 5.0)] * 20)), f"{tmp_path}/model"
+    trainer = MagicMock(side_effect=[word_model(spark), RuntimeError("Made-up crash"), word_model(spark)])
+    monkeypatch.setattr(learning, "train_model", trainer)
+
+    def run(min_growth: float) -> int:
+        learning.retrain_continuously(topic, corpus, rated, path, Analyzer(), once(tmp_path), min_growth=min_growth)
+        return rated_messages_learned(spark, path)
+
+    for offset, learned in enumerate([0, 2]):
+        topic.restore(records(spark, record(offset, "bad", overall=1)))
+        assert run(min_growth=0.04) == learned
+    topic.restore(records(spark, record(2, "good", overall=5)))
+    with pytest.raises(StreamingQueryException):
+        run(min_growth=0)
+    assert run(min_growth=0) == 3
+    assert trainer.call_args.args[0].count() == 43

@@ -1,5 +1,6 @@
 """The scorer at work on a replay of the captured topic, and drills of its restarts and rollouts."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -18,6 +19,7 @@ from tonemill.plans.evaluation import BASELINE_KEYWORDS, KEYWORD_LABEL
 from tonemill.plans.rehearsal import Rehearsal
 from tonemill.sources.stores import RESULT_COLUMNS, Store, write_clock
 from tonemill.streaming.learning import RATED_SCHEMA, retrain_continuously
+from tonemill.streaming.runner import start_stream
 from tonemill.streaming.scorer import (
     DOCUMENT_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -164,26 +166,26 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_continuous_retraining(spark: SparkSession, data_dir: str, recipe: Recipe = WITHOUT_REBALANCING) -> DataFrame:
     """The topic as scored by one uninterrupted scorer whose model is retrained on the ratings so far.
 
-    ``model_name`` is the version that scored a record. The trainer takes up each period only after
-    it has been scored, so no record is judged by a model that has seen it. By default the classes are
+    ``model_name`` is the version that scored a record. Scorer and trainer are two live streams over
+    the whole topic, and each period of it arrives once both have caught up. By default the classes are
     not levelled, since the neighbour search would be most of the cost of each retraining.
     """
     rehearsal = Rehearsal(spark, data_dir)
     corpus, analyzer = with_sentiment(rehearsal.tables.spread("reviews")), rehearsal.tables.analyzer()
-    path, settings = rehearsal.path("model"), rehearsal.settings()
+    path, settings = rehearsal.path("model"), replace(rehearsal.settings(), interval="200 milliseconds")
     results, rated = rehearsal.collection("results", TRACED_SCHEMA), rehearsal.collection("rated", RATED_SCHEMA)
     save_model(train_model(corpus, class_sizes(corpus), analyzer, recipe), path)
 
-    first, *later = rehearsal.capture_in_periods()
-    rehearsal.topic.restore(first)
-    always_on = replace(settings.for_stage("scorer"), interval="200 milliseconds")
-    scorer = start_scorer(rehearsal.topic, ModelFollower(spark, path), [documents(results, traced=True)], always_on)
-    try:
-        for period in later:
+    topic, outlets = rehearsal.topic, [documents(results, traced=True)]
+    topic.create()
+    with ExitStack() as running:
+        scorer = start_scorer(topic, ModelFollower(spark, path), outlets, settings.for_stage("scorer"))
+        running.callback(scorer.stop)
+        training = settings.for_stage("trainer")
+        trainer = retrain_continuously(topic, corpus, rated, path, analyzer, training, recipe, run=start_stream)
+        running.callback(trainer.stop)
+        for period in rehearsal.capture_in_periods():
+            topic.restore(period)
             scorer.processAllAvailable()
-            retrain_continuously(rehearsal.topic, corpus, rated, path, analyzer, settings.for_stage("trainer"), recipe)
-            rehearsal.topic.restore(period)
-        scorer.processAllAvailable()
-    finally:
-        scorer.stop()
+            trainer.processAllAvailable()
     return once_per_record(results.read(), "asin", "model_name", "prediction")

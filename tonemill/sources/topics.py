@@ -140,6 +140,10 @@ class FolderTopic:
         self.subscription = subscription
         self._segments = NumberedFolders(spark, path, _SEGMENT)
 
+    def create(self) -> None:
+        """Make the topic exist, so that subscribers can start before the first message."""
+        self._segments.folder.create()
+
     def _end_offset(self) -> int:
         latest = self._segments.latest()
         return 0 if latest is None else int(Folder(self.spark, self._segments.path_of(latest)).read_text(_END_MARK))

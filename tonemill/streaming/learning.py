@@ -1,12 +1,14 @@
 """Learning from the topic: current document frequencies, and retraining on rated messages."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.functions.text import Analyzer
-from tonemill.learning.storage import save_model
+from tonemill.learning.storage import rated_messages_learned, save_model
 from tonemill.learning.training import Recipe, train_model, with_sentiment
 from tonemill.operators.messages import RECORD_KEY, message_rating, valid_reviews
 from tonemill.operators.ordering import number_rows
@@ -43,30 +45,33 @@ def retrain_continuously(
     analyzer: Analyzer,
     settings: StreamSettings,
     recipe: Recipe = Recipe(),
-    min_growth: float = 0.05,
-) -> None:
+    min_growth: float = 0.0,
+    run: Callable = run_stream,
+) -> StreamingQuery | None:
     """Gather rated messages in ``rated``, and save new models trained on them and the labelled ``corpus``.
 
-    A scorer that follows ``model_path`` takes each model up with its next batch. Training waits until
-    the data has grown by ``min_growth`` since the last time, so its total cost stays in proportion
-    to the final size of the data, not to the number of batches.
+    A scorer that follows ``model_path`` takes each model up with its next batch. Every batch that
+    brings ratings leads to a model, unless ``min_growth`` asks that the data first grow by that share.
+    A model records how many ratings it has seen, so neither a restart nor a crash loses a retraining.
+    With ``run=start_stream`` the trainer works in the background and its query is returned.
     """
     reviews = with_computed(valid_reviews(topic.subscribe(settings.checkpoint)), "overall", message_rating())
     labelled = with_sentiment(reviews, keep_unrated=False).select(*RECORD_KEY, "sent_at", "review_text", "sentiment")
     corpus_size, last_id = corpus.agg(F.count("*"), F.coalesce(F.max("review_id"), F.lit(0))).first()
-    trained_on = corpus_size + rated.read().count()
+    spark, counted = corpus.sparkSession, None
 
     def learn(batch: DataFrame, tag: str) -> None:
-        nonlocal trained_on
+        nonlocal counted
+        # The history is counted once per start, and again only after a batch has failed.
+        before, counted = None if rated.has(tag) else counted, None
         rated.write(batch, tag)
-        available = corpus_size + rated.read().count()
-        if available <= trained_on * (1 + min_growth):
+        counted = rated.read().count() if before is None else before + rated.read_batch(tag).count()
+        if corpus_size + counted <= (corpus_size + rated_messages_learned(spark, model_path)) * (1 + min_growth):
             return
         added = number_rows(rated.read(), RECORD_KEY, "place").withColumn("review_id", F.col("place") + last_id + 1)
         columns = ["review_id", "review_text", "sentiment"]
         rows = corpus.select(*columns).unionByName(added.select(*columns))
-        version = save_model(train_model(rows, class_sizes(rows), analyzer, recipe), model_path)
-        logger.info("Saved model %s, trained on %d reviews", version, available)
-        trained_on = available
+        version = save_model(train_model(rows, class_sizes(rows), analyzer, recipe), model_path, counted)
+        logger.info("Saved model %s, trained on %d reviews", version, corpus_size + counted)
 
-    run_stream(first_sightings(labelled), learn, settings)
+    return run(first_sightings(labelled), learn, settings)
