@@ -1,4 +1,6 @@
 import json
+import subprocess
+import sys
 
 import pytest
 
@@ -50,6 +52,19 @@ def test_from_training_files_to_an_export(spark, run, tmp_path, capsys):
     assert sum(len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("export/*.csv")) == len(REVIEWS)
 
 
+@pytest.mark.parametrize("command", ["publish-files --topic @topic", "hold-out --training @train --replay @replay"])
+def test_every_refused_file_is_reported_even_if_spark_skips_it(spark, run, tmp_path, command):
+    # Deliberately unusable files.
+    broken = {f"bad{number}": "{" for number in range(48)} | {"empty": "", "_hidden": "[]"}
+    for name, text in (broken | {"_SUCCESS": ""}).items():
+        (tmp_path / "lines" / name).write_text(text)
+    assert run(f"{command} --input @lines --rejections @rejected") == 0
+    listed = rows(spark.read.parquet(f"{tmp_path}/rejected"), "file_name", "status")
+    reasons = {name.rpartition("/")[2]: status for name, status in listed}
+    assert set(reasons) - {"sound.jsonl"} == {*broken, "cut.jsonl"}
+    assert (reasons["empty"], reasons["_hidden"]) == ("empty_file", "hidden_name")
+
+
 def test_scoring_with_a_python_model(spark, run, tmp_path):
     assert run("publish-files --input @replay.json --topic @topic") == 0
     subscriber = "--topic @topic --checkpoint @checkpoint --from-earliest --once"
@@ -58,6 +73,39 @@ def test_scoring_with_a_python_model(spark, run, tmp_path):
     assert rows(counts) == [("Negative", 3), ("Positive", 12)]
 
 
+MODEL_SOURCE = """
+import pickle, sys
+from wording import label
+
+class Model:
+    def predict(self, texts):
+        return [label(self.word in text) for text in texts]
+
+if __name__ == "__main__":
+    model = Model()
+    model.word = "tent"
+    sys.stdout.buffer.write(pickle.dumps(model))
+"""
+
+
+def test_a_model_file_is_served_only_once_it_loads(spark, run, tmp_path):
+    (tmp_path / "made.py").write_text(MODEL_SOURCE)
+    (tmp_path / "wording.py").write_text("def label(found): return 'Negative' if found else 'Neutral'")
+    content = subprocess.run([sys.executable, tmp_path / "made.py"], capture_output=True, check=True).stdout
+    # All but the first are deliberately unusable.
+    for name, part in {"whole": content, "empty": b"", "cut": content[:-5], "number": b"I1\n."}.items():
+        (tmp_path / f"{name}.pkl").write_bytes(part)
+    assert run("publish-files --input @replay.json --topic @topic") == 0
+    score = "score --collection @collection --topic @topic --checkpoint @checkpoint --from-earliest --once"
+    assert run(f"{score} --model-file @whole.pkl") == 1
+    for name in ("absent", "empty", "cut", "number"):
+        assert run(f"{score} --model-file @{name}.pkl --model-source @made.py @wording.py") == 1
+    assert not (tmp_path / "checkpoint").exists() and not (tmp_path / "collection").exists()
+    assert run(f"{score} --model-file @whole.pkl --model-source @made.py @wording.py") == 0
+    counts = spark.read.parquet(f"{tmp_path}/collection").groupBy("prediction").count()
+    assert rows(counts) == [("Negative", 3), ("Neutral", 12)]
+
+
 def test_comparing_and_promoting(run, capsys):
     assert run("compare --input @lines --model @model") == 0
     assert run("promote --input @lines --model @model --no-rebalance") == 0

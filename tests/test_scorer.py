@@ -43,6 +43,18 @@ def test_every_outlet_gets_its_part_of_each_batch(spark, tmp_path, topic, result
     assert "bad " * 30 in printed
 
 
+@pytest.mark.parametrize(("limit", "count"), [(None, 1500), (7, 7)])
+def test_the_console_shows_the_stored_rows_of_a_large_batch(spark, tmp_path, results, capsys, limit, count):
+    topic = folder_topic(spark, tmp_path)
+    topic.restore(records(spark, *(record(offset, f"bad|\n{offset}") for offset in range(1500))).repartition(4))
+    outlets = [documents(results, traced=True), documents(scorer.Console(limit))]
+    run_scorer(topic, word_model(spark), outlets, once(tmp_path))
+    stored = rows(results.read().selectExpr("msg_offset", "string(processingTime)"))
+    _, heading, *printed = capsys.readouterr().out.splitlines()
+    assert heading == "|asin|reviewText|prediction|processingTime|" and len(printed) == len(set(printed)) == count
+    assert set(printed) <= {f"|A|bad\\|\\n{offset}|Negative|{time}|" for offset, time in stored}
+
+
 def test_one_failure_is_survived_without_doubling_a_batch(spark, tmp_path, topic, results):
     run_scorer(topic, word_model(spark), [documents(CrashOnce(results), traced=True)], once(tmp_path, restarts=1))
     assert rows(results.read(), "msg_offset", "prediction") == EXPECTED

@@ -20,7 +20,7 @@ from tonemill.cli.options import (
     required,
 )
 from tonemill.errors import TonemillError
-from tonemill.jobs import feeding, modelling, rescoring
+from tonemill.jobs import feeding, holdout, modelling, rescoring
 from tonemill.jobs.loading import FAULTY_FILE_SCHEMA, load_training_reviews
 from tonemill.learning.storage import LIVE, listed_model, load_model, save_model
 from tonemill.operators.json_lines import check_files
@@ -29,7 +29,7 @@ from tonemill.operators.splitting import TEST
 from tonemill.session import materialize
 from tonemill.sources.addresses import open_result_table, open_topic
 from tonemill.sources.csv_export import export_csv
-from tonemill.sources.review_files import read_lines, read_whole_files
+from tonemill.sources.review_files import read_lines, read_whole_files, unread_files
 from tonemill.sources.stores import RESULT_COLUMNS, result_table
 from tonemill.sources.tables import Tables
 
@@ -49,13 +49,28 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _training_reviews(spark: SparkSession, options: Namespace) -> DataFrame:
-    return load_training_reviews(read_lines(spark, options.input), rejections_of(spark, options, FAULTY_FILE_SCHEMA))
+    rejections = rejections_of(spark, options, FAULTY_FILE_SCHEMA)
+    return load_training_reviews(read_lines(spark, options.input), rejections, unread_files(spark, options.input))
 
 
 @command(_FILES, _OUTPUT)
 def validate(spark: SparkSession, options: Namespace) -> None:
     """Tell for every training file whether it would load, and where it breaks."""
-    _deliver(check_files(read_lines(spark, options.input)), options)
+    checked = check_files(read_lines(spark, options.input))
+    _deliver(checked.unionByName(unread_files(spark, options.input), allowMissingColumns=True), options)
+
+
+@command(
+    _FILES,
+    required("--training", "new folder for the JSON-lines files to train on"),
+    required("--replay", "new folder for the held-out JSON array files"),
+    REJECTIONS,
+)
+def hold_out(spark: SparkSession, options: Namespace) -> None:
+    """Split a dump of reviews into files to train on and unseen files to publish."""
+    lines, unread = read_lines(spark, options.input), unread_files(spark, options.input)
+    rejections = rejections_of(spark, options, FAULTY_FILE_SCHEMA)
+    holdout.write_holdout(lines, options.training, options.replay, rejections, unread)
 
 
 @command(_FILES, MODEL, REJECTIONS, *RECIPE)
@@ -108,7 +123,8 @@ def try_model(spark: SparkSession, options: Namespace) -> None:
 def publish_files(spark: SparkSession, options: Namespace) -> None:
     """Publish every element of JSON array files as an unkeyed message."""
     rejections = rejections_of(spark, options, feeding.UNREADABLE_FILE_SCHEMA)
-    feeding.feed_replay_files(read_whole_files(spark, options.input), open_topic(spark, options.topic), rejections)
+    files, unread = read_whole_files(spark, options.input), unread_files(spark, options.input)
+    feeding.feed_replay_files(files, open_topic(spark, options.topic), rejections, unread)
 
 
 @command(required("--input", "Parquet table with page_id and html"), TOPIC)
@@ -162,6 +178,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 COMMANDS = (
     validate,
+    hold_out,
     train,
     compare,
     promote,

@@ -50,7 +50,7 @@ def command(*options: Option) -> Callable[[Callable], Command]:
 MODEL = required("--model", "folder of the model's versions")
 TOPIC = required("--topic", "kafka://host:port/topic, or a folder")
 RESULT_TABLE = required("--table", "the keyed result table: cassandra://host/keyspace.table, or a folder")
-REJECTIONS = optional("--rejections", "where to list the files that were refused")
+REJECTIONS = optional("--rejections", "where to list the files that were refused; without it, in the shared folder")
 STOP_WORDS = optional("--stop-words", "text file with one word per line; without it, Spark's English list")
 
 RECIPE = (

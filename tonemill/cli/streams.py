@@ -2,6 +2,7 @@
 
 import pkgutil
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,7 @@ from tonemill.learning.training import with_sentiment
 from tonemill.operators.python_model import PythonClassifier
 from tonemill.operators.vocabulary import document_frequencies
 from tonemill.sources.addresses import open_collection, open_result_table, open_topic
+from tonemill.sources.model_files import load_model_file
 from tonemill.sources.review_files import watch_lines
 from tonemill.sources.stores import Collection
 from tonemill.sources.topics import Subscription, Topic
@@ -64,24 +66,32 @@ def _topic(spark: SparkSession, options: Namespace) -> Topic:
 
 
 def _served_model(spark: SparkSession, options: Namespace) -> Classifier | scorer.ModelFollower:
-    if bool(options.model) == bool(options.python_model):
-        raise TonemillError("Give either --model or --python-model")
+    if sum(map(bool, (options.model, options.model_file, options.python_model))) != 1:
+        raise TonemillError("Give one of --model, --model-file and --python-model")
+    if options.model_file:
+        return load_model_file(spark, options.model_file, options.model_source or ())
     if options.model:
         return scorer.ModelFollower(spark, options.model) if options.follow_model else load_model(spark, options.model)
     try:
-        return PythonClassifier(pkgutil.resolve_name(options.python_model), options.python_model)
-    except (ImportError, AttributeError, ValueError) as error:
-        raise ModelNotFoundError(f"Cannot import {options.python_model}: {error}") from error
+        model = pkgutil.resolve_name(options.python_model)
+        if not hasattr(model, "predict"):
+            # Try the loader now, so that it cannot fail at the first batch instead.
+            model()
+    except Exception as error:
+        raise ModelNotFoundError(f"Cannot load {options.python_model}: {error}") from error
+    return PythonClassifier(model, options.python_model)
 
 
 @command(
     optional("--model", "folder of the model's versions"),
+    optional("--model-file", "instead, a pickled object with predict(texts)"),
+    optional("--model-source", "the Python files that define the classes in --model-file", nargs="+"),
     optional("--python-model", "instead, module:name of an object with predict(texts) or of a function that loads one"),
     *_SUBSCRIBER,
     optional("--collection", "where to append results: mongodb://host/database.collection, or a folder"),
     optional("--table", "where to upsert results: cassandra://host/keyspace.table, or a folder"),
     optional("--quarantine", "where to keep invalid records"),
-    optional("--console-rows", "rows to print per batch; 0 prints nothing", type=int, default=scorer.CONSOLE_ROWS),
+    optional("--console-rows", "print only so many rows of a batch instead of all; 0 prints nothing", type=int),
     switch("--traced", "store partition, offset and model name with each result in the collection"),
     switch("--follow-model", "take up new versions of the model without a stop"),
 )
@@ -95,7 +105,7 @@ def score(spark: SparkSession, options: Namespace) -> None:
         outlets.append(scorer.keyed_rows(open_result_table(spark, options.table), topic.name))
     if options.quarantine:
         outlets.append(scorer.quarantine(open_collection(spark, options.quarantine, scorer.QUARANTINE_SCHEMA)))
-    if options.console_rows:
+    if options.console_rows != 0:
         outlets.append(scorer.documents(scorer.Console(options.console_rows)))
     if not outlets:
         raise TonemillError("The results would go nowhere: give --collection, --table or --console-rows")
@@ -109,11 +119,11 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     run_monitor(MONITORS[options.kind], _topic(spark, options), model, options.output, _settings(options))
 
 
-@command(MODEL, _OUTPUT, optional("--lateness", "how long an hour stays open", default="1 hour"), *_SUBSCRIBER)
+@command(MODEL, _OUTPUT, optional("--lateness", "minutes that a record may be late", type=int, default=60), *_SUBSCRIBER)
 def close_hours(spark: SparkSession, options: Namespace) -> None:
     """Append each hour's counts once, when the hour has closed."""
     model, hours = load_model(spark, options.model), open_collection(spark, options.output, HOURLY_SCHEMA)
-    run_closed_hours(_topic(spark, options), model, hours, _settings(options), options.lateness)
+    run_closed_hours(_topic(spark, options), model, hours, _settings(options), timedelta(minutes=options.lateness))
 
 
 @command(required("--input", "folder in which Parquet files with html arrive"), MODEL, _OUTPUT, *_STREAM)
@@ -144,16 +154,17 @@ def update_idf(spark: SparkSession, options: Namespace) -> None:
 @command(
     required("--corpus", _CORPUS_HELP),
     required("--rated", "folder in which rated messages are gathered"),
+    optional("--min-growth", "share by which the data must grow before the next training", type=float, default=0.0),
     MODEL,
     *_SUBSCRIBER,
     *RECIPE,
 )
 def retrain(spark: SparkSession, options: Namespace) -> None:
-    """Save a new version of the model whenever enough rated messages have arrived."""
+    """Save a new version of the model whenever rated messages have arrived."""
     recipe, analyzer = recipe_of(options), analyzer_of(spark, options)
     corpus = with_sentiment(spark.read.parquet(options.corpus), recipe.keep_unrated)
-    rated = Collection(spark, options.rated, RATED_SCHEMA)
-    retrain_continuously(_topic(spark, options), corpus, rated, options.model, analyzer, _settings(options), recipe)
+    topic, rated = _topic(spark, options), Collection(spark, options.rated, RATED_SCHEMA)
+    retrain_continuously(topic, corpus, rated, options.model, analyzer, _settings(options), recipe, options.min_growth)
 
 
 COMMANDS = (score, monitor, close_hours, score_pages, ingest, update_idf, retrain)

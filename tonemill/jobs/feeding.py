@@ -13,11 +13,13 @@ from tonemill.sources.topics import WritableTopic, publish
 UNREADABLE_FILE_SCHEMA = "file_id bigint, file_name string, status string"
 
 
-def feed_replay_files(files: DataFrame, topic: WritableTopic, rejections: Store | None = None) -> int:
+def feed_replay_files(
+    files: DataFrame, topic: WritableTopic, rejections: Store | None = None, unread: DataFrame | None = None
+) -> int:
     """Publish every element of the files that are one JSON array, and report the other files."""
     parsed = materialize(parse_replay_files(files))
-    unreadable = parsed.where(F.col("elements").isNull())
-    report_rejected(unreadable.select("file_id", "file_name", F.lit("not_a_json_array").alias("status")), rejections)
+    unreadable = parsed.where(F.col("elements").isNull()).select("file_id", "file_name")
+    report_rejected(unreadable.withColumn("status", F.lit("not_a_json_array")), rejections, unread=unread)
     return publish(replay_messages(parsed), topic)
 
 

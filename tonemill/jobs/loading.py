@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tonemill.operators.json_lines import accepted_reviews, faulty_files
-from tonemill.session import materialize
-from tonemill.sources.stores import Store
+from tonemill.operators.json_lines import accepted_lines, faulty_files, with_review_fields
+from tonemill.session import materialize, new_workspace
+from tonemill.sources.stores import Collection, Store
 
 logger = logging.getLogger(__name__)
 
@@ -15,28 +15,41 @@ FAULTY_FILE_SCHEMA = (
     "missing_columns string, status string"
 )
 
-_LOGGED_FILES = 20
 
+def report_rejected(
+    files: DataFrame, store: Store | None, tag: str | None = None, unread: DataFrame | None = None
+) -> None:
+    """Write every refused file, with the reason, to the store, or else to a new table in the shared folder.
 
-def report_rejected(files: DataFrame, store: Store | None, tag: str | None = None) -> None:
-    """Log how many files were refused and why the first few were. The store gets all of them."""
-    first = files.orderBy("file_name").take(_LOGGED_FILES + 1)
-    if not first:
-        return
-    count = files.count() if len(first) > _LOGGED_FILES else len(first)
-    logger.warning("Rejected %d files:%s", count, "".join(f"\n  {row.asDict()}" for row in first[:_LOGGED_FILES]))
-    if store is not None:
+    ``unread`` adds the ``file_name`` and ``status`` of files that gave no rows. The log says where the list is.
+    """
+    files = files if unread is None else files.unionByName(unread, allowMissingColumns=True)
+    if count := files.count():
+        store = store or Collection(files.sparkSession, f"{new_workspace(files.sparkSession)}/rejected", files.schema)
         store.write(files, tag)
+        place = store.folder.path if isinstance(store, Collection) else "the store of rejections"
+        logger.warning("Rejected %d files, which are listed in %s", count, place)
 
 
-def load_reviews(lines: DataFrame, rejections: Store | None = None, tag: str | None = None) -> DataFrame:
-    """The reviews in the lines of sound files. A file with a bad line or a missing column is refused whole."""
+def refuse_faulty_files(
+    lines: DataFrame, rejections: Store | None = None, tag: str | None = None, unread: DataFrame | None = None
+) -> DataFrame:
+    """The lines of sound files. A file with a bad line or a missing column is refused whole and reported."""
     faulty = materialize(faulty_files(lines))
-    report_rejected(faulty, rejections, tag)
-    return accepted_reviews(lines, faulty)
+    report_rejected(faulty, rejections, tag, unread)
+    return accepted_lines(lines, faulty)
 
 
-def load_training_reviews(lines: DataFrame, rejections: Store | None = None) -> DataFrame:
+def load_reviews(
+    lines: DataFrame, rejections: Store | None = None, tag: str | None = None, unread: DataFrame | None = None
+) -> DataFrame:
+    """The reviews in the lines of sound files."""
+    return with_review_fields(refuse_faulty_files(lines, rejections, tag, unread)).drop("line_text")
+
+
+def load_training_reviews(
+    lines: DataFrame, rejections: Store | None = None, unread: DataFrame | None = None
+) -> DataFrame:
     """The loaded reviews under their ``line_id``, parsed once for all the passes of a training job."""
-    reviews = load_reviews(lines, rejections).withColumnRenamed("line_id", "review_id")
+    reviews = load_reviews(lines, rejections, unread=unread).withColumnRenamed("line_id", "review_id")
     return materialize(reviews.select("review_id", "review_text", "overall"))

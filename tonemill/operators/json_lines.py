@@ -46,13 +46,17 @@ def faulty_files(lines: DataFrame) -> DataFrame:
     return check_files(lines).where(F.col("status") != OK)
 
 
-def accepted_reviews(lines: DataFrame, faulty: DataFrame) -> DataFrame:
-    """The lines outside the faulty files, with ``asin``, ``review_text`` and ``overall`` for their text."""
-    accepted = lookup(lines, faulty.select("file_name"), ["file_name"], F.xxhash64("line_no", "line_text"), "left_anti")
+def accepted_lines(lines: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The lines outside the faulty files."""
+    return lookup(lines, faulty.select("file_name"), ["file_name"], F.xxhash64("line_no", "line_text"), "left_anti")
+
+
+def with_review_fields(lines: DataFrame) -> DataFrame:
+    """Add ``asin``, ``review_text`` and ``overall`` to good lines."""
     review = F.col("_review")
     fields = {"asin": review["asin"], "review_text": review["reviewText"], "overall": to_number(review["overall"])}
-    parsed = with_computed(accepted, "_review", object_fields("line_text", list(REVIEW_FIELDS)))
-    return parsed.withColumns(fields).drop("_review", "line_text")
+    parsed = with_computed(lines, "_review", object_fields("line_text", list(REVIEW_FIELDS)))
+    return parsed.withColumns(fields).drop("_review")
 
 
 def field_census(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,17 @@
 """The JSON-lines training files, as archived line by line in the table ``review_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonemill.functions.json_text import array_elements
+from tonemill.jobs.holdout import write_holdout
 from tonemill.jobs.loading import load_reviews
-from tonemill.operators.json_lines import check_files, field_census
+from tonemill.learning.training import with_sentiment
+from tonemill.operators.json_lines import check_files, field_census, with_review_fields
+from tonemill.operators.splitting import TEST, TRAIN
 from tonemill.plans import sql_parts as sql
+from tonemill.session import new_workspace
+from tonemill.sources.review_files import read_whole_files
 from tonemill.sources.tables import Tables
 
 _PARSED_LINES = f"(SELECT *, {sql.json_of_type('line_text', 'OBJECT')} AS body FROM review_lines)"
@@ -44,6 +51,18 @@ SELECT line_id, body ->> 'asin' AS asin, body ->> 'reviewText' AS review_text,
 FROM {_PARSED_LINES} WHERE file_name IN (SELECT file_name FROM ({FILE_CHECKS_SQL}) WHERE status = 'ok')"""
 
 
+def write_holdout_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound files' records, split into training files and held-out replay files and read back from those."""
+    workspace = new_workspace(spark)
+    training, replay = f"{workspace}/training", f"{workspace}/replay"
+    write_holdout(Tables(spark, data_dir).spread("review_lines"), training, replay)
+    lines = spark.read.text(training, lineSep="\n").select(F.lit(TRAIN), "value")
+    elements = read_whole_files(spark, replay).select(F.lit(TEST), F.explode(array_elements("file_text")))
+    records = with_sentiment(with_review_fields(lines.union(elements).toDF("split", "line_text")))
+    record_json = F.col("line_text").alias("record_json")
+    return records.select("split", "sentiment", "asin", "review_text", "overall", record_json)
+
+
 def jsonl_field_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field that occurs in the files, with how often and with which kinds of value."""
     return field_census(Tables(spark, data_dir).spread("review_lines"))

@@ -64,19 +64,25 @@ class Folder:
         return self._files.getContentSummary(self._at()).getLength()
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
 
         def write(path: str) -> None:
             stream = self._files.create(self._hadoop_path(path), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 

@@ -1,17 +1,20 @@
-"""Review files as rows of text: JSON-lines files line by line, replay files whole.
+"""Review files as rows of text: JSON-lines files line by line, replay files whole."""
 
-Spark passes over files of zero bytes, so those give no row and appear in no report.
-"""
+import math
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import lookup
 from tonemill.operators.ordering import running_total
-from tonemill.session import listing_settings, materialize, session_settings
-from tonemill.sources.folders import NumberedFolders
+from tonemill.session import empty_frame, listing_settings, materialize, session_settings
+from tonemill.sources.folders import Folder, NumberedFolders
+
+ARRAY_FILE_BYTES = 8 * 1024 * 1024
 
 _LINES_PER_PART = 10_000
+_SUCCESS_MARKER = "_SUCCESS"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -19,22 +22,35 @@ def _file_name() -> Column:
     return F.col("_metadata.file_path").alias("file_name")
 
 
+def _placed_lines(text: DataFrame, file_name: Column) -> DataFrame:
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return text.select(file_name.alias("file_name"), split, F.col("value").alias("line_text"))
+
+
+def unread_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``status`` of the files under ``path`` that Spark's readers pass over without a word."""
+    unread = []
+    for address, size in Folder(spark, path).files():
+        name = posixpath.basename(address)
+        if name != _SUCCESS_MARKER and (not size or name.startswith(("_", "."))):
+            unread.append((address, "hidden_name" if size else "empty_file"))
+    schema = "file_name string, status string"
+    return spark.createDataFrame(unread, schema) if unread else empty_frame(spark, schema)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id``, ``file_name``, ``line_no`` and ``line_text`` of the text files under ``path``.
+    """``line_id``, ``file_name``, ``line_no`` and ``line_text`` of the text files under ``path``."""
+    return number_lines(_placed_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), _file_name()))
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Replace ``split`` by ``line_id`` and ``line_no`` in lines that stand in the order in which they were read.
 
     Large files are read in parallel. Each split numbers its own lines, and the line counts of the
     splits before it supply the rest, so the numbers don't depend on how the files were divided.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    split_key = ["file_name", "split_start"]
+    lines = materialize(placed.withColumn("read_order", F.monotonically_increasing_id()))
+    split_key = ["file_name", "split"]
     splits = lines.groupBy(*split_key).agg(F.min("read_order").alias("first_read"), F.count("*").alias("lines"))
     splits = running_total(splits, split_key, "lines", "lines_before").withColumn(
         "lines_before_file", F.min("lines_before").over(Window.partitionBy("file_name"))
@@ -51,8 +67,21 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.xxhash64(_file_name()).alias("file_id"), _file_name(), F.col("value").alias("file_text"))
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the JSON texts in ``line_text`` as JSON-lines files to a new folder."""
+    lines.select(F.translate("line_text", "\r\n", "  ")).write.text(folder)
+
+
+def write_arrays(lines: DataFrame, folder: str, file_bytes: int = ARRAY_FILE_BYTES) -> None:
+    """Write the JSON texts in ``line_text`` to a new folder, as files of one array of about ``file_bytes`` each."""
+    size = lines.agg(F.sum(F.octet_length("line_text"))).first()[0] or 1
+    files = lines.groupBy(F.pmod(F.xxhash64("line_id"), F.lit(math.ceil(size / file_bytes))))
+    array = F.concat(F.lit("["), F.array_join(F.collect_list("line_text"), ",\n"), F.lit("]"))
+    files.agg(array.alias("array")).select("array").write.option("maxRecordsPerFile", 1).text(folder)
+
+
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``file_name`` and ``line_text`` of the text files that arrive in a folder.
+    """A stream of ``file_name``, ``split`` and ``line_text`` of the text files that arrive in a folder.
 
     A file is never divided between batches, and goes by its path. The exception is what
     :func:`unpack_lines` delivers: the parts in a subfolder ``file_name=<name>`` count as one file of
@@ -68,18 +97,18 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     for _ in range(3):
         given = F.try_url_decode(given)
     given = F.replace(given, F.lit(_EMPTY_PARTITION_VALUE), F.lit(""))
-    return text.select(F.coalesce(given, _file_name()).alias("file_name"), F.col("value").alias("line_text"))
+    return _placed_lines(text, F.coalesce(given, _file_name()))
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
     """Deliver a table of ``file_name``, ``line_no`` and ``line_text`` to a folder as text files, all at once.
 
-    A long file is written in parts, by several tasks.
+    A long file is written in parts, by several tasks. The parts' names sort in the order of their lines.
     """
-    spark = lines.sparkSession
+    spark, part = lines.sparkSession, F.floor(F.col("line_no") / _LINES_PER_PART)
     files = (
         lines.withColumn("file_name", F.url_encode("file_name"))
-        .repartition(spark.sparkContext.defaultParallelism, "file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+        .repartitionByRange(spark.sparkContext.defaultParallelism, "file_name", part)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
     )

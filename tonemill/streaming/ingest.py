@@ -1,10 +1,10 @@
 """Continuous loading of JSON-lines files into the labelled training table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tonemill.jobs.loading import load_reviews
 from tonemill.learning.training import with_sentiment
+from tonemill.sources.review_files import number_lines
 from tonemill.sources.stores import Store
 from tonemill.streaming.runner import StreamSettings, run_stream
 
@@ -15,7 +15,7 @@ def ingest_reviews(lines: DataFrame, table: Store, settings: StreamSettings, rej
     """Append the labelled reviews of each sound file in a stream of lines, and report the other files."""
 
     def ingest(batch: DataFrame, tag: str) -> None:
-        reviews = load_reviews(batch.withColumn("line_no", F.lit(None).cast("bigint")), rejections, tag)
-        table.write(with_sentiment(reviews).drop("line_no"), tag)
+        reviews = load_reviews(number_lines(batch), rejections, tag)
+        table.write(with_sentiment(reviews).drop("line_id", "line_no"), tag)
 
     run_stream(lines, ingest, settings)

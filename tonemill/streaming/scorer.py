@@ -1,5 +1,6 @@
 """The scorer: read the review topic, label each message once, and hand the batch to every outlet."""
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ DOCUMENT_SCHEMA = "asin string, reviewText string, prediction string, processing
 TRACED_SCHEMA = f"{DOCUMENT_SCHEMA}, partition_no bigint, msg_offset bigint, model_name string"
 QUARANTINE_SCHEMA = "partition_no bigint, msg_offset bigint, sent_at timestamp, reason string, msg_value binary"
 
-CONSOLE_ROWS = 20
+_CELL_ESCAPES = str.maketrans({"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r"})
 
 
 def label_records(records: DataFrame, model: Classifier) -> DataFrame:
@@ -40,13 +41,19 @@ class Outlet:
 
 @dataclass(frozen=True)
 class Console:
-    """Prints the first ``rows`` rows of each batch, without shortening any cell."""
+    """Prints every row of each batch on a line of its own, without shortening any cell.
 
-    rows: int = CONSOLE_ROWS
+    Rows are fetched one partition at a time. With a ``limit``, only that many of a batch are printed.
+    """
+
+    limit: int | None = None
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         print(f"Batch {tag}")
-        rows.show(self.rows, truncate=False)
+        cells = rows.select(*(F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns))
+        shown = cells.toLocalIterator(prefetchPartitions=True) if self.limit is None else cells.take(self.limit)
+        for row in itertools.chain([rows.columns], shown):
+            print(f"|{'|'.join(cell.translate(_CELL_ESCAPES) for cell in row)}|")
 
 
 def documents(store: Store, traced: bool = False) -> Outlet:
