@@ -51,20 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     salted, so the centre of a huge star is spread over all tasks.
     """
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
-    salt = F.pmod(F.xxhash64(other), F.lit(shuffle_partitions(links.sparkSession)))
-    both_ways = F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))
+    salt = F.pmod(F.xxhash64(other), F.lit(shuffle_partitions(links.sparkSession))).alias("salt")
+    reverse = F.struct(other.alias("node"), node.alias("other"), F.lit(None).alias("salt"))
+    neighbours = F.min(other).alias("lowest"), F.max(other).alias("highest"), F.collect_set("salt").alias("salts")
+    downwards = F.greatest(node, other), F.least(node, other)
+    links = links.select(*downwards).toDF("node", "other").distinct()
     for small_star in itertools.cycle((True, False)):
-        ends = settle(links).select(F.inline(both_ways)).withColumn("salt", salt)
-        nodes = settle(
-            ends.groupBy(node).agg(
-                F.min(other).alias("lowest"), F.max(other).alias("highest"), F.collect_set("salt").alias("salts")
-            )
-        )
+        links = settle(links.mapInArrow(_contract, LINK_SCHEMA))
+        links = links.select(*downwards[:: 1 if small_star else -1]).toDF("node", "other").select("*", salt)
+        nodes = settle(links.select(F.inline(F.array(F.struct("*"), reverse))).groupBy(node).agg(*neighbours))
         if nodes.where((lowest < node) & (lowest != F.col("highest"))).isEmpty():
             return nodes.select(node, F.least(node, lowest).alias("component"))
-        ends = ends.join(nodes.select(node, lowest, F.explode("salts").alias("salt")), ["node", "salt"])
+        links = links.join(nodes.select(node, lowest, F.explode("salts").alias("salt")), ["node", "salt"])
         if small_star:
-            links = ends.where(other < node).select(F.when(other == lowest, node).otherwise(other), lowest)
+            links = links.select(F.when(other == lowest, node).otherwise(other).alias("node"), lowest)
         else:
-            links = ends.where(other > node).select(other, F.least(node, lowest))
-        links = links.toDF("node", "other").mapInArrow(_contract, LINK_SCHEMA)
+            links = links.select(other, F.least(node, lowest).alias("lowest"))

@@ -8,19 +8,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonemill.functions.columns import array_sum
 from tonemill.functions.hashing import DEFAULT_SEED
 from tonemill.llm.batches import whole_groups
 from tonemill.llm.components import LINK_SCHEMA
 from tonemill.llm.frames import settle
 from tonemill.llm.windows import scramble
+from tonemill.operators.ordering import top_per_group
 
 TILE_SIZE = 128
 
 _MEMBERS_AT_ONCE = 2000
 _ROUNDING = 1e-9
+_SIZE_CLASS_RATIO = 1.04
+_LEADER_CANDIDATES = 16
 
 
 @dataclass(frozen=True)
@@ -73,19 +77,18 @@ def _needed_overlap(size, other_size, similarity: float):
 
 
 def _span_tile(nodes: dict[int, list[frozenset]], similarity: float) -> Iterator[tuple[int, int]]:
-    """Links that span each group of similar nodes. A node that has been reached is compared no more."""
+    """Links to the smallest node of each group of similar ones. A node that has been reached is compared no more."""
 
     def alike(ours: list[frozenset], theirs: list[frozenset]) -> bool:
         return any(len(a & b) >= _needed_overlap(len(a), len(b), similarity) for a in ours for b in theirs)
 
     while nodes:
-        root, sets = nodes.popitem()
-        frontier = [sets]
-        while frontier and nodes:
-            sets = frontier.pop()
-            for node in [node for node, theirs in nodes.items() if alike(sets, theirs)]:
-                frontier.append(nodes.pop(node))
-                yield node, root
+        group = [nodes.popitem()]
+        for _, sets in group:
+            reached = [node for node, theirs in nodes.items() if alike(sets, theirs)]
+            group.extend((node, nodes.pop(node)) for node in reached)
+        smallest, *others = sorted(node for node, _ in group)
+        yield from ((node, smallest) for node in others)
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -100,44 +103,65 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], similarity: float) -> Itera
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
 
-def _compare_with_leaders(crowds: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Compare the members of crowded buckets with the most typical one, which settles nearly all of them.
+def _jaccard(other: Column) -> Column:
+    return F.array_size(F.array_intersect("shingles", other)) / F.array_size(F.array_union("shingles", other))
 
-    A shingle that only one member has is shared with nobody. Members with too many such shingles to
-    match anyone are left out, and the member with the smallest share of them is the ``leader``.
+
+def _leaders(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each crowded bucket a ``leader`` near its centre: the medoid of the few members that collide most."""
+    collisions = crowds.withColumn("collisions", F.sum("members").over(Window.partitionBy("node")))
+    likely = top_per_group(collisions, ["bucket"], [F.desc("collisions"), "node"], _LEADER_CANDIDATES, "place")
+    panels = likely.join(sets, "node").withColumn("panel", F.collect_list("shingles").over(Window.partitionBy("bucket")))
+    closeness = array_sum(F.sort_array(F.transform("panel", _jaccard)))
+    return settle(panels.groupBy("bucket").agg(F.max(F.struct(closeness, "node"))["node"].alias("leader")))
+
+
+def _follow_leaders(crowds: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare each member with the leader of its largest bucket, which settles most of a flood of near copies.
+
+    Its ``label`` is that leader if the two are similar, and else itself. ``shared`` counts the shingles
+    that it has in common with any other member, and so bounds every overlap.
     """
-    held = sets.join(crowds, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    led = crowds.join(_leaders(crowds, sets), "bucket").groupBy("node")
+    members = settle(sets.join(led.agg(F.max(F.struct("members", "leader"))["leader"].alias("leader")), "node"))
+    held = members.select("node", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     private = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
-    members = settle(crowds.join(sets, "node").join(private, "node", "left").fillna({"private": 0}))
-    size = F.array_size("shingles")
-    leader = F.min(F.struct(F.col("private") / size, "node", "shingles")).alias("leader")
-    members = members.join(settle(members.groupBy("bucket").agg(leader, F.min(size).alias("smallest"))), "bucket")
-    may_match = size - F.col("private") >= _needed_overlap(size, F.greatest("smallest", size * similarity), similarity)
-    overlap = F.array_size(F.array_intersect("shingles", "leader.shingles"))
-    follows = overlap >= _needed_overlap(size, F.array_size("leader.shingles"), similarity)
-    members = members.where(may_match).withColumn("leader", F.when(follows, F.col("leader.node")))
-    return settle(members.drop("private", "smallest"))
+    leaders = members.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
+    label = F.when(_jaccard(F.col("leading")) >= similarity, F.col("leader")).otherwise(F.col("node"))
+    shared = F.array_size("shingles") - F.coalesce("private", F.lit(0))
+    compared = members.join(private, "node", "left").join(leaders, "leader")
+    return settle(compared.select("node", "shingles", label.alias("label"), shared.alias("shared")))
 
 
-def _stray_tiles(compared: DataFrame, tile_size: int) -> DataFrame:
-    """Tiles in which each member that follows no leader meets the rest of its bucket, so that no link is lost."""
+def _stray_tiles(members: DataFrame, similarity: float, tile_size: int) -> DataFrame:
+    """Tiles in which the strays of a bucket meet every member that they could match, so that no link is lost.
 
-    def block(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
+    A stray is a member without its bucket's commonest label. It visits only those size classes of the
+    bucket for which it has enough shared shingles.
+    """
+    size = F.array_size("shingles")
+    members = members.withColumn("grid", F.xxhash64("bucket", F.floor(F.log(_SIZE_CLASS_RATIO, size))))
+    by_label = members.groupBy("bucket", "grid", "label").agg(
+        F.min(size).alias("size"), F.max("shared").alias("shared"), F.count("*").alias("rows")
+    )
+    classes = by_label.groupBy("bucket", "grid").agg(
+        F.min("size").alias("smallest"),
+        F.max("shared").alias("most_shared"),
+        F.ceil(F.sum("rows") / tile_size).alias("down"),
+        F.max(F.max(F.struct("rows", "label"))).over(Window.partitionBy("bucket"))["label"].alias("main_label"),
+    )
+    may_match = F.least("shared", "most_shared") >= _needed_overlap(size, F.col("smallest"), similarity)
+    visits = members.drop("grid").join(settle(classes), "bucket").where(F.col("label") != F.col("main_label"))
+    visits = settle(visits.where(may_match).select("grid", "down", "node", "label", "shingles"))
+    grids = settle(visits.groupBy("grid", "down").agg(F.ceil(F.count("*") / tile_size).alias("across")))
 
-    def tiles(blocks: str, tile_of) -> Column:
-        return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1), tile_of)
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = rows.join(grids, "grid").withColumn(other, F.explode(F.sequence(F.lit(1), F.col(other).cast("int"))))
+        blocks = blocks.withColumn(own, F.pmod(F.xxhash64("node"), own).cast("int") + 1)
+        return blocks.select(F.xxhash64("grid", "across", "down").alias("tile"), "label", "shingles")
 
-    is_stray = F.col("leader").isNull()
-    grids = compared.groupBy("bucket").agg(
-        F.ceil(F.count_if(is_stray) / tile_size).alias("across"), F.ceil(F.count("*") / tile_size).alias("down")
-    )
-    placed = compared.join(settle(grids.where(F.col("across") > 0)), "bucket")
-    as_member = tiles("across", lambda column: F.xxhash64("bucket", column, block("down")))
-    as_stray = F.when(is_stray, tiles("down", lambda row: F.xxhash64("bucket", block("across"), row)))
-    tile = F.explode(F.array_union(as_member, F.coalesce(as_stray, as_member))).alias("tile")
-    return placed.select(tile, F.coalesce("leader", "node").alias("node"), "shingles")
+    return dealt(visits.drop("down"), "across", "down").union(dealt(members, "down", "across"))
 
 
 def verified_links(buckets: DataFrame, sets: DataFrame, similarity: float, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -148,11 +172,11 @@ def verified_links(buckets: DataFrame, sets: DataFrame, similarity: float, tile_
     """
     is_crowded = F.col("members") > tile_size
     tiles = buckets.where(~is_crowded).join(sets, "node").select(F.col("bucket").alias("tile"), "node", "shingles")
-    to_leaders = None
-    if not buckets.where(is_crowded).isEmpty():
-        compared = _compare_with_leaders(buckets.where(is_crowded), sets, similarity)
-        to_leaders = compared.where(F.col("leader") != F.col("node")).select("node", "leader")
-        tiles = tiles.union(_stray_tiles(compared, tile_size))
+    crowds, to_leaders = buckets.where(is_crowded), None
+    if not crowds.isEmpty():
+        labelled = _follow_leaders(crowds, sets, similarity)
+        to_leaders = labelled.where(F.col("label") != F.col("node")).select("node", "label")
+        tiles = tiles.union(_stray_tiles(settle(crowds.join(labelled, "node")), similarity, tile_size))
     verify = partial(_verify_tiles, similarity=similarity)
     links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, LINK_SCHEMA)
     return links if to_leaders is None else links.union(to_leaders)
