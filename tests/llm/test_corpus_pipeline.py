@@ -15,7 +15,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tiny_tables, tmp_path
     words = list(dict.fromkeys(word for row in english for word in row.text.split() if word.isalpha()))
     passage, first, second, clean = (" ".join(words[start:600:4]) for start in range(4))
     # Made up for the test from the corpus's words.
-    planted = {-1: None, -2: "123 !!!", -3: clean, -4: clean.upper(), -5: f"{second}\n{passage}", -6: f"{first}\n{passage}"}
+    planted = {-1: None, -2: "123 !!!", -3: clean, -4: clean.upper()}
+    planted |= {-5: f"{second}\n{passage}", -6: f"{first}\n{passage}"}
     rows = [(doc_id, text, None, None, len(text or "")) for doc_id, text in planted.items()]
     docs = given.union(table(spark, [*rows, rows[3]], SCHEMA))
     docs = with_clashing_columns(docs, "row", "kept", "removed", "size", "score", "copies", "n_tokens")

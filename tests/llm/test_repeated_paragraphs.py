@@ -57,7 +57,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(table(spark, rows, DOCUMENTS), "node", "cluster", "bands", "removed", "kept")
     cut = remove_repeated_paragraphs(docs)
     assert cut.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.kept) for row in cut.collect()) == [(0, text), (3, text), (3, text), (5, ""), (6, "")]
+    found = sorted((row.doc_id or 0, row.kept) for row in cut.collect())
+    assert found == [(0, text), (3, text), (3, text), (5, ""), (6, "")]
 
 
 def test_an_empty_table_stays_empty(spark):

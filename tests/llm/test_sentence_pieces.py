@@ -23,11 +23,15 @@ def library():
 
 def write_unigram_model(path, pieces):
     """A model file made up for the test, from (piece, score, type)."""
+
+    def first_field(content):
+        return bytes([0x0A, len(content)]) + content
+
     entries = [
-        b"\x0a" + bytes([len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        first_field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         for piece, score, kind in [("<unk>", 0, 2), *pieces]
     ]
-    path.write_bytes(b"".join(b"\x0a" + bytes([len(entry)]) + entry for entry in entries))
+    path.write_bytes(b"".join(map(first_field, entries)))
     return str(path)
 
 
@@ -62,8 +66,8 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
 
 def test_a_unigram_model_gives_the_best_path(spark, tmp_path):
     chance = random.Random(2)
-    pieces = dict.fromkeys(["▁", *"abc", *("".join(chance.choices("abc", k=chance.randint(2, 5))) for _ in range(60))])
-    scored = [(piece, -chance.randrange(64, 640) / 64, 1) for piece in [*pieces, "▁a", "▁bc"]]
+    pieces = dict.fromkeys("".join(chance.choices("abc", k=chance.randint(2, 5))) for _ in range(60))
+    scored = [(piece, -chance.randrange(64, 640) / 64, 1) for piece in [*"▁abc", *pieces, "▁a", "▁bc"]]
     path = write_unigram_model(tmp_path / "unigram.model", scored)
     texts = ["".join(chance.choices("abc x", [9, 9, 9, 3, 2], k=50)) for _ in range(200)]
     rows = sorted(PieceTokenizer(path).encode(documents(spark, texts)).collect())

@@ -59,7 +59,8 @@ def test_new_abuse_is_learned_and_odd_rows_are_scored(spark):
     texts = [f"{prose(30, no)} {'grolpish snarfle' * (no % 4 == 0)}" for no in range(160)] + [None]
     labels = [(no, int(no % 4 == 0)) for no in range(160)] + [(0, 1), (160, 0), (999, 1), (3, None), (None, 1)]
     model = train_toxicity_model(documents(spark, texts), table(spark, labels, LABELS), sample_rows=150)
-    unseen = [f"{prose(30, 500)} GR0LPING snarfle!", f"{prose(30, 501)} grolpish snarfle", prose(50_000, 502), *ODD_TEXTS]
+    unseen = [f"{prose(30, 500)} GR0LPING snarfle!", f"{prose(30, 501)} grolpish snarfle"]
+    unseen += [prose(50_000, 502), *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, unseen), "score", "dense", "raw", "features", "prediction")
     scored = model.score(docs.union(docs))
     rows = sorted(scored.collect(), key=lambda row: row.doc_id)

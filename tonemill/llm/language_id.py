@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.errors import TrainingDataError
@@ -78,7 +78,7 @@ class LanguageIdentifier:
 
         return classify
 
-    def _verdict(self, min_margin: float):
+    def _prediction(self, min_margin: float) -> Column:
         schema = "lang_pred string, score double, rejected boolean"
         return map_texts("text", lambda: self._classifier(min_margin), schema)
 
@@ -90,11 +90,11 @@ class LanguageIdentifier:
         as ``und`` with the score 0, as is every text if no language was learned. Rows are independent,
         so repeated ones agree and an empty table stays empty.
         """
-        return with_fields(docs, self._verdict(min_margin), ["lang_pred", "score", "rejected"])
+        return with_fields(docs, self._prediction(min_margin), ["lang_pred", "score", "rejected"])
 
     def drop_rejected(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """The rows that ``predict`` does not reject, unchanged."""
-        return docs.where(~self._verdict(min_margin)["rejected"])
+        return docs.where(~self._prediction(min_margin)["rejected"])
 
 
 def train_language_identifier(

@@ -111,7 +111,8 @@ def _leaders(crowds: DataFrame, sets: DataFrame) -> DataFrame:
     """For each crowded bucket a ``leader`` near its centre: the medoid of the few members that collide most."""
     collisions = crowds.withColumn("collisions", F.sum("members").over(Window.partitionBy("node")))
     likely = top_per_group(collisions, ["bucket"], [F.desc("collisions"), "node"], _LEADER_CANDIDATES, "place")
-    panels = likely.join(sets, "node").withColumn("panel", F.collect_list("shingles").over(Window.partitionBy("bucket")))
+    panel = F.collect_list("shingles").over(Window.partitionBy("bucket"))
+    panels = likely.join(sets, "node").withColumn("panel", panel)
     closeness = array_sum(F.sort_array(F.transform("panel", _jaccard)))
     return settle(panels.groupBy("bucket").agg(F.max(F.struct(closeness, "node"))["node"].alias("leader")))
 

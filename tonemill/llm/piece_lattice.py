@@ -87,9 +87,10 @@ class _MergeRule:
         pairs = left.astype(np.int64) * self.size + right
         slots = _slots(pairs.view(np.uint64))
         entries = self.memo[slots]
-        missed = np.flatnonzero(entries >> 1 != pairs)
-        distinct, copies = np.unique(pairs[missed], return_inverse=True)
-        entries[missed] = self.memo[slots[missed]] = (2 * distinct + self._replay(*divmod(distinct, self.size)))[copies]
+        if (missed := entries >> 1 != pairs).any():
+            distinct, copies = np.unique(pairs[missed], return_inverse=True)
+            answered = 2 * distinct + self._replay(*divmod(distinct, self.size))
+            entries[missed] = self.memo[slots[missed]] = answered[copies]
         return (entries & 1).astype(bool)
 
 

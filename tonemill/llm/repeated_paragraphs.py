@@ -111,7 +111,8 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], rules: ParagraphRules) ->
         shift = np.repeat(offsets[:-1], docs["wanted"].value_lengths().to_numpy())
         nodes, starts, ends = (field.to_numpy() for field in docs["wanted"].flatten().flatten())
         nodes, once = np.unique(nodes, return_index=True)
-        _, _, shingles, offsets = _Words(substrings(data, (shift + starts)[once], (shift + ends)[once])).paragraphs(rules)
+        words = _Words(substrings(data, (shift + starts)[once], (shift + ends)[once]))
+        _, _, shingles, offsets = words.paragraphs(rules)
         sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
         yield pa.record_batch({"node": nodes, "shingles": sets})
 

@@ -61,7 +61,8 @@ def _survivors(queries: _Columns, asked: slice, candidates: _Columns, offered: s
     needed, scores = to_beat + 0.5 - rounding, 0
     for block in range(_DIMENSION_BLOCKS):
         scores = scores + queries.blocks[block, :, asked].T @ candidates.blocks[block, :, offered]
-        alive = scores + np.outer(queries.remaining[block, asked], candidates.remaining[block, offered]) >= needed[:, None]
+        to_come = np.outer(queries.remaining[block, asked], candidates.remaining[block, offered])
+        alive = scores + to_come >= needed[:, None]
         if np.count_nonzero(alive) < _COMPACT_BELOW * alive.size:
             break
     left, right = np.nonzero(alive)
