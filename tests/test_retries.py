@@ -16,7 +16,7 @@ from tonemill.sources.tables import Tables
 from tonemill.sources.topics import FolderTopic
 
 
-def _failing_once(table: DataFrame) -> DataFrame:
+def failing_once(table: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has handed on half of them."""
 
     def pass_on(batches):
@@ -33,7 +33,7 @@ def _compare_runs(data_dir: str, folder: str) -> None:
     spark = build_session(settings={"spark.master": "local[4,2]", "spark.sql.shuffle.partitions": "2"})
     spark.sparkContext.setLogLevel("OFF")
     reviews, outcomes = Tables(spark, data_dir).read("reviews"), []
-    for name, source in (("calm", reviews), ("rough", _failing_once(reviews))):
+    for name, source in (("calm", reviews), ("rough", failing_once(reviews))):
         topic = FolderTopic(spark, f"{folder}/{name}/topic")
         feed_reviews(source, topic)
         scored = train_and_save(source, f"{folder}/{name}/model", Analyzer())

@@ -145,10 +145,17 @@ def test_any_spark_sink_can_be_a_store(spark, tmp_path):
     assert rows(store.read()) == [("a", 1), ("b", 2)]
 
 
+def test_a_repeated_batch_gets_the_same_generated_keys(spark, tmp_path):
+    store = ConnectorStore(spark, "json", {"path": str(tmp_path)}, generated_key="_id")
+    for tag in ("first", "first", "second"):
+        store.write(frame(spark, [("a", 1), ("a", 1), ("b", None)], PAIRS), tag)
+    assert rows(store.read().groupBy("_id").count(), "count") == [(1,)] * 3 + [(2,)] * 3
+
+
 def test_addresses_choose_the_connector(spark):
     # The hosts are made up, and nothing connects to them.
     uri = "mongodb://store.example/shop.reviews"
-    assert open_collection(spark, uri, PAIRS) == ConnectorStore(spark, "mongodb", {"connection.uri": uri})
+    assert open_collection(spark, uri, PAIRS) == ConnectorStore(spark, "mongodb", {"connection.uri": uri}, "_id")
     assert open_result_table(spark, uri).options["idFieldList"] == "id"
     table = open_collection(spark, "cassandra://store.example/shop.reviews", PAIRS)
     assert table.options == {"spark.cassandra.connection.host": "store.example", "keyspace": "shop", "table": "reviews"}

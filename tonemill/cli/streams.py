@@ -119,7 +119,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     run_monitor(MONITORS[options.kind], _topic(spark, options), model, options.output, _settings(options))
 
 
-@command(MODEL, _OUTPUT, optional("--lateness", "minutes that a record may be late", type=int, default=60), *_SUBSCRIBER)
+@command(MODEL, _OUTPUT, optional("--lateness", "minutes a record may be late", type=int, default=60), *_SUBSCRIBER)
 def close_hours(spark: SparkSession, options: Namespace) -> None:
     """Append each hour's counts once, when the hour has closed."""
     model, hours = load_model(spark, options.model), open_collection(spark, options.output, HOURLY_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonemill.session import listing_settings, session_settings
+from tonemill.functions.hashing import content_digest
 from tonemill.sources.folders import Folder
 
 RESULT_COLUMNS = ("id", "asin", "review_text", "prediction", "processing_time")
@@ -29,13 +29,21 @@ class ReadableStore(Store, Protocol):
 
 @dataclass(frozen=True)
 class ConnectorStore:
-    """Any Spark batch sink. A repeated batch is harmless only if the sink replaces rows by key."""
+    """Any Spark batch sink. A repeated batch is harmless only if the sink replaces rows by key.
+
+    Rows without a key of their own can get one in ``generated_key``, which a repeated batch gets again.
+    """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
+    generated_key: str | None = None
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
+        if self.generated_key and tag:
+            copies = rows.groupBy(*rows.columns).agg(F.sequence(F.lit(1), F.count("*")).alias("_copies"))
+            key = F.hex(content_digest(F.lit(tag), "_copy", *rows.columns)).alias(self.generated_key)
+            rows = copies.withColumn("_copy", F.explode("_copies")).select(key, *rows.columns)
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:
@@ -47,7 +55,9 @@ def mongodb_collection(spark: SparkSession, uri: str, key: str | None = None) ->
 
     With a ``key``, a row replaces the document that has the same value in that field.
     """
-    return ConnectorStore(spark, "mongodb", {"connection.uri": uri} | ({"idFieldList": key} if key else {}))
+    if key:
+        return ConnectorStore(spark, "mongodb", {"connection.uri": uri, "idFieldList": key})
+    return ConnectorStore(spark, "mongodb", {"connection.uri": uri}, generated_key="_id")
 
 
 def cassandra_table(spark: SparkSession, hosts: str, keyspace: str, table: str) -> ConnectorStore:
@@ -108,8 +118,7 @@ class Collection:
 
     def _stored(self, reader) -> DataFrame:
         schema = StructType(self.schema.fields + StructType.fromDDL(self._bookkeeping).fields)
-        with session_settings(self.spark, listing_settings(self.spark)):
-            return reader.schema(schema).parquet(self.folder.path)
+        return reader.schema(schema).parquet(self.folder.path)
 
 
 def write_clock() -> int:
