@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.frames import settle
+from tonemill.llm.frames import settle_narrow
 from tonemill.session import shuffle_partitions
 
 LINK_SCHEMA = "node bigint, other bigint"
@@ -57,9 +57,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     downwards = F.greatest(node, other), F.least(node, other)
     links = links.select(*downwards).toDF("node", "other").distinct()
     for small_star in itertools.cycle((True, False)):
-        links = settle(links.mapInArrow(_contract, LINK_SCHEMA))
+        links = settle_narrow(links.mapInArrow(_contract, LINK_SCHEMA))
         links = links.select(*downwards[:: 1 if small_star else -1]).toDF("node", "other").select("*", salt)
-        nodes = settle(links.select(F.inline(F.array(F.struct("*"), reverse))).groupBy(node).agg(*neighbours))
+        nodes = settle_narrow(links.select(F.inline(F.array(F.struct("*"), reverse))).groupBy(node).agg(*neighbours))
         if nodes.where((lowest < node) & (lowest != F.col("highest"))).isEmpty():
             return nodes.select(node, F.least(node, lowest).alias("component"))
         links = links.join(nodes.select(node, lowest, F.explode("salts").alias("salt")), ["node", "salt"])

@@ -36,6 +36,14 @@ def settle(frame: DataFrame) -> DataFrame:
         return materialize(frame.select("*"))
 
 
+def settle_narrow(frame: DataFrame) -> DataFrame:
+    """``settle`` for rows of a few numbers, in one file per core.
+
+    A number of shuffle partitions that suits the texts would scatter them over countless tiny files.
+    """
+    return settle(frame.repartition(frame.sparkSession.sparkContext.defaultParallelism))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the frame's."""
     taken = {column.lower() for column in frame.columns}

@@ -15,7 +15,7 @@ from tonemill.functions.columns import array_sum
 from tonemill.functions.hashing import DEFAULT_SEED
 from tonemill.llm.batches import whole_groups
 from tonemill.llm.components import LINK_SCHEMA
-from tonemill.llm.frames import settle
+from tonemill.llm.frames import settle, settle_narrow
 from tonemill.llm.windows import scramble
 from tonemill.operators.ordering import top_per_group
 
@@ -63,12 +63,12 @@ def colliding_sets(keyed: DataFrame) -> DataFrame:
     Bands that hold the same nodes make one bucket.
     """
     entries = keyed.select("node", F.explode("bands").alias("band"))
-    shared = settle(entries.groupBy("band").agg((F.min("node") != F.max("node")).alias("shared")).where("shared"))
-    entries = settle(entries.join(shared, "band", "left_semi").distinct())
+    shared = entries.groupBy("band").agg((F.min("node") != F.max("node")).alias("shared")).where("shared")
+    entries = settle_narrow(entries.join(settle_narrow(shared), "band", "left_semi").distinct())
     bucket = F.bit_xor(F.xxhash64("node")).alias("bucket")
     buckets = entries.groupBy("band").agg(bucket, F.count("*").alias("members"))
-    buckets = settle(buckets.groupBy("bucket", "members").agg(F.min("band").alias("band")))
-    return settle(entries.join(buckets, "band").drop("band"))
+    buckets = settle_narrow(buckets.groupBy("bucket", "members").agg(F.min("band").alias("band")))
+    return settle_narrow(entries.join(buckets, "band").drop("band"))
 
 
 def _needed_overlap(size, other_size, similarity: float):
@@ -114,7 +114,7 @@ def _leaders(crowds: DataFrame, sets: DataFrame) -> DataFrame:
     panel = F.collect_list("shingles").over(Window.partitionBy("bucket"))
     panels = likely.join(sets, "node").withColumn("panel", panel)
     closeness = array_sum(F.sort_array(F.transform("panel", _jaccard)))
-    return settle(panels.groupBy("bucket").agg(F.max(F.struct(closeness, "node"))["node"].alias("leader")))
+    return settle_narrow(panels.groupBy("bucket").agg(F.max(F.struct(closeness, "node"))["node"].alias("leader")))
 
 
 def _follow_leaders(crowds: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -153,9 +153,9 @@ def _stray_tiles(members: DataFrame, similarity: float, tile_size: int) -> DataF
         F.max(F.max(F.struct("rows", "label"))).over(Window.partitionBy("bucket"))["label"].alias("main_label"),
     )
     may_match = F.least("shared", "most_shared") >= _needed_overlap(size, F.col("smallest"), similarity)
-    visits = members.drop("grid").join(settle(classes), "bucket").where(F.col("label") != F.col("main_label"))
+    visits = members.drop("grid").join(settle_narrow(classes), "bucket").where(F.col("label") != F.col("main_label"))
     visits = settle(visits.where(may_match).select("grid", "down", "node", "label", "shingles"))
-    grids = settle(visits.groupBy("grid", "down").agg(F.ceil(F.count("*") / tile_size).alias("across")))
+    grids = settle_narrow(visits.groupBy("grid", "down").agg(F.ceil(F.count("*") / tile_size).alias("across")))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         blocks = rows.join(grids, "grid").withColumn(other, F.explode(F.sequence(F.lit(1), F.col(other).cast("int"))))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.batches import flat_bytes, offsets_of, owners, ranges, run_starts, substrings, text_slices
 from tonemill.llm.components import connected_components
-from tonemill.llm.frames import settle
+from tonemill.llm.frames import settle, settle_narrow
 from tonemill.llm.minhash import TILE_SIZE, Banding, colliding_sets, verified_links
 from tonemill.llm.spans import DOCUMENT, SPAN_SCHEMA, cut_spans, keyed_texts, span_columns
 from tonemill.llm.windows import scramble, window_hashes, window_minima
@@ -142,8 +142,8 @@ def _all_but_first(spans: DataFrame) -> DataFrame:
     """The spans that are not the earliest of their ``cluster``."""
     place = F.struct(*DOCUMENT, "start")
     clusters = spans.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    repeated = settle(clusters.where(F.col("size") > 1))
-    return settle(spans.join(repeated, "cluster").where(place > F.col("first")).select(*DOCUMENT, "start", "end"))
+    repeated = spans.join(settle_narrow(clusters.where(F.col("size") > 1)), "cluster")
+    return settle_narrow(repeated.where(place > F.col("first")).select(*DOCUMENT, "start", "end"))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:

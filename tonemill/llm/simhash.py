@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.columns import ColumnOrName, constant
 from tonemill.llm.batches import map_texts, whole_groups
 from tonemill.llm.components import LINK_SCHEMA, connected_components, star_links, unite
-from tonemill.llm.frames import settle, unused_name
+from tonemill.llm.frames import settle, settle_narrow, unused_name
 from tonemill.llm.gray_index import GrayIndex, gray_rank
 
 SHINGLE_WORDS = 3
@@ -76,13 +76,13 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFr
         finer_numbers = F.sequence(F.col("mask_no") * parts, F.col("mask_no") * parts + max_distance)
         dealt = pending.select("fingerprint", F.explode(finer_numbers).alias("mask_no"))
         dealt = dealt.withColumn("cell", F.xxhash64("mask_no", F.col("fingerprint").bitwiseAND(mask)))
-        crowded = settle(dealt.groupBy("cell").count().where(F.col("count") > max(cell_size, 2**parts)))
+        crowded = settle_narrow(dealt.groupBy("cell").count().where(F.col("count") > max(cell_size, 2**parts)))
         is_last = crowded.isEmpty()
         fitting = dealt if is_last else dealt.join(crowded, "cell", "left_anti")
         finished = fitting if finished is None else finished.unionByName(fitting)
         if is_last:
             return finished.select("cell", "fingerprint")
-        pending = settle(dealt.join(crowded, "cell", "left_semi"))
+        pending = settle_narrow(dealt.join(crowded, "cell", "left_semi"))
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int, cell_size: int) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def _group_fingerprints(prints: DataFrame, max_distance: int, cell_size: int) ->
     """For each distinct ``fingerprint``: its smallest ``doc_id``, and a ``group`` shared by those it reaches."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    distinct = settle_narrow(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     cells = _cells(distinct, max_distance, cell_size).repartition("cell").sortWithinPartitions("cell")
     links = cells.mapInArrow(partial(_link_cells, max_distance=max_distance, cell_size=cell_size), LINK_SCHEMA)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -124,8 +124,8 @@ def near_duplicate_groups(
     ``component_id``. Other columns are ignored, and an empty table gives an empty result.
     """
     prints = _fingerprints(docs, shingle_words)
-    grouped = settle(_group_fingerprints(prints, max_distance, cell_size))
-    names = settle(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    grouped = settle_narrow(_group_fingerprints(prints, max_distance, cell_size))
+    names = settle_narrow(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     named = grouped.join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
