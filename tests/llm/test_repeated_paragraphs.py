@@ -48,7 +48,7 @@ def test_a_passage_inside_different_paragraphs_stays_only_in_the_first(spark):
     first, *later, clean = sorted(remove_repeated_paragraphs(documents(spark, texts)).collect())
     assert first.kept == texts[0] and clean.kept == texts[-1]
     for row, (before, after) in zip(later, hosts[1:], strict=True):
-        assert row.kept.startswith(before) and row.kept.endswith(after) and len(row.kept.split()) <= 220
+        assert row.kept == f"{before}  {after}"
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

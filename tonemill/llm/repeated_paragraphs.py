@@ -4,8 +4,7 @@ Equal paragraphs are one node. Nodes that collide in a band are compared by exac
 the links form components, and of each component only the earliest paragraph stays.
 
 A passage pasted into the middle of different paragraphs leaves them dissimilar, so banding cannot see
-it. An exact check follows for those: winnowing (Schleimer et al., 2003) picks runs of words by their
-content, and equal runs form clusters just as equal paragraphs do.
+it. The exact check of ``tonemill.llm.passages`` follows for those.
 """
 
 from collections.abc import Iterator
@@ -14,16 +13,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import flat_bytes, offsets_of, owners, ranges, run_starts, substrings, text_slices
+from tonemill.llm.batches import offsets_of, ranges, run_starts
 from tonemill.llm.components import connected_components
-from tonemill.llm.frames import settle, settle_narrow
+from tonemill.llm.frames import settle
 from tonemill.llm.minhash import TILE_SIZE, Banding, colliding_sets, verified_links
-from tonemill.llm.spans import DOCUMENT, SPAN_SCHEMA, cut_spans, keyed_texts, span_columns
-from tonemill.llm.windows import scramble, window_hashes, window_minima
+from tonemill.llm.passages import repeated_passages
+from tonemill.llm.spans import (
+    DOCUMENT,
+    SPAN_SCHEMA,
+    all_but_first,
+    cut_spans,
+    document_slices,
+    keyed_texts,
+    map_first_spans,
+)
+from tonemill.llm.windows import scramble, window_hashes
+from tonemill.llm.words import Words
 
 
 @dataclass(frozen=True)
@@ -33,9 +41,9 @@ class ParagraphRules:
     A paragraph is a line of at least ``min_words`` words, which lie between ASCII white space and are
     compared with A-Z lower-cased. Two are alike if their sets of ``shingle_words``-word shingles have
     at least that ``similarity``. Such a pair is found with at least the probability ``recall``, for
-    which the bands are tuned within ``max_hashes``. Every repeated run of ``passage_words`` words loses
-    at least ``min_words`` of them, wherever it lies; None turns that check off. ``tile_size`` bounds a
-    task's work on one bucket and never changes the result.
+    which the bands are tuned within ``max_hashes``. Every run of ``passage_words`` words that also starts
+    earlier is a repeat too, wherever it lies; None turns that check off. ``tile_size`` bounds a task's
+    work on one bucket and never changes the result.
     """
 
     similarity: float = 0.8
@@ -51,79 +59,38 @@ class ParagraphRules:
             raise ValueError("shingle_words, min_words and passage_words must be positive and must not fall")
 
 
-class _Words:
-    """The words of a batch of texts: their hashes, their rows and lines, and their byte ranges in the rows."""
-
-    def __init__(self, texts: pa.Array):
-        data, offsets = flat_bytes(texts)
-        data, offsets = np.insert(data, offsets[1:], ord("\n")), offsets + np.arange(len(offsets))
-        is_space = (data == ord(" ")) | ((ord("\t") <= data) & (data <= ord("\r")))
-        starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
-        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, data.tobytes().lower().split()), np.uint64, len(starts))
-        self.rows = owners(offsets, starts)
-        self.lines = np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
-        self.starts, self.ends = starts - offsets[self.rows], ends - offsets[self.rows]
-
-    def paragraphs(self, rules: ParagraphRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each paragraph's first word and word count, all their shingles, and the offsets that delimit those."""
-        firsts = run_starts(self.lines)
-        counts = np.diff(firsts, append=len(self.lines))
-        firsts, counts = firsts[counts >= rules.min_words], counts[counts >= rules.min_words]
-        sizes = counts - rules.shingle_words + 1
-        shingles = scramble(window_hashes(self.hashes, rules.shingle_words)[ranges(firsts, sizes)])
-        return firsts, counts, shingles, offsets_of(sizes)
-
-    def spans(self, docs: pa.RecordBatch, firsts: np.ndarray, counts: np.ndarray | int) -> dict:
-        return span_columns(docs, self.rows[firsts], self.starts[firsts], self.ends[firsts + counts - 1])
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def _paragraphs(words: Words, rules: ParagraphRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each paragraph's first word and word count, all their shingles, and the offsets that delimit those."""
+    firsts = run_starts(words.lines)
+    counts = np.diff(firsts, append=len(words.lines))
+    firsts, counts = firsts[counts >= rules.min_words], counts[counts >= rules.min_words]
+    sizes = counts - rules.shingle_words + 1
+    shingles = scramble(window_hashes(words.hashes, rules.shingle_words)[ranges(firsts, sizes)])
+    return firsts, counts, shingles, offsets_of(sizes)
 
 
 def _list_paragraphs(batches: Iterator[pa.RecordBatch], rules: ParagraphRules, banding: Banding) -> Iterator:
-    for docs in _slices(batches):
-        words = _Words(docs["text"])
-        firsts, counts, shingles, offsets = words.paragraphs(rules)
+    for docs in document_slices(batches):
+        words = Words(docs["text"])
+        firsts, counts, shingles, offsets = _paragraphs(words, rules)
         nodes = np.add.reduceat(shingles, offsets[:-1]).view(np.int64)
         keys = banding.keys(shingles, offsets[:-1])
         bands = pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * banding.bands, keys.ravel())
         yield pa.record_batch(words.spans(docs, firsts, counts) | {"node": nodes, "bands": bands})
 
 
-def _list_runs(batches: Iterator[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
-    """Of every stretch of ``passage_words`` words, the run of ``min_words`` with the smallest hash."""
-    choices = rules.passage_words - rules.min_words + 1
-    for docs in _slices(batches):
-        words = _Words(docs["text"])
-        if len(words.hashes) < rules.passage_words:
-            continue
-        runs = window_hashes(words.hashes, rules.min_words) | np.uint64(1)
-        runs[words.rows[: len(runs)] != words.rows[rules.min_words - 1 :]] = 0
-        largest_minimum = ~window_minima(~np.pad(window_minima(runs, choices), choices - 1), choices)
-        firsts = np.flatnonzero((runs == largest_minimum) & (runs > 0))
-        yield pa.record_batch(words.spans(docs, firsts, rules.min_words) | {"cluster": runs[firsts].view(np.int64)})
-
-
 def _list_shingles(batches: Iterator[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
-    for docs in _slices(batches):
-        data, offsets = flat_bytes(docs["text"])
-        shift = np.repeat(offsets[:-1], docs["wanted"].value_lengths().to_numpy())
-        nodes, starts, ends = (field.to_numpy() for field in docs["wanted"].flatten().flatten())
-        nodes, once = np.unique(nodes, return_index=True)
-        words = _Words(substrings(data, (shift + starts)[once], (shift + ends)[once]))
-        _, _, shingles, offsets = words.paragraphs(rules)
+    for excerpts in document_slices(batches):
+        nodes, once = np.unique(excerpts["node"].to_numpy(), return_index=True)
+        _, _, shingles, offsets = _paragraphs(Words(excerpts["text"].take(once)), rules)
         sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
         yield pa.record_batch({"node": nodes, "shingles": sets})
 
 
 def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, rules: ParagraphRules) -> DataFrame:
     """The shingles of each node among the paragraphs, read from one of the places that hold it."""
-    places = paragraphs.groupBy("node").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("place"))
-    wanted = places.select("node", "place.*").groupBy(*DOCUMENT)
-    wanted = wanted.agg(F.collect_list(F.struct("node", "start", "end")).alias("wanted"))
     list_shingles = partial(_list_shingles, rules=rules)
-    sets = texts.join(wanted, DOCUMENT).mapInArrow(list_shingles, "node bigint, shingles array<bigint>")
+    sets = map_first_spans(texts, paragraphs, "node", list_shingles, "node bigint, shingles array<bigint>")
     return settle(sets.withColumn("shingles", F.array_distinct("shingles")))
 
 
@@ -138,29 +105,20 @@ def _clustered_paragraphs(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     return settle(paragraphs.join(components, "node", "left").select(*DOCUMENT, "start", "end", cluster))
 
 
-def _all_but_first(spans: DataFrame) -> DataFrame:
-    """The spans that are not the earliest of their ``cluster``."""
-    place = F.struct(*DOCUMENT, "start")
-    clusters = spans.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    repeated = spans.join(settle_narrow(clusters.where(F.col("size") > 1)), "cluster")
-    return settle_narrow(repeated.where(place > F.col("first")).select(*DOCUMENT, "start", "end"))
-
-
 def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """Cut out the paragraphs and passages that repeat earlier ones; see ``ParagraphRules``.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Every row is
     returned with ``removed``, its removed byte ranges, and ``kept``, the remaining text. They replace
     columns of those names. Cuts run from word to word and leave the white space around them. Words,
-    shingles and paragraphs are compared as 64-bit hashes.
+    shingles, paragraphs and passages are compared as 64-bit hashes.
 
     A null text is empty. Repeated rows are one document and get the same result; different texts under
     one id are ordered by a hash. Rows with a null id stay whole and remove nothing. An empty table
     gives an empty result.
     """
     texts = keyed_texts(docs)
-    repeats = _all_but_first(_clustered_paragraphs(texts, rules))
+    repeats = all_but_first(_clustered_paragraphs(texts, rules), "cluster")
     if rules.passage_words:
-        runs = texts.mapInArrow(partial(_list_runs, rules=rules), f"{SPAN_SCHEMA}, cluster bigint")
-        repeats = repeats.union(_all_but_first(runs))
+        repeats = repeats.union(repeated_passages(texts, rules.passage_words, anchor_words=rules.min_words))
     return cut_spans(docs, repeats).withColumn("kept", F.col("kept").cast("string"))

@@ -1,14 +1,14 @@
-"""Byte ranges of documents: gathering them per document and cutting them out."""
+"""Byte ranges of documents: telling the first of a kind from its repeats, reading them and cutting them out."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import binary_array, flat_bytes, offsets_of, owners, text_slices
-from tonemill.llm.frames import unused_name, with_fields
+from tonemill.llm.batches import binary_array, flat_bytes, offsets_of, owners, substrings, text_slices
+from tonemill.llm.frames import settle_narrow, unused_name, with_fields
 
 # Repeated rows are one document. Rows that share an id but not a text are told apart by ``variant``.
 DOCUMENT = ["doc_id", "variant"]
@@ -27,6 +27,39 @@ def span_columns(documents: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray
     return keys | {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
 
 
+def document_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded amount of ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+
+
+def all_but_first(spans: DataFrame, key: str) -> DataFrame:
+    """The spans that are not the earliest with their ``key``."""
+    place = F.struct(*DOCUMENT, "start")
+    kinds = spans.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("size"))
+    repeated = spans.join(settle_narrow(kinds.where(F.col("size") > 1)), key)
+    return settle_narrow(repeated.where(place > F.col("first")).select(*DOCUMENT, "start", "end"))
+
+
+def _read_excerpts(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    for docs in document_slices(batches):
+        data, offsets = flat_bytes(docs["text"])
+        rows = np.repeat(np.arange(len(docs)), docs["wanted"].value_lengths().to_numpy())
+        keys, starts, ends = (field.to_numpy() for field in docs["wanted"].flatten().flatten())
+        texts = substrings(data, offsets[rows] + starts, offsets[rows] + ends)
+        yield pa.record_batch(span_columns(docs, rows, starts, ends) | {key: keys, "text": texts})
+
+
+def map_first_spans(texts: DataFrame, spans: DataFrame, key: str, convert: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` over the earliest span with each integer ``key``, which comes with its own bytes as ``text``.
+
+    A span in a repeated row comes once for each of its copies.
+    """
+    places = spans.groupBy(key).agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("place"))
+    wanted = places.select(key, "place.*").groupBy(*DOCUMENT)
+    wanted = wanted.agg(F.collect_list(F.struct(key, "start", "end")).alias("wanted"))
+    return texts.join(wanted, DOCUMENT).mapInArrow(lambda batches: convert(_read_excerpts(batches, key)), schema)
+
+
 def _merge(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that ranges of a batch's bytes cover, never joining two rows."""
     order = np.argsort(starts)
