@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given. A stage may run in a session of its own, so each one that
+hands texts to Python limits the session's Arrow batches.
 """
 
 import argparse
@@ -9,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.llm.frames import read_table
+from tonemill.llm.frames import read_table, use_small_batches
 from tonemill.llm.language_id import train_language_identifier
 from tonemill.llm.mixing import mix
 from tonemill.llm.queries import TRAINING_MIX
@@ -21,16 +22,19 @@ from tonemill.session import build_session, new_workspace
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit no language clearly. The documents' own labels teach it."""
+    use_small_batches(spark)
     return train_language_identifier(docs).drop_rejected(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each SimHash group, once."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_paragraphs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out paragraphs and passages that came earlier. A document goes if that leaves it without a word."""
+    use_small_batches(spark)
     cut = remove_repeated_paragraphs(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_whole = F.array_size("removed") == 0
     shortened = F.col("row").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("bigint"))
@@ -45,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into token ids, and confirm that they decode to its text."""
+    use_small_batches(spark)
     encoded = PieceTokenizer().encode(docs, verify=True)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
 
