@@ -9,7 +9,7 @@ from tonemill.llm.repeated_paragraphs import ParagraphRules, remove_repeated_par
 
 def plain_removal(texts):
     lines = [(text or "").split("\n") for text in texts]
-    places = [(row, no) for row, own in enumerate(lines) for no, line in enumerate(own) if len(line.split()) >= 30]
+    places = [(row, no) for row, own in enumerate(lines) for no, line in enumerate(own) if line.encode().split()]
     sets = [set(brute_force.shingles(lines[row][no], 5)) for row, no in places]
     roots = brute_force.components(sets, lambda left, right: 5 * len(left & right) >= 4 * len(left | right))
     for place, (row, no) in enumerate(places):
@@ -38,7 +38,18 @@ def test_removal_equals_brute_force_whether_or_not_buckets_are_crowded(spark, ti
     rules = ParagraphRules(passage_words=None, tile_size=tile_size)
     rows = sorted(remove_repeated_paragraphs(documents(spark, texts), rules).collect())
     assert [row.kept for row in rows] == plain_removal(texts)
-    assert 30 < sum(bool(row.removed) for row in rows) < 90
+    assert sum("all rights reserved" in row.kept for row in rows) == 1
+    cuts = [{row.text.encode()[start:end] for start, end in row.removed} for row in rows]
+    assert 30 < sum(bool(cut - {b"all rights reserved"}) for cut in cuts) < 90
+
+
+def test_short_paragraphs_stay_only_where_they_first_occur(spark):
+    lines = [prose(count, count) for count in range(1, 30)]
+    near_copies = [f"{prose(count, count)} more" for count in (9, 15, 28)]
+    different = ["a b c", "a b b c", "c b a", "a b", "a", "a a", f"{prose(4, 4)} more", f"{prose(7, 7)} more"]
+    texts = ["\n".join(lines), *lines, *near_copies, *different, "A  b\tC", "x y\nx y"]
+    rows = sorted(remove_repeated_paragraphs(documents(spark, texts)).collect())
+    assert [row.kept for row in rows] == [texts[0], *[""] * len(lines + near_copies), *different, "", "x y\n"]
 
 
 def test_a_passage_inside_different_paragraphs_stays_only_in_the_first(spark):

@@ -38,35 +38,46 @@ from tonemill.llm.words import Words
 class ParagraphRules:
     """What counts as a repeat.
 
-    A paragraph is a line of at least ``min_words`` words, which lie between ASCII white space and are
-    compared with A-Z lower-cased. Two are alike if their sets of ``shingle_words``-word shingles have
-    at least that ``similarity``. Such a pair is found with at least the probability ``recall``, for
-    which the bands are tuned within ``max_hashes``. Every run of ``passage_words`` words that also starts
-    earlier is a repeat too, wherever it lies; None turns that check off. ``tile_size`` bounds a task's
-    work on one bucket and never changes the result.
+    A paragraph is a line that is not blank. Its words lie between ASCII white space and are compared
+    with A-Z lower-cased. Two are alike if their sets of ``shingle_words``-word shingles have at least
+    that ``similarity``. Such a pair is found with at least the probability ``recall``, for which the
+    bands are tuned within ``max_hashes``. A paragraph of fewer words is its own only shingle, so only
+    an equal one is like it. Every run of ``passage_words`` words that also starts earlier is a repeat
+    too, wherever it lies; None turns that check off.
+
+    Passages are looked up by runs of at most ``anchor_words`` words, and ``tile_size`` bounds a task's
+    work on one bucket. Neither changes the result.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    min_words: int = 30
+    anchor_words: int = 30
     passage_words: int | None = 50
     recall: float = 0.999
     max_hashes: int = 64
     tile_size: int = TILE_SIZE
 
     def __post_init__(self):
-        if not 0 < self.shingle_words <= self.min_words <= (self.passage_words or self.min_words):
-            raise ValueError("shingle_words, min_words and passage_words must be positive and must not fall")
+        if not 0 < self.shingle_words <= (self.passage_words or self.shingle_words):
+            raise ValueError("shingle_words and passage_words must be positive and must not fall")
+        if self.anchor_words < 1:
+            raise ValueError("anchor_words must be positive")
 
 
 def _paragraphs(words: Words, rules: ParagraphRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each paragraph's first word and word count, all their shingles, and the offsets that delimit those."""
     firsts = run_starts(words.lines)
     counts = np.diff(firsts, append=len(words.lines))
-    firsts, counts = firsts[counts >= rules.min_words], counts[counts >= rules.min_words]
-    sizes = counts - rules.shingle_words + 1
-    shingles = scramble(window_hashes(words.hashes, rules.shingle_words)[ranges(firsts, sizes)])
-    return firsts, counts, shingles, offsets_of(sizes)
+    widths = np.minimum(counts, rules.shingle_words)
+    sizes = counts - widths + 1
+    offsets = offsets_of(sizes)
+    shingles = np.empty(offsets[-1], np.uint64)
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero(widths == width)
+        hashes = window_hashes(words.hashes, width)[ranges(firsts[own], sizes[own])]
+        # Without their widths, "a b c" and "a b b c" would have the same hash.
+        shingles[ranges(offsets[own], sizes[own])] = scramble(hashes + np.uint64(width))
+    return firsts, counts, shingles, offsets
 
 
 def _list_paragraphs(batches: Iterator[pa.RecordBatch], rules: ParagraphRules, banding: Banding) -> Iterator:
@@ -120,5 +131,6 @@ def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = Paragrap
     texts = keyed_texts(docs)
     repeats = all_but_first(_clustered_paragraphs(texts, rules), "cluster")
     if rules.passage_words:
-        repeats = repeats.union(repeated_passages(texts, rules.passage_words, anchor_words=rules.min_words))
+        anchor_words = min(rules.anchor_words, rules.passage_words)
+        repeats = repeats.union(repeated_passages(texts, rules.passage_words, anchor_words))
     return cut_spans(docs, repeats).withColumn("kept", F.col("kept").cast("string"))
