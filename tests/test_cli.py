@@ -73,6 +73,23 @@ def test_scoring_with_a_python_model(spark, run, tmp_path):
     assert rows(counts) == [("Negative", 3), ("Positive", 12)]
 
 
+@pytest.mark.parametrize(
+    ("option", "folder", "in_files", "on_screen"),
+    [
+        ("", "checkpoint/console", 15, 0),
+        ("--console-folder @shown", "shown", 15, 0),
+        ("--local-console", "checkpoint/console", 0, 15),
+        ("--console-rows 2", "checkpoint/console", 0, 2),
+    ],
+)
+def test_rows_are_fetched_for_printing_only_on_request(run, tmp_path, capsys, option, folder, in_files, on_screen):
+    assert run("publish-files --input @replay.json --topic @topic") == 0
+    subscriber = "--topic @topic --checkpoint @checkpoint --from-earliest --once"
+    assert run(f"score --python-model {__name__}:OWN_MODEL {subscriber} {option}") == 0
+    assert sum(part.read_text().count("|A|") for part in tmp_path.glob(f"{folder}/batch=*/part-*")) == in_files
+    assert capsys.readouterr().out.count("|A|") == on_screen
+
+
 MODEL_SOURCE = """
 import pickle, sys
 from wording import label

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.samples import folder_topic, once, record, records, rows, word_model
 from tonemill.learning.storage import save_model
-from tonemill.plans.serving import CrashOnce
+from tonemill.plans.serving import CrashOnce, stream_score
 from tonemill.sources.stores import Collection, result_table
 from tonemill.streaming import scorer
 from tonemill.streaming.scorer import documents, run_scorer
@@ -55,6 +55,25 @@ def test_the_console_shows_the_stored_rows_of_a_large_batch(spark, tmp_path, res
     assert set(printed) <= {f"|A|bad\\|\\n{offset}|Negative|{time}|" for offset, time in stored}
 
 
+def test_scoring_the_capture_leaves_all_printing_to_the_executors(spark, tmp_path, tiny_tables, capsys, monkeypatch):
+    monkeypatch.setattr("tonemill.plans.rehearsal.new_workspace", lambda _: str(tmp_path))
+    stored = stream_score(spark, tiny_tables)
+    assert sum(line.startswith("|") for line in capsys.readouterr().out.split("\n")) == 0
+    escapes = str.maketrans({"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r"})
+    cells = rows(stored.selectExpr("asin", "reviewText", "prediction", "string(processingTime)"))
+    expected = [f"|{'|'.join(cell.translate(escapes) for cell in row)}|".encode() for row in cells]
+    printed = [line for part in tmp_path.glob("console/batch=*/part-*") for line in part.read_bytes().splitlines()]
+    assert expected and sorted(printed) == sorted(expected)
+
+
+def test_a_printout_keeps_each_row_on_one_line_and_a_repeated_batch_once(spark, tmp_path):
+    batch = spark.createDataFrame([("a\\|b\r\n", None), ("é" * 30_000, 1)] * 2, "text string, number int")
+    for _ in range(2):
+        scorer.Printout(f"{tmp_path}/console").write(batch, "first")
+    expected = [(r"|a\\\|b\r\n|NULL|",), (f"|{'é' * 30_000}|1|",)] * 2
+    assert rows(spark.read.text(f"{tmp_path}/console"), "value") == sorted(expected)
+
+
 def test_one_failure_is_survived_without_doubling_a_batch(spark, tmp_path, topic, results):
     run_scorer(topic, word_model(spark), [documents(CrashOnce(results), traced=True)], once(tmp_path, restarts=1))
     assert rows(results.read(), "msg_offset", "prediction") == EXPECTED

@@ -91,7 +91,9 @@ def _served_model(spark: SparkSession, options: Namespace) -> Classifier | score
     optional("--collection", "where to append results: mongodb://host/database.collection, or a folder"),
     optional("--table", "where to upsert results: cassandra://host/keyspace.table, or a folder"),
     optional("--quarantine", "where to keep invalid records"),
-    optional("--console-rows", "print only so many rows of a batch instead of all; 0 prints nothing", type=int),
+    optional("--console-folder", "where the executors print all rows as text; by default <checkpoint>/console"),
+    switch("--local-console", "instead, fetch all rows and print them on the screen"),
+    optional("--console-rows", "instead, print so many rows of a batch on the screen; 0 prints nothing", type=int),
     switch("--traced", "store partition, offset and model name with each result in the collection"),
     switch("--follow-model", "take up new versions of the model without a stop"),
 )
@@ -105,7 +107,9 @@ def score(spark: SparkSession, options: Namespace) -> None:
         outlets.append(scorer.keyed_rows(open_result_table(spark, options.table), topic.name))
     if options.quarantine:
         outlets.append(scorer.quarantine(open_collection(spark, options.quarantine, scorer.QUARANTINE_SCHEMA)))
-    if options.console_rows != 0:
+    if options.console_rows is None and not options.local_console:
+        outlets.append(scorer.documents(scorer.Printout(options.console_folder or f"{options.checkpoint}/console")))
+    elif options.console_rows != 0:
         outlets.append(scorer.documents(scorer.Console(options.console_rows)))
     if not outlets:
         raise TonemillError("The results would go nowhere: give --collection, --table or --console-rows")

@@ -24,8 +24,8 @@ from tonemill.streaming.scorer import (
     DOCUMENT_SCHEMA,
     QUARANTINE_SCHEMA,
     TRACED_SCHEMA,
-    Console,
     ModelFollower,
+    Printout,
     documents,
     keyed_rows,
     quarantine,
@@ -40,10 +40,11 @@ _SCORED = sql.scored(sql.VALID_MESSAGES)
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result collection after the served model has scored the topic, printing each batch on the way."""
+    """The result collection after the served model has scored the topic, printing each batch to text files."""
     rehearsal = Rehearsal(spark, data_dir)
     model, results = listed_model(rehearsal.tables), rehearsal.collection("results", DOCUMENT_SCHEMA)
-    run_scorer(rehearsal.replay_capture(), model, [documents(results), documents(Console())], rehearsal.settings())
+    outlets = [documents(results), documents(Printout(rehearsal.path("console")))]
+    run_scorer(rehearsal.replay_capture(), model, outlets, rehearsal.settings())
     return results.read()
 
 

@@ -1,6 +1,6 @@
 """The scorer: read the review topic, label each message once, and hand the batch to every outlet."""
 
-import itertools
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from tonemill.functions.labels import UNSCORED
 from tonemill.learning.model import Classifier, SentimentModel
 from tonemill.learning.storage import load_model, model_versions
 from tonemill.operators.messages import RECORD_KEY, decode, is_valid
+from tonemill.sources.folders import Folder
 from tonemill.sources.stores import Store
 from tonemill.sources.topics import TOPIC_NAME, Topic
 from tonemill.streaming.runner import BatchHandler, StreamSettings, run_stream, start_stream
@@ -21,7 +22,8 @@ DOCUMENT_SCHEMA = "asin string, reviewText string, prediction string, processing
 TRACED_SCHEMA = f"{DOCUMENT_SCHEMA}, partition_no bigint, msg_offset bigint, model_name string"
 QUARANTINE_SCHEMA = "partition_no bigint, msg_offset bigint, sent_at timestamp, reason string, msg_value binary"
 
-_CELL_ESCAPES = str.maketrans({"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r"})
+# The backslash comes first, since the other escapes add backslashes.
+_CELL_ESCAPES = {"\\": "\\\\", "|": "\\|", "\n": "\\n", "\r": "\\r"}
 
 
 def label_records(records: DataFrame, model: Classifier) -> DataFrame:
@@ -39,9 +41,38 @@ class Outlet:
     select: Callable[[DataFrame], DataFrame]
 
 
+def _heading(rows: DataFrame) -> str:
+    return f"|{'|'.join(name.translate(str.maketrans(_CELL_ESCAPES)) for name in rows.columns)}|"
+
+
+def _lines(rows: DataFrame) -> DataFrame:
+    """Each row as one ``line``, with its whole cells between bars."""
+    cells = [F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns]
+    for plain, escaped in _CELL_ESCAPES.items():
+        cells = [F.replace(cell, F.lit(plain), F.lit(escaped)) for cell in cells]
+    return rows.select(F.concat_ws("|", F.lit(""), *cells, F.lit("")).alias("line"))
+
+
+@dataclass(frozen=True)
+class Printout:
+    """Has the executors print every row on a line of its own, into text files under ``<path>/batch=<tag>``.
+
+    A batch appears whole, and once however often it is run. The screen shows only where it lies.
+    """
+
+    path: str
+
+    def write(self, rows: DataFrame, tag: str | None = None) -> None:
+        tag = tag or uuid.uuid4().hex
+        folder, name = Folder(rows.sparkSession, self.path), f"batch={tag}"
+        if not folder.exists(name):
+            folder.move(folder.stage(_lines(rows).write.text), name)
+        print(f"Batch {tag}: {_heading(rows)} in {folder.path}/{name}")
+
+
 @dataclass(frozen=True)
 class Console:
-    """Prints every row of each batch on a line of its own, without shortening any cell.
+    """Prints the lines of a ``Printout`` on the screen. They all pass through this process, so it is for local use.
 
     Rows are fetched one partition at a time. With a ``limit``, only that many of a batch are printed.
     """
@@ -50,10 +81,11 @@ class Console:
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         print(f"Batch {tag}")
-        cells = rows.select(*(F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns))
-        shown = cells.toLocalIterator(prefetchPartitions=True) if self.limit is None else cells.take(self.limit)
-        for row in itertools.chain([rows.columns], shown):
-            print(f"|{'|'.join(cell.translate(_CELL_ESCAPES) for cell in row)}|")
+        print(_heading(rows))
+        lines = _lines(rows)
+        shown = lines.toLocalIterator(prefetchPartitions=True) if self.limit is None else lines.take(self.limit)
+        for row in shown:
+            print(row.line)
 
 
 def documents(store: Store, traced: bool = False) -> Outlet:
