@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import LongType
 
@@ -10,6 +11,7 @@ from tests.brute_force import LABELS, Corpus
 from tests.samples import frame, labelled, review_rows, rows
 from tonemill.errors import TrainingDataError
 from tonemill.functions.text import Analyzer
+from tonemill.operators import neighbor_tiles
 from tonemill.operators.neighbors import neighbor_pairs, with_neighbors
 from tonemill.operators.oversampling import oversample
 from tonemill.operators.sparse_vectors import interpolate
@@ -79,6 +81,26 @@ def test_exact_search_in_small_tiles_equals_brute_force(awkward, either_size):
     assert _lists(neighbor_pairs(found)) == corpus.neighbors(LABELS)
 
 
+def test_a_large_tile_is_searched_in_bounded_blocks_and_equals_brute_force(monkeypatch):
+    corpus, held, distances = Corpus(_awkward_reviews()), [], neighbor_tiles._Distances
+
+    def recording(vectors, *rest):
+        held.append(len(vectors))
+        return distances(vectors, *rest)
+
+    monkeypatch.setattr(neighbor_tiles, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(neighbor_tiles, "_Distances", recording)
+    expected, members = corpus.neighbors(["Negative"]), []
+    for own in expected:
+        vector, roles = corpus.vectors[own], {"radius": 2.0, "need": 0.0, "reach": 1 / (1 + own % 5)}
+        members.append({"review_id": own, "indices": np.flatnonzero(vector), "weights": vector[vector != 0]} | roles)
+    found = defaultdict(list)
+    for match in neighbor_tiles.nearest_in_tile(pa.Table.from_pylist(members), 5).to_pylist():
+        found[match["review_id"]].append((match["squared_distance"], match["neighbor_id"]))
+    assert found == expected
+    assert max(held) <= 32
+
+
 def test_approximate_search_is_near_and_repeatable(awkward):
     corpus, vectors = awkward
     found = _lists(neighbor_pairs(with_neighbors(vectors, sorted_tile_rows=32)))
