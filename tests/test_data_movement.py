@@ -1,8 +1,14 @@
 """How much the jobs shuffle, collect and hand to Python at once."""
 
-from tests.samples import frame, plan_of, rows
+from pyspark.sql import functions as F
+
+from tests.samples import folder_topic, frame, labelled, once, plan_of, record, records, review_rows, rows
 from tonemill.functions.text import Analyzer
+from tonemill.learning.storage import load_model
+from tonemill.learning.training import Recipe
 from tonemill.operators.vocabulary import Vocabulary
+from tonemill.sources.stores import Collection
+from tonemill.streaming.learning import RATED_SCHEMA, retrain_continuously
 
 
 def test_vectors_without_a_key_are_spelled_where_they_lie(spark, either_size):
@@ -12,3 +18,22 @@ def test_vectors_without_a_key_are_spelled_where_they_lie(spark, either_size):
     spelled = Vocabulary.of(terms, Analyzer()).spell(vectors)
     assert ("Exchange" in plan_of(spelled)) == (either_size == "joined")
     assert rows(spelled) == [([], [])] + [(["apple", "zebra", "éclair"], [0.3, 0.1, 0.2])] * 2
+
+
+def test_retraining_reads_each_text_of_the_corpus_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    corpus = labelled(spark, review_rows([("The BAD one!", 1.0), ("good", 5.0), (None, 5.0)]))
+    corpus = corpus.withColumn("review_text", F.udf(counted)("review_text"))
+    topic, rated = folder_topic(spark, tmp_path), Collection(spark, f"{tmp_path}/rated", RATED_SCHEMA)
+    topic.restore(records(spark, record(0, "The worst.", overall=1)))
+    analyzer, recipe, path = Analyzer(("the",)), Recipe(rebalance=False, max_iterations=1), f"{tmp_path}/model"
+    retrain_continuously(topic, corpus, rated, path, analyzer, once(tmp_path), recipe)
+    vocabulary = load_model(spark, path).vocabulary
+    assert rows(vocabulary.table, "term") == [("bad",), ("good",), ("one",), ("worst",)]
+    assert vocabulary.analyzer == analyzer
+    assert reads.value == 3
