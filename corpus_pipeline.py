@@ -10,14 +10,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.llm.frames import read_table, use_small_batches
+from tonemill.llm.frames import read_table
 from tonemill.llm.language_id import train_language_identifier
 from tonemill.llm.mixing import mix
 from tonemill.llm.queries import TRAINING_MIX
 from tonemill.llm.repeated_paragraphs import remove_repeated_paragraphs
 from tonemill.llm.sentence_pieces import PieceTokenizer
 from tonemill.llm.simhash import drop_near_duplicates
-from tonemill.session import build_session, new_workspace
+from tonemill.session import build_session, new_workspace, use_small_batches
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,16 +1,31 @@
 """How much the jobs shuffle, collect and hand to Python at once."""
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import folder_topic, frame, labelled, once, plan_of, record, records, review_rows, rows
 from tonemill.functions.text import Analyzer
 from tonemill.learning.storage import load_model
-from tonemill.learning.training import Recipe
+from tonemill.learning.training import Recipe, train_model
 from tonemill.operators.vocabulary import Vocabulary
+from tonemill.session import BATCH_BYTES_SETTING
 from tonemill.sources.stores import Collection
 from tonemill.streaming.learning import RATED_SCHEMA, retrain_continuously
 
 
+@pytest.fixture
+def default_batches(spark):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+def _megabytes_per_batch(spark) -> int:
+    """The most that Python is handed at once of 24 rows of one megabyte."""
+    large = spark.range(0, 24, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 2**20, "x"))
+    sizes = large.mapInArrow(lambda batches: (pa.record_batch({"size": [len(one)]}) for one in batches), "size long")
+    return max(rows(sizes))[0]
+
+
 def test_vectors_without_a_key_are_spelled_where_they_lie(spark, either_size):
     terms = frame(spark, [("zebra", 1.0), ("éclair", 2.0), ("apple", 3.0)], "term string, idf double")
     values = [([0, 1, 2], [0.1, 0.2, 0.3])] * 2 + [([], [])]
@@ -37,3 +52,9 @@ def test_retraining_reads_each_text_of_the_corpus_once(spark, tmp_path):
     assert rows(vocabulary.table, "term") == [("bad",), ("good",), ("one",), ("worst",)]
     assert vocabulary.analyzer == analyzer
     assert reads.value == 3
+
+
+def test_a_fit_hands_python_few_blocks_at_a_time(spark, default_batches):
+    corpus = labelled(spark, review_rows([("bad", 1.0), ("good", 5.0)]))
+    train_model(corpus, {"Negative": 1, "Positive": 1}, Analyzer(), Recipe(rebalance=False, max_iterations=1))
+    assert _megabytes_per_batch(spark) <= 5
