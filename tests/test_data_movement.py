@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import folder_topic, frame, labelled, once, plan_of, record, records, review_rows, rows
 from tonemill.functions.text import Analyzer
+from tonemill.learning.blocks import sum_arrays
 from tonemill.learning.storage import load_model
 from tonemill.learning.training import Recipe, train_model
 from tonemill.operators.vocabulary import Vocabulary
@@ -19,6 +20,19 @@ def default_batches(spark):
     spark.conf.unset(BATCH_BYTES_SETTING)
 
 
+@pytest.fixture
+def collected(spark, monkeypatch) -> list[int]:
+    """The bytes of each table that is collected from now on."""
+    sizes, collect = [], type(spark.range(0)).toArrow
+
+    def recording(self):
+        sizes.append((table := collect(self)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", recording)
+    return sizes
+
+
 def _megabytes_per_batch(spark) -> int:
     """The most that Python is handed at once of 24 rows of one megabyte."""
     large = spark.range(0, 24, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 2**20, "x"))
@@ -58,3 +72,12 @@ def test_a_fit_hands_python_few_blocks_at_a_time(spark, default_batches):
     corpus = labelled(spark, review_rows([("bad", 1.0), ("good", 5.0)]))
     train_model(corpus, {"Negative": 1, "Positive": 1}, Analyzer(), Recipe(rebalance=False, max_iterations=1))
     assert _megabytes_per_batch(spark) <= 5
+
+
+def test_sparse_totals_are_collected_exactly_and_in_few_bytes(spark, collected):
+    def add(total, batch):
+        total[batch["id"].to_numpy()] += 1 / 3
+
+    total = sum_arrays(spark.range(0, 100_000, 100, numPartitions=2), 2, 100_000, add)
+    assert total.tolist() == ([1 / 3] + [0.0] * 99) * 1000
+    assert sum(collected) < total.nbytes / 10
