@@ -9,6 +9,7 @@ from tonemill.functions.text import Analyzer
 from tonemill.learning.blocks import sum_arrays
 from tonemill.learning.storage import load_model
 from tonemill.learning.training import Recipe, train_model
+from tonemill.operators.neighbors import with_neighbors
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.session import BATCH_BYTES_SETTING
 from tonemill.sources.stores import Collection
@@ -81,3 +82,9 @@ def test_sparse_totals_are_collected_exactly_and_in_few_bytes(spark, collected):
     total = sum_arrays(spark.range(0, 100_000, 100, numPartitions=2), 2, 100_000, add)
     assert total.tolist() == ([1 / 3] + [0.0] * 99) * 1000
     assert sum(collected) < total.nbytes / 10
+
+
+def test_the_neighbor_search_hands_python_few_long_vectors_at_a_time(spark, default_batches):
+    schema = "sentiment string, review_id bigint, indices array<bigint>, weights array<double>"
+    with_neighbors(frame(spark, [("Negative", 1, [0], [1.0]), ("Negative", 2, [1], [1.0])], schema))
+    assert _megabytes_per_batch(spark) <= 5
