@@ -10,6 +10,7 @@ from tonemill.learning.blocks import sum_arrays
 from tonemill.learning.storage import load_model
 from tonemill.learning.training import Recipe, train_model
 from tonemill.operators.neighbors import with_neighbors
+from tonemill.operators.pages import page_reviews, with_product_id
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.session import BATCH_BYTES_SETTING
 from tonemill.sources.stores import Collection
@@ -88,3 +89,9 @@ def test_the_neighbor_search_hands_python_few_long_vectors_at_a_time(spark, defa
     schema = "sentiment string, review_id bigint, indices array<bigint>, weights array<double>"
     with_neighbors(frame(spark, [("Negative", 1, [0], [1.0]), ("Negative", 2, [1], [1.0])], schema))
     assert _megabytes_per_batch(spark) <= 5
+
+
+@pytest.mark.parametrize("parse", [page_reviews, with_product_id])
+def test_parsing_hands_python_few_large_pages_at_a_time(spark, default_batches, parse):
+    parse(frame(spark, [("<html>",)], "html string")).collect()
+    assert _megabytes_per_batch(spark) <= 5

@@ -1,6 +1,6 @@
 """Products and reviews from a table of stored pages (``page_id``, ``fetched_at``, ``html``).
 
-Pages are parsed where they are read, in Arrow batches, so their HTML is never shuffled.
+Pages are parsed where they are read, in small Arrow batches, so their HTML is never shuffled.
 """
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from tonemill.functions.columns import utc_date
 from tonemill.operators.ordering import top_per_group
 from tonemill.operators.page_markup import find_product_id, find_reviews
 from tonemill.operators.projection import with_computed
+from tonemill.session import use_small_batches
 
 REVIEW_COLUMNS = ("customer_name", "review_date", "review_title", "review_text")
 
@@ -29,11 +30,13 @@ def _page_contents(pages: pa.Array) -> pa.Array:
 
 def with_product_id(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``asin``, which is empty if the page names no product."""
+    use_small_batches(pages.sparkSession)
     return with_computed(pages, "asin", F.arrow_udf(_product_ids, "string")("html")).drop("html")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``asin``, ``block_count`` and the array ``reviews``."""
+    use_small_batches(pages.sparkSession)
     parsed = with_computed(pages, "_page", F.arrow_udf(_page_contents, from_arrow_type(_PAGE_TYPE))("html"))
     return parsed.select("*", "_page.*").drop("html", "_page")
 
