@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import folder_topic, frame, labelled, once, plan_of, record, records, review_rows, rows
 from tonemill.functions.text import Analyzer
-from tonemill.learning.blocks import sum_arrays
+from tonemill.learning.blocks import Block, pack, sum_arrays
 from tonemill.learning.storage import load_model
 from tonemill.learning.training import Recipe, train_model
 from tonemill.operators.neighbors import with_neighbors
@@ -35,6 +35,16 @@ def collected(spark, monkeypatch) -> list[int]:
     return sizes
 
 
+def _counting_reads(reviews):
+    reads = reviews.sparkSession.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    return reviews.withColumn("review_text", F.udf(counted)("review_text")), reads
+
+
 def _megabytes_per_batch(spark) -> int:
     """The most that Python is handed at once of 24 rows of one megabyte."""
     large = spark.range(0, 24, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 2**20, "x"))
@@ -52,14 +62,7 @@ def test_vectors_without_a_key_are_spelled_where_they_lie(spark, either_size):
 
 
 def test_retraining_reads_each_text_of_the_corpus_once(spark, tmp_path):
-    reads = spark.sparkContext.accumulator(0)
-
-    def counted(text):
-        reads.add(1)
-        return text
-
-    corpus = labelled(spark, review_rows([("The BAD one!", 1.0), ("good", 5.0), (None, 5.0)]))
-    corpus = corpus.withColumn("review_text", F.udf(counted)("review_text"))
+    corpus, reads = _counting_reads(labelled(spark, review_rows([("The BAD one!", 1.0), ("good", 5.0), (None, 5.0)])))
     topic, rated = folder_topic(spark, tmp_path), Collection(spark, f"{tmp_path}/rated", RATED_SCHEMA)
     topic.restore(records(spark, record(0, "The worst.", overall=1)))
     analyzer, recipe, path = Analyzer(("the",)), Recipe(rebalance=False, max_iterations=1), f"{tmp_path}/model"
@@ -95,3 +98,20 @@ def test_the_neighbor_search_hands_python_few_long_vectors_at_a_time(spark, defa
 def test_parsing_hands_python_few_large_pages_at_a_time(spark, default_batches, parse):
     parse(frame(spark, [("<html>",)], "html string")).collect()
     assert _megabytes_per_batch(spark) <= 5
+
+
+def test_training_reads_each_text_once(spark):
+    corpus, reads = _counting_reads(labelled(spark, review_rows([("bad", 1.0), ("good", 5.0)])))
+    train_model(corpus, {"Negative": 1, "Positive": 1}, Analyzer(), Recipe(max_iterations=1))
+    assert reads.value == 2
+
+
+def test_every_packed_row_starts_with_the_intercept(spark):
+    vectors = [(0, [], []), (1, [3, 9], [0.5, 0.25]), (2, [], []), (3, [2], [0.75]), (4, [], [])]
+    given = frame(spark, vectors, "review_id bigint, indices array<bigint>, weights array<double>")
+    ordered = given.coalesce(1).sortWithinPartitions("review_id").withColumn("sentiment", F.lit("Neutral"))
+    (block,) = map(Block.unpack, pack(ordered, F.lit(0)).toArrow()["block"])
+    assert block.terms.tolist() == [-1, 2, 3, 9]
+    assert block.lengths.tolist() == [1, 3, 1, 2, 1]
+    assert block.terms[block.columns].tolist() == [-1, -1, 3, 9, -1, -1, 2, -1]
+    assert block.values.tolist() == [1, 1, 0.5, 0.25, 1, 1, 0.75, 1]
