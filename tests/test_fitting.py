@@ -122,6 +122,21 @@ def test_a_joined_vocabulary_gives_the_same_fit_as_a_broadcast_one(spark):
         assert np.allclose(found, expected, rtol=0, atol=1e-9)
 
 
+def test_fits_side_by_side_collect_only_their_share_of_the_terms_in_a_pass(spark, monkeypatch):
+    heads, joined = [], fitting.JoinedPasses
+
+    def recording(blocks, head_terms):
+        heads.append(head_terms)
+        return joined(blocks, head_terms)
+
+    monkeypatch.setattr(fitting, "JoinedPasses", recording)
+    monkeypatch.setattr(fitting, "COLLECTED_BYTES_PER_PASS", 2 * 7 * 3 * 8)
+    reviews = review_rows([*_noisy_reviews(), ("rare", 1.0)])
+    scorer = _fit(spark, reviews, [Softmax(tuple(LABELS))], side_by_side=2)
+    assert heads == [7] and not isinstance(scorer.vocabulary, JoinedVocabulary)
+    assert _logistic_excess(Corpus(reviews), *_matrix(scorer.coefficients(), 3)) < 0.001
+
+
 def test_one_class_cannot_be_fitted(spark):
     with pytest.raises(TrainingDataError):
         _fit(spark, review_rows([("good", 5.0)]), [Softmax(("Positive",))])
