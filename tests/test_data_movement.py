@@ -12,9 +12,11 @@ from tonemill.learning.training import Recipe, train_model
 from tonemill.operators.neighbors import with_neighbors
 from tonemill.operators.pages import page_reviews, with_product_id
 from tonemill.operators.vocabulary import Vocabulary
-from tonemill.session import BATCH_BYTES_SETTING
+from tonemill.session import BATCH_BYTES_SETTING, listing_settings
+from tonemill.sources.review_files import watch_lines
 from tonemill.sources.stores import Collection
 from tonemill.streaming.learning import RATED_SCHEMA, retrain_continuously
+from tonemill.streaming.runner import start_stream
 
 
 @pytest.fixture
@@ -115,3 +117,18 @@ def test_every_packed_row_starts_with_the_intercept(spark):
     assert block.lengths.tolist() == [1, 3, 1, 2, 1]
     assert block.terms[block.columns].tolist() == [-1, -1, 3, 9, -1, -1, 2, -1]
     assert block.values.tolist() == [1, 1, 0.5, 0.25, 1, 1, 0.75, 1]
+
+
+def test_a_watched_folder_is_listed_with_one_task_per_core(spark, tmp_path):
+    cores, tracker, counts = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker(), []
+    for number in range(files := 4 * cores + 40):
+        (folder := tmp_path / "inbox" / str(number)).mkdir(parents=True)
+        (folder / "lines.jsonl").write_text("{}\n")
+    for key in listing_settings(spark):
+        spark.conf.unset(key)
+    lines = watch_lines(spark, f"{tmp_path}/inbox")
+    query = start_stream(lines, lambda batch, _: counts.append(batch.count()), once(tmp_path))
+    query.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    assert sum(counts) == files
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= 2 * cores

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonemill.operators.joins import lookup
 from tonemill.operators.ordering import running_total
-from tonemill.session import empty_frame, listing_settings, materialize, session_settings
+from tonemill.session import empty_frame, listing_settings, materialize, set_defaults
 from tonemill.sources.folders import Folder, NumberedFolders
 
 ARRAY_FILE_BYTES = 8 * 1024 * 1024
@@ -90,8 +90,9 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    with session_settings(spark, listing_settings(spark)):
-        text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    # The source lists the folder anew at every start and batch, under this session's settings of that moment.
+    set_defaults(spark, listing_settings(spark))
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     given = F.regexp_substr(_file_name(), F.lit("(?<=/file_name=)[^/]+(?=/[^/]+$)"))
     # Escaped by unpack_lines, then as a partition value, then as a URI.
     for _ in range(3):
