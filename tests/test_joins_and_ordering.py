@@ -31,6 +31,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, beyond_broadcast, unmerged):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000
 
 
+def test_a_table_row_is_shuffled_once_unless_its_key_is_hot(spark, beyond_broadcast):
+    def shuffled_rows(plan) -> int:
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    many = spark.range(50_000).withColumn("key", F.col("id") % 10_000)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(many, spark.range(10_000).toDF("key"), ["key"], "id")
+        assert len(joined.collect()) == 50_000
+    assert shuffled_rows(joined._jdf.queryExecution().executedPlan()) == 60_000
+
+
 def test_size_is_measured_inside_nested_values(spark, beyond_broadcast):
     schema = "cells array<struct<word:string>>"
     assert fits_broadcast(frame(spark, [([{"word": "short"}],)], schema))
